@@ -9,7 +9,7 @@ geohash alphabet.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 32-character geohash alphabet (digits and lower-case letters without a, i, l, o).
@@ -28,38 +28,44 @@ def _grid(value: Column, lower: float, span: float, bits: int) -> Column:
 
 def _spread_bits(v: Column) -> Column:
     """Move bit i of a value below 2**16 to bit 2*i (Morton spreading)."""
-    v = (v | F.shiftleft(v, 8)) & F.lit(0x00FF00FF)
-    v = (v | F.shiftleft(v, 4)) & F.lit(0x0F0F0F0F)
-    v = (v | F.shiftleft(v, 2)) & F.lit(0x33333333)
-    v = (v | F.shiftleft(v, 1)) & F.lit(0x55555555)
+    for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+        v = (v.bitwiseOR(F.shiftleft(v, shift))).bitwiseAND(F.lit(mask).cast("long"))
     return v
 
 
-def geohash(lon: Column | str, lat: Column | str, precision: int = 6) -> Column:
-    """The geohash cell of a (longitude, latitude) pair; null when either is null or NaN."""
+def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "cell",
+                 precision: int = 6) -> DataFrame:
+    """Add column ``out``: the geohash cell of the (``lon``, ``lat``) double columns.
+
+    The grid positions and the interleaved code are added as intermediate
+    columns, so each is computed once per row; the result is null when either
+    coordinate is null or NaN.
+    """
     if not 1 <= precision <= 6:
         raise ValueError("precision must be between 1 and 6")
-    lon = F.col(lon) if isinstance(lon, str) else lon
-    lat = F.col(lat) if isinstance(lat, str) else lat
     total_bits = 5 * precision
     lon_bits = (total_bits + 1) // 2
     lat_bits = total_bits // 2
-    x = _grid(lon, -180.0, 360.0, lon_bits)
-    y = _grid(lat, -90.0, 180.0, lat_bits)
+    valid = (F.col(lon).isNotNull() & F.col(lat).isNotNull()
+             & ~F.isnan(F.col(lon)) & ~F.isnan(F.col(lat)))
+    staged = df.withColumn("_gh_x", F.when(valid, _grid(F.col(lon), -180.0, 360.0, lon_bits)))\
+        .withColumn("_gh_y", F.when(valid, _grid(F.col(lat), -90.0, 180.0, lat_bits)))
+    x, y = F.col("_gh_x"), F.col("_gh_y")
     if lon_bits == lat_bits:
-        code = F.shiftleft(_spread_bits(x), 1) | _spread_bits(y)
+        code = F.shiftleft(_spread_bits(x), 1).bitwiseOR(_spread_bits(y))
     else:
-        code = _spread_bits(x) | F.shiftleft(_spread_bits(y), 1)
+        code = _spread_bits(x).bitwiseOR(F.shiftleft(_spread_bits(y), 1))
+    staged = staged.withColumn("_gh_code", code)
     chars = [
         F.substring(
             F.lit(GEOHASH_ALPHABET),
-            (F.shiftright(code, total_bits - 5 * (k + 1)) & F.lit(31)).cast("int") + 1,
+            F.shiftright(F.col("_gh_code"), total_bits - 5 * (k + 1))
+            .bitwiseAND(F.lit(31).cast("long")).cast("int") + 1,
             1,
         )
         for k in range(precision)
     ]
-    valid = lon.isNotNull() & lat.isNotNull() & ~F.isnan(lon) & ~F.isnan(lat)
-    return F.when(valid, F.concat(*chars))
+    return staged.withColumn(out, F.concat(*chars)).drop("_gh_x", "_gh_y", "_gh_code")
 
 
 def in_china_bounds(lon: Column | str, lat: Column | str, bounds=CHINA_BOUNDS) -> Column:

@@ -10,10 +10,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import apps, funnel
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from adlens.functions.device_ids import primary_user_id
+from adlens.operators import (
+    apps, explore, funnel, geo, identity, poi, profile_store, profiles, sketches, taggers, tiering,
+)
+from adlens.operators.graph import component_members, connected_components
+from adlens.sinks.profile_store import merge_day
+from adlens.sources import adlog as adlog_source
 from adlens.sources import dictionaries
 from adlens.sources.tables import read_table
 
+# Default day labels and ranges of the dated queries.
+PROFILE_DAY = "2026-03-07"
+UPSERT_DAY = "2026-03-03"
+COMPONENT_UPDATE_DAY = "2026-03-05"
+ROLLUP_FIRST_DAY = "2026-02-26"
+ROLLUP_LAST_DAY = "2026-03-02"
+
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "adlog")
@@ -110,3 +126,292 @@ def region_counts_json(spark: SparkSession, base: str) -> DataFrame:
     """Row counts per province and city, as written to partitioned JSON by
     :func:`adlens.plans.jobs.region_counts_json_job`."""
     return funnel.region_counts(_log(spark, base))
+
+
+# ---------------------------------------------------------------- reference data
+
+def _profile_app_dict(spark: SparkSession, base: str) -> DataFrame:
+    return dictionaries.app_dictionary(read_table(spark, base, "app_dict_lines"),
+                                       keep_trailing_empty=False)
+
+
+def _stopwords(spark: SparkSession, base: str) -> DataFrame:
+    return dictionaries.stopword_set(read_table(spark, base, "stopword_lines"))
+
+
+def app_dictionary(spark: SparkSession, base: str) -> DataFrame:
+    """The app dictionary file as a clean appid-to-name table."""
+    return _report_app_dict(spark, base)
+
+
+def stopword_set(spark: SparkSession, base: str) -> DataFrame:
+    """The stop word file as a set of words."""
+    return _stopwords(spark, base)
+
+
+# ---------------------------------------------------------------- ingest
+
+def parse_ad_log(spark: SparkSession, base: str) -> DataFrame:
+    """Raw log lines parsed into the typed 85-column log."""
+    return adlog_source.parse_ad_log(read_table(spark, base, "adlog_lines"))
+
+
+def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Raw lines that ingest drops or whose numbers it turns into zero."""
+    return adlog_source.ingest_rejects(read_table(spark, base, "adlog_lines"))
+
+
+# ---------------------------------------------------------------- taggers
+
+def _listing(spark: SparkSession, base: str, family: str) -> DataFrame:
+    log = _log(spark, base)
+    if family == "app":
+        log = apps.resolve_app_name(log, _report_app_dict(spark, base), apps.REPORT_UNKNOWN_APP)
+    stop = _stopwords(spark, base) if family == "keyword" else None
+    cache = read_table(spark, base, "geo_cache") if family == "business_area" else None
+    return taggers.user_tag_weights(log, [family], primary_user_id(), stop, cache)
+
+
+def ad_slot_tag_listing(spark: SparkSession, base: str) -> DataFrame:
+    return _listing(spark, base, "ad_slot")
+
+
+def channel_tag_listing(spark: SparkSession, base: str) -> DataFrame:
+    return _listing(spark, base, "channel")
+
+
+def app_tag_listing(spark: SparkSession, base: str) -> DataFrame:
+    return _listing(spark, base, "app")
+
+
+def device_tags(spark: SparkSession, base: str) -> DataFrame:
+    return _listing(spark, base, "device")
+
+
+def keyword_tags(spark: SparkSession, base: str) -> DataFrame:
+    return _listing(spark, base, "keyword")
+
+
+def region_tags(spark: SparkSession, base: str) -> DataFrame:
+    return _listing(spark, base, "region")
+
+
+def business_area_tags(spark: SparkSession, base: str) -> DataFrame:
+    return _listing(spark, base, "business_area")
+
+
+# ---------------------------------------------------------------- geo
+
+def _refreshed_cache(spark: SparkSession, base: str) -> DataFrame:
+    return geo.refresh_geo_cache(read_table(spark, base, "geo_cache"),
+                                 read_table(spark, base, "geo_responses"))
+
+
+def business_area_listing(spark: SparkSession, base: str) -> DataFrame:
+    return geo.business_area_listing(_log(spark, base), read_table(spark, base, "geo_cache"))
+
+
+def log_geohash_cells(spark: SparkSession, base: str) -> DataFrame:
+    return geo.log_geohash_cells(_log(spark, base), read_table(spark, base, "geo_cache"))
+
+
+def geo_cache_misses(spark: SparkSession, base: str) -> DataFrame:
+    return geo.geo_cache_misses(_log(spark, base), read_table(spark, base, "geo_cache"))
+
+
+def geo_cache_refresh(spark: SparkSession, base: str) -> DataFrame:
+    return _refreshed_cache(spark, base)
+
+
+def geo_response_validation(spark: SparkSession, base: str) -> DataFrame:
+    return geo.geo_response_validation(read_table(spark, base, "geo_responses"))
+
+
+def poi_business_area_counts(spark: SparkSession, base: str) -> DataFrame:
+    return poi.poi_business_area_counts(read_table(spark, base, "geo_responses"))
+
+
+def poi_type_counts(spark: SparkSession, base: str) -> DataFrame:
+    return poi.poi_type_counts(read_table(spark, base, "geo_responses"))
+
+
+def poi_type_tags(spark: SparkSession, base: str) -> DataFrame:
+    return poi.poi_type_tags(read_table(spark, base, "geo_responses"))
+
+
+# ---------------------------------------------------------------- profiles
+
+def _user_profiles(spark: SparkSession, base: str) -> DataFrame:
+    return profiles.user_profiles(
+        _log(spark, base), _profile_app_dict(spark, base), _stopwords(spark, base),
+        _refreshed_cache(spark, base),
+    )
+
+
+def daily_user_profiles(spark: SparkSession, base: str, day: str = PROFILE_DAY) -> DataFrame:
+    """Every user's tags from the whole log, labelled with one day."""
+    return profiles.with_day(_user_profiles(spark, base), day)
+
+
+def rendered_user_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's profile packed into one row with its text form."""
+    return profiles.render_profiles(_user_profiles(spark, base))
+
+
+def profile_store_upsert(spark: SparkSession, base: str, day: str = UPSERT_DAY) -> DataFrame:
+    """The stored profiles after upserting the day's newly built profiles."""
+    return merge_day(read_table(spark, base, "profile_days"), _user_profiles(spark, base), day)
+
+
+def top_tags_per_user(spark: SparkSession, base: str) -> DataFrame:
+    return profile_store.top_tags_per_user(read_table(spark, base, "profile_days"), k=5)
+
+
+def tag_reach(spark: SparkSession, base: str) -> DataFrame:
+    return profile_store.tag_reach(read_table(spark, base, "profile_days"))
+
+
+def profile_rollup_over_days(spark: SparkSession, base: str) -> DataFrame:
+    return profile_store.profile_rollup_over_days(
+        read_table(spark, base, "profile_days"), ROLLUP_FIRST_DAY, ROLLUP_LAST_DAY)
+
+
+def latest_profile_per_user(spark: SparkSession, base: str) -> DataFrame:
+    return profile_store.latest_profile_per_user(read_table(spark, base, "profile_days"))
+
+
+def user_tiering(spark: SparkSession, base: str) -> DataFrame:
+    return tiering.user_tiering(_log(spark, base), read_table(spark, base, "profile_days"))
+
+
+# ---------------------------------------------------------------- identity
+
+def identity_edges(spark: SparkSession, base: str) -> DataFrame:
+    return identity.identity_edges(_log(spark, base))
+
+
+def identity_components(spark: SparkSession, base: str) -> DataFrame:
+    return identity.identity_components(_log(spark, base))
+
+
+def identity_component_sizes(spark: SparkSession, base: str) -> DataFrame:
+    log = _log(spark, base)
+    return identity.identity_component_sizes(log, identity.identity_components(log))
+
+
+def shared_device_ids(spark: SparkSession, base: str) -> DataFrame:
+    return identity.shared_device_ids(_log(spark, base), min_partners=20)
+
+
+def device_id_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return identity.device_id_coverage(_log(spark, base))
+
+
+def identity_components_daily_update(spark: SparkSession, base: str,
+                                     day: str = COMPONENT_UPDATE_DAY) -> DataFrame:
+    """Components as of the end of ``day``: the components of the earlier days,
+    updated with the rows dated ``day``."""
+    log = _log(spark, base)
+    previous = identity.identity_components(identity.rows_before_day(log, day))
+    return identity.update_identity_components(previous, identity.rows_on_day(log, day))
+
+
+def unified_daily_profiles(spark: SparkSession, base: str, day: str = PROFILE_DAY) -> DataFrame:
+    """One tag profile per identity component, labelled with one day."""
+    log = _log(spark, base)
+    comps = identity.identity_components(log)
+    merged = profiles.unified_profiles(log, _profile_app_dict(spark, base),
+                                       _stopwords(spark, base), comps)
+    return merged.select("component", F.lit(day).alias("day"), "tag", "weight")
+
+
+def friend_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Connected groups of friends with their members."""
+    persons = read_table(spark, base, "persons")
+    links = read_table(spark, base, "friendships")
+    comps = connected_components(links, persons, vertex="id")
+    return component_members(comps, persons.select("id", "name", "age"))\
+        .select("component", "n_members", "members")
+
+
+# ---------------------------------------------------------------- persons
+
+def _persons(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "persons")
+
+
+def _friend_ids(spark: SparkSession, base: str) -> DataFrame:
+    links = read_table(spark, base, "friendships")
+    return links.select(F.col("src").alias("fid")).unionByName(links.select(F.col("dst").alias("fid")))
+
+
+def person_age_summary(spark: SparkSession, base: str) -> DataFrame:
+    return explore.describe_column(_persons(spark, base), "age")
+
+
+def person_age_range_by_gender(spark: SparkSession, base: str) -> DataFrame:
+    return explore.group_min_max(_persons(spark, base), ["gender"], "age")
+
+
+def person_name_self_join(spark: SparkSession, base: str) -> DataFrame:
+    p = _persons(spark, base)
+    other = p.select("name", F.col("id").alias("other_id"), F.col("age").alias("other_age"),
+                     F.col("gender").alias("other_gender"))
+    return explore.equi_join(p, other, "name").select(
+        "name", "id", "age", "gender", "other_id", "other_age", "other_gender")
+
+
+def persons_without_friends(spark: SparkSession, base: str) -> DataFrame:
+    return explore.anti_join(_persons(spark, base), _friend_ids(spark, base), "id", "fid")
+
+
+def persons_with_friends(spark: SparkSession, base: str) -> DataFrame:
+    return explore.semi_join(_persons(spark, base), _friend_ids(spark, base), "id", "fid")
+
+
+def first_persons_by_id(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
+    return explore.limit_rows(_persons(spark, base), n, [F.col("id")])
+
+
+def persons_sorted_by_age(spark: SparkSession, base: str) -> DataFrame:
+    return explore.with_position(_persons(spark, base),
+                                 [F.col("age").asc_nulls_first(), F.col("id").asc()])
+
+
+def person_projection(spark: SparkSession, base: str) -> DataFrame:
+    p = _persons(spark, base)
+    return p.select("id", "name", (F.col("age") + 1).alias("age_plus_one"),
+                    F.col("gender").alias("gd"), F.col("name").alias("add"))
+
+
+def person_age_filter(spark: SparkSession, base: str) -> DataFrame:
+    p = _persons(spark, base)
+    return p.where((F.col("age") > 18) & (F.col("age") < 30)).select("id", "name", "age")
+
+
+# ---------------------------------------------------------------- estimates
+
+def approx_distinct_users_by_app(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_distinct_users(_log(spark, base), ["appid"])
+
+
+def approx_distinct_users_by_region(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_distinct_users(_log(spark, base), ["provincename", "cityname"])
+
+
+def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_price_quantiles(_log(spark, base))
+
+
+def approx_heavy_keywords(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_heavy_keywords(_log(spark, base))
+
+
+def top_keywords(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent keyword items, ranked (ties by item)."""
+    counts = sketches.keyword_items(_log(spark, base)).groupBy("word")\
+        .agg(F.count(F.lit(1)).alias("n"))
+    top = counts.orderBy(F.desc("n"), F.asc("word")).limit(k)
+    # The window runs over the k kept rows only.
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("word"))))
+    return ranked.select("word", "n", F.col("rank").cast("int"))
