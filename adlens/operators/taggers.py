@@ -183,3 +183,29 @@ def user_tag_weights(log: DataFrame, families: Iterable[str], user: Column,
     for b in branches[1:]:
         union = union.unionByName(b)
     return union.groupBy("user_id", "tag").agg(F.sum("n").cast("long").alias("weight"))
+
+
+def tag_rows(log: DataFrame, families: Iterable[str], user: Column,
+             stopwords: DataFrame | None = None,
+             geo_cache: DataFrame | None = None) -> DataFrame:
+    """``(user_id, tag)`` per emitted tag, without aggregating.
+
+    The row-at-a-time form of :func:`user_tag_weights` for streaming input:
+    it needs no stateful operator before the final aggregation, and its joins
+    are stream-static joins against small, size-checked reference tables.
+    """
+    families = list(families)
+    cands = tag_candidates(log, families, user)
+    out = cands.where(F.col("kind") == "tag").select("user_id", F.col("value").alias("tag"))
+    if "keyword" in families:
+        stop = broadcast_if_small(stopwords.select(F.col("word")).distinct())
+        kws = cands.where(F.col("kind") == "kw")
+        kept = kws.join(stop, kws["value"] == stop["word"], "left").where(F.col("word").isNull())
+        out = out.unionByName(kept.select("user_id", F.concat(F.lit("K"), "value").alias("tag")))
+    if "business_area" in families:
+        cache = broadcast_if_small(geo_cache.select("cell", "areas"))
+        cells = cands.where(F.col("kind") == "cell")
+        found = cells.join(cache, cells["value"] == cache["cell"], "inner")
+        areas = found.select("user_id", F.explode("areas").alias("tag"))
+        out = out.unionByName(areas.where(F.col("tag").isNotNull() & (F.col("tag") != "")))
+    return out

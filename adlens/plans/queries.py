@@ -21,7 +21,10 @@ from adlens.operators.graph import component_members, connected_components
 from adlens.sinks.profile_store import merge_day
 from adlens.sources import adlog as adlog_source
 from adlens.sources import dictionaries
-from adlens.sources.tables import read_table
+from adlens.session import scratch_path
+from adlens.sources.tables import read_table, table_path
+from adlens.streaming import funnel as stream_funnel
+from adlens.streaming import tags as stream_tags
 
 # Default day labels and ranges of the dated queries.
 PROFILE_DAY = "2026-03-07"
@@ -415,3 +418,30 @@ def top_keywords(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     # The window runs over the k kept rows only.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("word"))))
     return ranked.select("word", "n", F.col("rank").cast("int"))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    root = scratch_path(spark, purpose)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_region_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """The region funnel kept by a streaming query over the log, after all rows arrived."""
+    out, ckpt = _stream_dirs(spark, "stream-region-funnel")
+    return stream_funnel.run_region_funnel_stream(spark, table_path(base, "adlog"), out, ckpt)
+
+
+def stream_hourly_app_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly per-app funnel over event-time windows with a watermark."""
+    out, ckpt = _stream_dirs(spark, "stream-hourly-app")
+    return stream_funnel.run_hourly_app_funnel_stream(spark, table_path(base, "adlog"), out, ckpt)
+
+
+def stream_user_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Every user's tag weights kept by a streaming query, after all rows arrived."""
+    out, ckpt = _stream_dirs(spark, "stream-user-tags")
+    return stream_tags.run_user_tags_stream(
+        spark, table_path(base, "adlog"), _profile_app_dict(spark, base), _stopwords(spark, base),
+        _refreshed_cache(spark, base), out, ckpt)
