@@ -153,8 +153,9 @@ def user_tag_weights(log: DataFrame, families: Iterable[str], user: Column,
 
     ``log`` must already carry ``app_name`` when the ``app`` family is used.
     Candidates are counted per user with partial aggregation first, so the
-    stop-word and area joins see one row per (user, candidate) and a hot
-    user (such as the no-ID pool) cannot swamp one task.
+    stop-word and area lookups see one row per (user, candidate) and a hot
+    user (such as the no-ID pool) cannot swamp one task. Both lookups are
+    left joins on the one counted table, keeping a single scan of the log.
     """
     families = list(families)
     counted = (
@@ -162,27 +163,32 @@ def user_tag_weights(log: DataFrame, families: Iterable[str], user: Column,
         .groupBy("user_id", "kind", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    branches = [counted.where(F.col("kind") == "tag")
-                .select("user_id", F.col("value").alias("tag"), "n")]
+    kind, value = F.col("kind"), F.col("value")
+    tags = F.when(kind == "tag", F.array(value))
     if "keyword" in families:
         if stopwords is None:
             raise ValueError("the keyword family needs the stop word table")
-        stop = broadcast_if_small(stopwords.select(F.col("word")).distinct())
-        kws = counted.where(F.col("kind") == "kw")
-        kept = kws.join(stop, kws["value"] == stop["word"], "left_anti")
-        branches.append(kept.select("user_id", F.concat(F.lit("K"), "value").alias("tag"), "n"))
+        stop = broadcast_if_small(stopwords.select(F.col("word").alias("_stop")).distinct())
+        counted = counted.join(stop, (kind == "kw") & (value == stop["_stop"]), "left")
+        tags = tags.when((kind == "kw") & F.col("_stop").isNull(),
+                         F.array(F.concat(F.lit("K"), value)))
     if "business_area" in families:
         if geo_cache is None:
             raise ValueError("the business_area family needs the geo cache")
-        cache = broadcast_if_small(geo_cache.select(F.col("cell"), F.col("areas")))
-        cells = counted.where(F.col("kind") == "cell")
-        found = cells.join(cache, cells["value"] == cache["cell"], "inner")
-        areas = found.select("user_id", F.explode("areas").alias("tag"), "n")
-        branches.append(areas.where(F.col("tag").isNotNull() & (F.col("tag") != "")))
-    union = branches[0]
-    for b in branches[1:]:
-        union = union.unionByName(b)
-    return union.groupBy("user_id", "tag").agg(F.sum("n").cast("long").alias("weight"))
+        cache = geo_cache.select(F.col("cell").alias("_cell"), F.col("areas").alias("_areas"))
+        small = broadcast_if_small(cache)
+        if small is cache:
+            # Too large to broadcast: rows that are not cells get a key that
+            # never matches a cell and spreads evenly over the shuffle.
+            key = F.when(kind == "cell", value).otherwise(
+                F.concat(F.lit("\u0000"), kind, F.lit("\u0000"), F.col("user_id"), F.lit("\u0000"), value))
+            counted = counted.join(cache, key == cache["_cell"], "left")
+        else:
+            counted = counted.join(small, (kind == "cell") & (value == small["_cell"]), "left")
+        tags = tags.when(kind == "cell", F.filter(F.coalesce(F.col("_areas"), F.array().cast("array<string>")),
+                                                  lambda a: a.isNotNull() & (a != "")))
+    exploded = counted.select("user_id", F.explode(tags).alias("tag"), "n")
+    return exploded.groupBy("user_id", "tag").agg(F.sum("n").cast("long").alias("weight"))
 
 
 def tag_rows(log: DataFrame, families: Iterable[str], user: Column,
