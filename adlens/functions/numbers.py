@@ -20,9 +20,9 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"^[+-]?\p{Nd}+$"
-_DOUBLE_TEXT = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)$"
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_INT_TEXT = r"^[+-]?\p{Nd}+\z"
+_DOUBLE_TEXT = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\z"
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 @lru_cache(maxsize=1)
@@ -71,10 +71,10 @@ def is_double_text(c: Column | str) -> Column:
 def parse_double_text(c: Column | str) -> Column:
     """The double the text spells, or 0.0 when it is not valid."""
     core = _double_core(c)
-    unsuffixed = F.regexp_replace(core, "[fFdD]$", "")
+    unsuffixed = F.regexp_replace(core, r"[fFdD]\z", "")
     return (
-        F.when(core.rlike(r"^[+-]?NaN$"), F.lit(float("nan")))
-        .when(core.rlike(r"^\+?Infinity$"), F.lit(float("inf")))
+        F.when(core.rlike(r"^[+-]?NaN\z"), F.lit(float("nan")))
+        .when(core.rlike(r"^\+?Infinity\z"), F.lit(float("inf")))
         .when(core == "-Infinity", F.lit(float("-inf")))
         .when(core.rlike(_DOUBLE_TEXT), F.coalesce(unsuffixed.try_cast("double"), F.lit(0.0)))
         .otherwise(F.lit(0.0))

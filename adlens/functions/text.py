@@ -34,7 +34,7 @@ def split_keep_empty(c: Column | str, pattern: str, drop_trailing_empty: bool =
     parts = F.split(_col(c), pattern, -1)
     if not drop_trailing_empty:
         return parts
-    stripped = F.regexp_replace(_col(c), f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(_col(c), f"(?:{pattern})+\\z", "")
     return F.when(_col(c) == "", F.array(F.lit("")))\
         .when(stripped == "", F.array().cast("array<string>"))\
         .otherwise(F.split(stripped, pattern, -1))

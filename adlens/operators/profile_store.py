@@ -16,8 +16,8 @@ def normalized_day(day: Column | str = "day") -> Column:
     """The day as a DATE when written as a valid ``yyyy-MM-dd`` or ``yyyyMMdd``, else null."""
     day = F.col(day) if isinstance(day, str) else day
     return (
-        F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(day, "yyyy-MM-dd"))
-        .when(day.rlike(r"^[0-9]{8}$"), F.try_to_date(day, "yyyyMMdd"))
+        F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(day, "yyyy-MM-dd"))
+        .when(day.rlike(r"^[0-9]{8}\z"), F.try_to_date(day, "yyyyMMdd"))
     )
 
 
