@@ -445,3 +445,142 @@ def stream_user_tags(spark: SparkSession, base: str) -> DataFrame:
     return stream_tags.run_user_tags_stream(
         spark, table_path(base, "adlog"), _profile_app_dict(spark, base), _stopwords(spark, base),
         _refreshed_cache(spark, base), out, ckpt)
+
+
+# ---------------------------------------------------------------- operator views
+# Row-level views of single operators over the whole log, and sinks that write
+# to a fresh scratch folder and return what they read back.
+
+def scan_ad_log(spark: SparkSession, base: str) -> DataFrame:
+    """The typed log as stored."""
+    return adlog_source.scan_ad_log(spark, table_path(base, "adlog"))
+
+
+def log_to_parquet(spark: SparkSession, base: str) -> DataFrame:
+    """Parse the raw lines, write them as Snappy Parquet, and read them back."""
+    out = scratch_path(spark, "log-to-parquet")
+    adlog_source.write_ad_log(parse_ad_log(spark, base), out)
+    return spark.read.parquet(out)
+
+
+def request_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Per log row: the three request-stage flags."""
+    flags = funnel.request_flags()
+    return _log(spark, base).select(
+        "sessionid", *[F.coalesce(c, F.lit(False)).alias(n) for n, c in flags.items()])
+
+
+def engagement_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Per log row: the effective impression and click flags."""
+    flags = funnel.engagement_flags()
+    return _log(spark, base).select(
+        "sessionid", *[F.coalesce(c, F.lit(False)).alias(n) for n, c in flags.items()])
+
+
+def auction_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Per log row: bid and win flags and the won amounts."""
+    return _log(spark, base).select("sessionid", *funnel.row_metrics()[5:])
+
+
+def primary_user_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Per log row: its user (first non-blank device ID, or the no-ID pool)."""
+    return _log(spark, base).select("sessionid", primary_user_id().alias("user_id"))
+
+
+def all_user_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Per log row: all of its device IDs in priority order."""
+    from adlens.functions.device_ids import all_user_ids as ids
+    return _log(spark, base).select("sessionid", ids().alias("user_ids"))
+
+
+def filter_geo_bounds(spark: SparkSession, base: str) -> DataFrame:
+    """Log rows whose coordinates lie inside the bounding box."""
+    return geo.filter_geo_bounds(_log(spark, base))
+
+
+def assign_geohash(spark: SparkSession, base: str) -> DataFrame:
+    """In-bounds log rows with parsed coordinates and their geohash cell."""
+    return geo.log_points(_log(spark, base)).select(
+        "sessionid", "lon", F.col("lat_value").alias("lat"), "cell")
+
+
+def label_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    """Per log row: the media, client and device codes with their labels."""
+    from adlens.functions.labels import client_label, device_label, media_label
+    return _log(spark, base).select(
+        "sessionid", "mediatype", media_label().alias("media_label"), "client",
+        client_label().alias("client_label"), "devicetype", device_label().alias("device_label"))
+
+
+def resolve_app_names(spark: SparkSession, base: str) -> DataFrame:
+    """Per log row: the app name after the dictionary lookup."""
+    named = apps.resolve_app_name(_log(spark, base), _report_app_dict(spark, base),
+                                  apps.REPORT_UNKNOWN_APP)
+    return named.select("sessionid", "appid", "appname", "app_name")
+
+
+def remove_stopwords(spark: SparkSession, base: str) -> DataFrame:
+    """Keyword items of taggable length that are not stop words, per log row."""
+    items = _log(spark, base).select("sessionid", F.explode(taggers.keyword_candidates()).alias("word"))
+    stop = _stopwords(spark, base)
+    return items.join(stop, "word", "left_anti")
+
+
+def lookup_business_areas(spark: SparkSession, base: str) -> DataFrame:
+    """In-bounds log rows joined with the cached areas of their cell."""
+    points = geo.log_points(_log(spark, base)).select("sessionid", "cell")
+    return geo.lookup_business_areas(points, read_table(spark, base, "geo_cache"))\
+        .select("sessionid", "cell", F.col("cached_areas").alias("areas"))
+
+
+def extract_business_areas(spark: SparkSession, base: str) -> DataFrame:
+    """Per geocoder answer: its cell and the business-area names it reports."""
+    return geo.response_areas(read_table(spark, base, "geo_responses"))
+
+
+def extract_poi_names(spark: SparkSession, base: str) -> DataFrame:
+    """Per POI of a usable answer: its ``name`` field."""
+    return poi.extract_poi_field(read_table(spark, base, "geo_responses"), "name")
+
+
+def scan_geo_responses(spark: SparkSession, base: str) -> DataFrame:
+    """Stored geocoder answers with their parsed status and usability."""
+    return geo.geo_response_validation(read_table(spark, base, "geo_responses"))
+
+
+def user_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Every user's ``(user_id, tag, weight)`` over all tag families."""
+    return _user_profiles(spark, base)
+
+
+def sort_persons_by_age(spark: SparkSession, base: str) -> DataFrame:
+    """All persons in age order (nulls first), then id."""
+    return explore.sort_rows(_persons(spark, base), [F.col("age").asc_nulls_first(), F.col("id")])
+
+
+def write_report_text(spark: SparkSession, base: str) -> DataFrame:
+    """The region report written as text lines, read back."""
+    from adlens.sinks.reports import write_report_text as write
+    out = scratch_path(spark, "report-text")
+    write(funnel.report_region(_log(spark, base)), ["provincename", "cityname"], out)
+    return spark.read.text(out)
+
+
+def write_report_json(spark: SparkSession, base: str) -> DataFrame:
+    """Region counts written as JSON folders by province and city, read back."""
+    from adlens.sinks.reports import write_report_json as write
+    out = scratch_path(spark, "report-json")
+    write(funnel.region_counts(_log(spark, base)), out, ("provincename", "cityname"))
+    return spark.read.json(out)
+
+
+def upsert_daily_profiles(spark: SparkSession, base: str, day: str = UPSERT_DAY) -> DataFrame:
+    """Store the stored profiles as a day-partitioned table, upsert the day's new
+    profiles into it, and read the store back."""
+    from adlens.sinks.profile_store import read_store
+    from adlens.sinks.profile_store import upsert_daily_profiles as upsert
+    store = scratch_path(spark, "profile-store")
+    read_table(spark, base, "profile_days").select("user_id", "tags", "day")\
+        .write.partitionBy("day").parquet(store)
+    upsert(spark, _user_profiles(spark, base), day, store)
+    return read_store(spark, store).select("user_id", "day", "tags")

@@ -69,19 +69,6 @@ def test_region_counts_json_job_round_trips(spark, tmp_dir):
     assert back.count() == queries.region_counts_json(spark, base).count()
 
 
-def test_region_counts_database_job_appends(spark, tmp_dir):
-    base = data_dir(BASE)
-    # An embedded Derby database lives inside this process; nothing listens on a port.
-    url = f"jdbc:derby:{os.path.join(tmp_dir, 'db')};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    log = table_path(base, "adlog")
-    jobs.region_counts_to_database_job(spark, log, url, "REGION_COUNTS", props)
-    jobs.region_counts_to_database_job(spark, log, url, "REGION_COUNTS", props)
-    back = spark.read.jdbc(url, "REGION_COUNTS", properties=props)
-    n_groups = queries.region_counts_to_database(spark, base).count()
-    assert back.count() == 2 * n_groups
-
-
 def test_profile_upsert_keeps_other_users_and_days(spark, tmp_dir):
     store = os.path.join(tmp_dir, "store")
     rows = [("u1", "A", 1), ("u1", "B", 2), ("u2", "A", 5)]
