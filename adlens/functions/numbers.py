@@ -21,8 +21,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INT_TEXT = r"^[+-]?\p{Nd}+\z"
-_DOUBLE_TEXT = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\z"
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# Surrounding spaces and control characters are allowed around the number.
+_DOUBLE_TEXT = (r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)"
+                r"[\x00-\x20]*\z")
 
 
 @lru_cache(maxsize=1)
@@ -59,23 +60,17 @@ def parse_int_text(c: Column | str) -> Column:
         .otherwise(F.lit(0))
 
 
-def _double_core(c: Column | str) -> Column:
-    return F.regexp_replace(_col(c), _EDGE_CONTROLS, "")
-
-
 def is_double_text(c: Column | str) -> Column:
     """True when the text is a valid double; never null."""
-    return F.coalesce(_double_core(c).rlike(_DOUBLE_TEXT), F.lit(False))
+    return F.coalesce(_col(c).rlike(_DOUBLE_TEXT), F.lit(False))
 
 
 def parse_double_text(c: Column | str) -> Column:
-    """The double the text spells, or 0.0 when it is not valid."""
-    core = _double_core(c)
-    unsuffixed = F.regexp_replace(core, r"[fFdD]\z", "")
-    return (
-        F.when(core.rlike(r"^[+-]?NaN\z"), F.lit(float("nan")))
-        .when(core.rlike(r"^\+?Infinity\z"), F.lit(float("inf")))
-        .when(core == "-Infinity", F.lit(float("-inf")))
-        .when(core.rlike(_DOUBLE_TEXT), F.coalesce(unsuffixed.try_cast("double"), F.lit(0.0)))
+    """The double the text spells, or 0.0 when it is not valid.
+
+    Once the pattern has accepted the text, Spark's cast reads it exactly as
+    written: it drops the surrounding control characters and spaces and
+    accepts the ``d``/``f`` suffixes, signed ``NaN`` and ``Infinity``.
+    """
+    return F.when(_col(c).rlike(_DOUBLE_TEXT), F.coalesce(_col(c).try_cast("double"), F.lit(0.0)))\
         .otherwise(F.lit(0.0))
-    )
