@@ -77,3 +77,22 @@ def with_position(df: DataFrame, order_by: list[Column], name: str = "position")
     out = sorted_rows.join(F.broadcast(offsets), "_part")
     position = F.coalesce(F.col("_before"), F.lit(0)) + (F.col("_mono") - F.col("_first")) + 1
     return out.withColumn(name, position.cast("long")).drop("_part", "_mono", "_first", "_before")
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order_by: list[Column], k: int,
+                    spread_by: str, rank: str = "rank", buckets: int = 32) -> DataFrame:
+    """The first ``k`` rows of each group in a total order, with their 1-based rank.
+
+    Two stages keep a hot group from landing whole in one task: rows are
+    first ranked within (group, bucket of ``spread_by``) and only the top
+    ``k`` of each bucket survive; the final ranking then sees at most
+    ``buckets * k`` rows per group. The order must be total (end it with a
+    unique column) for ranks to be deterministic.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets))
+    staged = df.withColumn("_bucket", bucket)
+    first = Window.partitionBy(*group, "_bucket").orderBy(*order_by)
+    kept = staged.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k)\
+        .drop("_r", "_bucket")
+    final = Window.partitionBy(*group).orderBy(*order_by)
+    return kept.withColumn(rank, F.row_number().over(final)).where(F.col(rank) <= k)

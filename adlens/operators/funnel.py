@@ -28,7 +28,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from adlens.functions.labels import client_label, device_label, media_label
 from adlens.functions.text import not_blank
@@ -244,7 +243,8 @@ def top_apps_per_province(log: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` appids with most impressions in each province.
 
     Impressions are first summed per (province, appid) with partial
-    aggregation, so the ranking window only sees one row per pair.
+    aggregation, and the ranking runs in two stages so a province with very
+    many apps is spread over several tasks.
     """
     counted = (
         log.where(not_blank("provincename") & not_blank("appid"))
@@ -252,12 +252,11 @@ def top_apps_per_province(log: DataFrame, k: int = 3) -> DataFrame:
         .agg(F.count_if(engagement_flags()["impressions"]).alias("impressions"))
         .where(F.col("impressions") > 0)
     )
-    w = Window.partitionBy("provincename").orderBy(F.desc("impressions"), F.asc("appid"))
-    return (
-        counted.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("provincename", F.col("rank").cast("int"), "appid", "impressions")
-    )
+    from adlens.operators.explore import top_k_per_group
+
+    top = top_k_per_group(counted, ["provincename"], [F.desc("impressions"), F.asc("appid")], k,
+                          spread_by="appid")
+    return top.select("provincename", F.col("rank").cast("int"), "appid", "impressions")
 
 
 def region_counts(log: DataFrame) -> DataFrame:

@@ -36,9 +36,12 @@ class ComponentsDidNotConverge(RuntimeError):
     """Raised when the edges are not stars after the round limit."""
 
 
-def _oriented(edges: DataFrame, src: str, dst: str) -> DataFrame:
+def _oriented(edges: DataFrame, src: str, dst: str, keep_loops: bool = False) -> DataFrame:
+    """Distinct ``(a, b)`` pairs with ``a >= b``; self links only with ``keep_loops``."""
     e = edges.select(F.col(src).alias("x"), F.col(dst).alias("y"))
-    e = e.where(F.col("x").isNotNull() & F.col("y").isNotNull() & (F.col("x") != F.col("y")))
+    e = e.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    if not keep_loops:
+        e = e.where(F.col("x") != F.col("y"))
     return e.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
 
 
@@ -67,13 +70,8 @@ def _is_star_forest(e: DataFrame) -> bool:
     return stats["deep"] == 0 and stats["edges"] == stats["children"]
 
 
-def star_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
-               max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Edges ``(a, b)`` pointing every non-root node ``a`` at its component's
-    smallest node ``b``."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = _oriented(edges, src, dst).checkpoint()
+def _stars(oriented: DataFrame, max_rounds: int) -> DataFrame:
+    e = oriented
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint()
         if _is_star_forest(e):
@@ -81,6 +79,14 @@ def star_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
     raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
 
 
+def star_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
+               max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Edges ``(a, b)`` pointing every non-root node ``a`` at its component's
+    smallest node ``b``."""
+    checkpoint_root(edges.sparkSession)
+    return _stars(_oriented(edges, src, dst).checkpoint(), max_rounds)
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                          src: str = "src", dst: str = "dst", vertex: str = "id",
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -91,12 +97,17 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     ``vertices`` table; an isolated vertex labels itself. Works for any
     orderable ID type (strings compare in binary order). Returns
     ``(id, component)``.
+
+    The input edges are read once: their distinct oriented pairs, self links
+    included, are checkpointed and yield both the vertex set and the links.
     """
-    stars = star_edges(edges, src, dst, max_rounds)
-    ends = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id")))
+    checkpoint_root(edges.sparkSession)
+    pairs = _oriented(edges, src, dst, keep_loops=True).checkpoint()
+    stars = _stars(pairs.where(F.col("a") != F.col("b")), max_rounds)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     if vertices is not None:
-        ends = ends.unionByName(vertices.select(F.col(vertex).alias("id")))
-    ids = ends.where(F.col("id").isNotNull()).distinct()
+        ids = ids.unionByName(vertices.select(F.col(vertex).alias("id")).where(F.col("id").isNotNull()))
+    ids = ids.distinct()
     return ids.join(stars, ids["id"] == stars["a"], "left")\
         .select("id", F.coalesce("b", "id").alias("component"))
 

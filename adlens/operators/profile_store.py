@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from adlens.operators.explore import top_k_per_group
+
 
 def normalized_day(day: Column | str = "day") -> Column:
     """The day as a DATE when written as a valid ``yyyy-MM-dd`` or ``yyyyMMdd``, else null."""
@@ -32,9 +34,8 @@ def top_tags_per_user(store: DataFrame, k: int = 5) -> DataFrame:
     """Each user's ``k`` heaviest tags over all stored rows (ties by tag)."""
     sums = profile_elements(store).groupBy("user_id", "tag")\
         .agg(F.sum("weight").alias("weight")).where(F.col("weight") > 0)
-    w = Window.partitionBy("user_id").orderBy(F.desc("weight"), F.asc("tag"))
-    return sums.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)\
-        .select("user_id", F.col("rank").cast("int"), "tag", F.col("weight").cast("long"))
+    top = top_k_per_group(sums, ["user_id"], [F.desc("weight"), F.asc("tag")], k, spread_by="tag")
+    return top.select("user_id", F.col("rank").cast("int"), "tag", F.col("weight").cast("long"))
 
 
 def tag_reach(store: DataFrame) -> DataFrame:
