@@ -22,7 +22,7 @@ from adlens.sinks.profile_store import merge_day
 from adlens.sources import adlog as adlog_source
 from adlens.sources import dictionaries
 from adlens.session import scratch_path
-from adlens.sources.tables import read_table, table_path
+from adlens.sources.tables import read_table, spread_scan, table_path
 from adlens.streaming import funnel as stream_funnel
 from adlens.streaming import tags as stream_tags
 
@@ -38,6 +38,11 @@ def _log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "adlog")
 
 
+def _wide_log(spark: SparkSession, base: str) -> DataFrame:
+    """The log for queries with heavy per-row work (tags, device IDs)."""
+    return spread_scan(read_table(spark, base, "adlog"))
+
+
 def _report_app_dict(spark: SparkSession, base: str) -> DataFrame:
     return dictionaries.app_dictionary(read_table(spark, base, "app_dict_lines"),
                                        keep_trailing_empty=True)
@@ -156,18 +161,18 @@ def stopword_set(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_ad_log(spark: SparkSession, base: str) -> DataFrame:
     """Raw log lines parsed into the typed 85-column log."""
-    return adlog_source.parse_ad_log(read_table(spark, base, "adlog_lines"))
+    return adlog_source.parse_ad_log(spread_scan(read_table(spark, base, "adlog_lines")))
 
 
 def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Raw lines that ingest drops or whose numbers it turns into zero."""
-    return adlog_source.ingest_rejects(read_table(spark, base, "adlog_lines"))
+    return adlog_source.ingest_rejects(spread_scan(read_table(spark, base, "adlog_lines")))
 
 
 # ---------------------------------------------------------------- taggers
 
 def _listing(spark: SparkSession, base: str, family: str) -> DataFrame:
-    log = _log(spark, base)
+    log = _wide_log(spark, base)
     if family == "app":
         log = apps.resolve_app_name(log, _report_app_dict(spark, base), apps.REPORT_UNKNOWN_APP)
     stop = _stopwords(spark, base) if family == "keyword" else None
@@ -211,7 +216,7 @@ def _refreshed_cache(spark: SparkSession, base: str) -> DataFrame:
 
 
 def business_area_listing(spark: SparkSession, base: str) -> DataFrame:
-    return geo.business_area_listing(_log(spark, base), read_table(spark, base, "geo_cache"))
+    return geo.business_area_listing(_wide_log(spark, base), read_table(spark, base, "geo_cache"))
 
 
 def log_geohash_cells(spark: SparkSession, base: str) -> DataFrame:
@@ -246,7 +251,7 @@ def poi_type_tags(spark: SparkSession, base: str) -> DataFrame:
 
 def _user_profiles(spark: SparkSession, base: str) -> DataFrame:
     return profiles.user_profiles(
-        _log(spark, base), _profile_app_dict(spark, base), _stopwords(spark, base),
+        _wide_log(spark, base), _profile_app_dict(spark, base), _stopwords(spark, base),
         _refreshed_cache(spark, base),
     )
 
@@ -290,38 +295,38 @@ def user_tiering(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- identity
 
 def identity_edges(spark: SparkSession, base: str) -> DataFrame:
-    return identity.identity_edges(_log(spark, base))
+    return identity.identity_edges(_wide_log(spark, base))
 
 
 def identity_components(spark: SparkSession, base: str) -> DataFrame:
-    return identity.identity_components(_log(spark, base))
+    return identity.identity_components(_wide_log(spark, base))
 
 
 def identity_component_sizes(spark: SparkSession, base: str) -> DataFrame:
-    log = _log(spark, base)
+    log = _wide_log(spark, base)
     return identity.identity_component_sizes(log, identity.identity_components(log))
 
 
 def shared_device_ids(spark: SparkSession, base: str) -> DataFrame:
-    return identity.shared_device_ids(_log(spark, base), min_partners=20)
+    return identity.shared_device_ids(_wide_log(spark, base), min_partners=20)
 
 
 def device_id_coverage(spark: SparkSession, base: str) -> DataFrame:
-    return identity.device_id_coverage(_log(spark, base))
+    return identity.device_id_coverage(_wide_log(spark, base))
 
 
 def identity_components_daily_update(spark: SparkSession, base: str,
                                      day: str = COMPONENT_UPDATE_DAY) -> DataFrame:
     """Components as of the end of ``day``: the components of the earlier days,
     updated with the rows dated ``day``."""
-    log = _log(spark, base)
+    log = _wide_log(spark, base)
     previous = identity.identity_components(identity.rows_before_day(log, day))
     return identity.update_identity_components(previous, identity.rows_on_day(log, day))
 
 
 def unified_daily_profiles(spark: SparkSession, base: str, day: str = PROFILE_DAY) -> DataFrame:
     """One tag profile per identity component, labelled with one day."""
-    log = _log(spark, base)
+    log = _wide_log(spark, base)
     comps = identity.identity_components(log)
     merged = profiles.unified_profiles(log, _profile_app_dict(spark, base),
                                        _stopwords(spark, base), comps)
