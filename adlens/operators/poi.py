@@ -37,9 +37,19 @@ def poi_business_area_counts(responses: DataFrame) -> DataFrame:
         .groupBy("businessarea").agg(F.count(F.lit(1)).alias("n"))
 
 
-def poi_type_counts(responses: DataFrame) -> DataFrame:
-    """Within each answer, how often each ``;``-separated type token occurs."""
+def poi_type_counts(responses: DataFrame, fuse_adjacent: bool = False) -> DataFrame:
+    """Within each answer, how often each ``;``-separated type token occurs.
+
+    Each POI's type is split on its own. With ``fuse_adjacent`` the types of
+    an answer's POIs are first joined with ``,`` and the joined text is split,
+    so the last token of one POI and the first of the next form one token;
+    this reproduces counts taken over the joined text.
+    """
     types = extract_poi_field(responses, "type")
+    if fuse_adjacent:
+        types = types.groupBy("response_id").agg(
+            F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pos", "value"))),
+                                     lambda p: p["value"]), ",").alias("value"))
     tokens = types.select("response_id", F.explode(F.split("value", ";", -1)).alias("type"))
     return tokens.where(F.col("type") != "")\
         .groupBy("response_id", "type").agg(F.count(F.lit(1)).alias("n"))

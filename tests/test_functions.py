@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adlens.functions.geohash import GEOHASH_ALPHABET, with_geohash
@@ -93,3 +95,20 @@ def test_geohash_matches_interval_bisection(spark):
     got = [(r.lon, r.lat, r.cell) for r in with_geohash(df, "lon", "lat").collect()]
     for lon, lat, cell in got:
         assert cell == bisection_geohash(lon, lat), (lon, lat)
+
+
+NUMBERISH = st.text(alphabet=list("0123456789+-.eEdDfF NaInity\t１٣x"), max_size=12)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(NUMBERISH, min_size=1, max_size=40))
+def test_number_parsing_follows_plain_python_rules(spark, texts):
+    from tests.test_ingest import py_double, py_int
+    ints = _one(spark, texts, parse_int_text)
+    doubles = _one(spark, texts, parse_double_text)
+    for text, i, d in zip(texts, ints, doubles):
+        expected_int = py_int(text)
+        assert i == (0 if expected_int is None else expected_int), text
+        expected = py_double(text)
+        expected = 0.0 if expected is None else expected
+        assert (d != d and expected != expected) or d == expected, text
