@@ -52,19 +52,22 @@ def render_profiles(profiles: DataFrame, key: str = "user_id") -> DataFrame:
 def unified_profiles(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame,
                      components: DataFrame,
                      families: Iterable[str] = UNIFIED_FAMILIES,
-                     unknown_app: str = PROFILE_UNKNOWN_APP) -> DataFrame:
+                     unknown_app: str = PROFILE_UNKNOWN_APP,
+                     geo_cache: DataFrame | None = None) -> DataFrame:
     """``(component, tag, weight)``: tags of one person's devices merged.
 
     Only rows with a device ID take part. A row's tags count once and go to
     the component of its first ID; every member ID is also a tag of its
     component with weight 0. Tags are summed per first ID before the join
-    with the components, so the join sees one row per (ID, tag).
+    with the components, so the join sees one row per (ID, tag). Business
+    areas are left out by default; add ``business_area`` to ``families`` and
+    pass ``geo_cache`` to include them.
     """
     families = list(families)
     with_id = log.where(primary_user_id(fallback=None).isNotNull())
     if "app" in families:
         with_id = resolve_app_name(with_id, app_dict, fallback=unknown_app)
-    per_id = user_tag_weights(with_id, families, primary_user_id(fallback=None), stopwords, None)
+    per_id = user_tag_weights(with_id, families, primary_user_id(fallback=None), stopwords, geo_cache)
     tagged = per_id.join(components, per_id["user_id"] == components["id"])\
         .select("component", "tag", "weight")
     members = components.select("component", F.col("id").alias("tag"), F.lit(0).cast("long").alias("weight"))

@@ -40,7 +40,9 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adlens-test-ckpt-"))
+    sc = session.sparkContext
+    if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="adlens-test-ckpt-"))
     yield session
     session.stop()
 
