@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 
 
 def parse_body(body: Column | str = "body") -> Column:
-    """The answer as a VARIANT; null when the text is not JSON."""
+    """The answer as a VARIANT; null when the text is not one complete JSON value.
+
+    The parser stops after the first value, so an object or array must also
+    end the text: trailing junk after the closing brace or bracket is
+    rejected by checking the first and last non-space characters.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(body)
+    tail = F.regexp_extract(body, r"(\S)\s*\z", 1)
+    head = F.regexp_extract(body, r"\A\s*(\S)", 1)
+    closed = ((head == "{") & (tail == "}")) | ((head == "[") & (tail == "]")) | ~head.isin("{", "[")
+    return F.when(closed, F.try_parse_json(body))
 
 
 def _type_of(v: Column) -> Column:
@@ -40,9 +48,14 @@ def field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
+_NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+
+
 def status_code(v: Column) -> Column:
     """The ``status`` field as an int when it is a number or numeric text, else null."""
-    return F.try_variant_get(v, "$.status", "int")
+    kind = F.schema_of_variant(F.try_variant_get(v, "$.status", "variant"))
+    numeric = (kind == "STRING") | kind.rlike(_NUMERIC_TYPES)
+    return F.when(F.coalesce(numeric, F.lit(False)), F.try_variant_get(v, "$.status", "int"))
 
 
 def is_usable(v: Column) -> Column:

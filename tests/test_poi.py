@@ -58,3 +58,16 @@ def test_cache_refresh_keeps_existing_cells_and_is_idempotent(spark):
     assert all(len(areas) > 0 for _, areas in a)
     # Answer 1 is usable but its cell is already cached; answer 2 has no names.
     assert len(a) == 1
+
+
+def test_only_one_complete_object_parses(spark):
+    # Made-up answer bodies: trailing junk, two objects, a boolean status.
+    rows = [(1, 0.0, 0.0, '{"status": "1", "regeocode": {}} junk'),
+            (2, 0.0, 0.0, '{"status": 1}{"status": 2}'),
+            (3, 0.0, 0.0, '{"status": true, "regeocode": {}}'),
+            (4, 0.0, 0.0, '  {"status": 2, "regeocode": {}}  ')]
+    df = spark.createDataFrame(rows, "response_id long, lon double, lat double, body string")
+    got = {r.response_id: (r.parsed, r.status, r.usable) for r in geo_response_validation(df).collect()}
+    assert got[1] == (False, None, False)
+    assert got[3] == (True, None, False)
+    assert got[4] == (True, 2, True)
