@@ -43,6 +43,11 @@ CARRIER_CODES = {"移动": "D00030001", "联通": "D00030002", "电信": "D00030
 CARRIER_OTHER = "D00030004"
 
 KEYWORD_SEPARATOR = r"\|"
+
+# Kinds of tag candidates, kept as small integers in the shuffled rows.
+KIND_TAG = 0        # a finished tag
+KIND_KEYWORD = 1    # a keyword item awaiting the stop-word check
+KIND_CELL = 2       # a geohash cell awaiting the business-area lookup
 KEYWORD_MIN_UNITS = 3
 KEYWORD_MAX_UNITS = 8
 
@@ -109,6 +114,10 @@ def with_row_cell(log: DataFrame, out: str = "_cell") -> DataFrame:
     return with_geohash(parsed, "_lon", "_lat", out, 6).drop("_lon", "_lat")
 
 
+def _kind(code: int) -> Column:
+    return F.lit(code).cast("tinyint").alias("kind")
+
+
 _COLUMN_TAGGERS = {
     "ad_slot": ad_slot_tags,
     "channel": channel_tags,
@@ -121,25 +130,25 @@ _COLUMN_TAGGERS = {
 def tag_candidates(log: DataFrame, families: Iterable[str], user: Column) -> DataFrame:
     """Explode each row into ``(user_id, kind, value)`` candidates.
 
-    ``kind`` is ``tag`` for finished tags, ``kw`` for keyword items awaiting
-    the stop-word check and ``cell`` for a geohash cell awaiting the area
-    lookup.
+    ``kind`` is :data:`KIND_TAG` for finished tags, :data:`KIND_KEYWORD` for
+    keyword items awaiting the stop-word check and :data:`KIND_CELL` for a
+    geohash cell awaiting the area lookup.
     """
     families = list(families)
     parts = []
     for fam in families:
         if fam in _COLUMN_TAGGERS:
             parts.append(F.transform(_COLUMN_TAGGERS[fam](),
-                                     lambda t: F.struct(F.lit("tag").alias("kind"), t.alias("value"))))
+                                     lambda t: F.struct(_kind(KIND_TAG), t.alias("value"))))
     if "keyword" in families:
         parts.append(F.transform(F.coalesce(keyword_candidates(), F.array().cast("array<string>")),
-                                 lambda w: F.struct(F.lit("kw").alias("kind"), w.alias("value"))))
+                                 lambda w: F.struct(_kind(KIND_KEYWORD), w.alias("value"))))
     if "business_area" in families:
         log = with_row_cell(log)
         cell = F.col("_cell")
         parts.append(F.when(cell.isNotNull(),
-                            F.array(F.struct(F.lit("cell").alias("kind"), cell.alias("value"))))
-                     .otherwise(F.array().cast("array<struct<kind:string,value:string>>")))
+                            F.array(F.struct(_kind(KIND_CELL), cell.alias("value"))))
+                     .otherwise(F.array().cast("array<struct<kind:tinyint,value:string>>")))
     unknown = set(families) - set(ALL_FAMILIES)
     if unknown:
         raise ValueError(f"unknown tag families: {sorted(unknown)}")
@@ -164,13 +173,13 @@ def user_tag_weights(log: DataFrame, families: Iterable[str], user: Column,
         .agg(F.count(F.lit(1)).alias("n"))
     )
     kind, value = F.col("kind"), F.col("value")
-    tags = F.when(kind == "tag", F.array(value))
+    tags = F.when(kind == KIND_TAG, F.array(value))
     if "keyword" in families:
         if stopwords is None:
             raise ValueError("the keyword family needs the stop word table")
         stop = broadcast_if_small(stopwords.select(F.col("word").alias("_stop")).distinct())
-        counted = counted.join(stop, (kind == "kw") & (value == stop["_stop"]), "left")
-        tags = tags.when((kind == "kw") & F.col("_stop").isNull(),
+        counted = counted.join(stop, (kind == KIND_KEYWORD) & (value == stop["_stop"]), "left")
+        tags = tags.when((kind == KIND_KEYWORD) & F.col("_stop").isNull(),
                          F.array(F.concat(F.lit("K"), value)))
     if "business_area" in families:
         if geo_cache is None:
@@ -180,12 +189,13 @@ def user_tag_weights(log: DataFrame, families: Iterable[str], user: Column,
         if small is cache:
             # Too large to broadcast: rows that are not cells get a key that
             # never matches a cell and spreads evenly over the shuffle.
-            key = F.when(kind == "cell", value).otherwise(
-                F.concat(F.lit("\u0000"), kind, F.lit("\u0000"), F.col("user_id"), F.lit("\u0000"), value))
+            key = F.when(kind == KIND_CELL, value).otherwise(
+                F.concat(F.lit("\u0000"), kind.cast("string"), F.lit("\u0000"), F.col("user_id"),
+                         F.lit("\u0000"), value))
             counted = counted.join(cache, key == cache["_cell"], "left")
         else:
-            counted = counted.join(small, (kind == "cell") & (value == small["_cell"]), "left")
-        tags = tags.when(kind == "cell", F.filter(F.coalesce(F.col("_areas"), F.array().cast("array<string>")),
+            counted = counted.join(small, (kind == KIND_CELL) & (value == small["_cell"]), "left")
+        tags = tags.when(kind == KIND_CELL, F.filter(F.coalesce(F.col("_areas"), F.array().cast("array<string>")),
                                                   lambda a: a.isNotNull() & (a != "")))
     exploded = counted.select("user_id", F.explode(tags).alias("tag"), "n")
     return exploded.groupBy("user_id", "tag").agg(F.sum("n").cast("long").alias("weight"))
@@ -202,15 +212,15 @@ def tag_rows(log: DataFrame, families: Iterable[str], user: Column,
     """
     families = list(families)
     cands = tag_candidates(log, families, user)
-    out = cands.where(F.col("kind") == "tag").select("user_id", F.col("value").alias("tag"))
+    out = cands.where(F.col("kind") == KIND_TAG).select("user_id", F.col("value").alias("tag"))
     if "keyword" in families:
         stop = broadcast_if_small(stopwords.select(F.col("word")).distinct())
-        kws = cands.where(F.col("kind") == "kw")
+        kws = cands.where(F.col("kind") == KIND_KEYWORD)
         kept = kws.join(stop, kws["value"] == stop["word"], "left").where(F.col("word").isNull())
         out = out.unionByName(kept.select("user_id", F.concat(F.lit("K"), "value").alias("tag")))
     if "business_area" in families:
         cache = broadcast_if_small(geo_cache.select("cell", "areas"))
-        cells = cands.where(F.col("kind") == "cell")
+        cells = cands.where(F.col("kind") == KIND_CELL)
         found = cells.join(cache, cells["value"] == cache["cell"], "inner")
         areas = found.select("user_id", F.explode("areas").alias("tag"))
         out = out.unionByName(areas.where(F.col("tag").isNotNull() & (F.col("tag") != "")))
