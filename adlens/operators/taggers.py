@@ -127,15 +127,21 @@ _COLUMN_TAGGERS = {
 }
 
 
-def tag_candidates(log: DataFrame, families: Iterable[str], user: Column) -> DataFrame:
+def tag_candidates(log: DataFrame, families: Iterable[str], user: Column,
+                   custom: Iterable[Column] = ()) -> DataFrame:
     """Explode each row into ``(user_id, kind, value)`` candidates.
 
+    ``custom`` adds user-written taggers: each is a Column expression giving
+    the row's tags as ``array<string>`` (null or empty for none).
+
     ``kind`` is :data:`KIND_TAG` for finished tags, :data:`KIND_KEYWORD` for
     keyword items awaiting the stop-word check and :data:`KIND_CELL` for a
     geohash cell awaiting the area lookup.
     """
     families = list(families)
-    parts = []
+    parts = [F.transform(F.coalesce(c, F.array().cast("array<string>")),
+                         lambda t: F.struct(_kind(KIND_TAG), t.alias("value")))
+             for c in custom]
     for fam in families:
         if fam in _COLUMN_TAGGERS:
             parts.append(F.transform(_COLUMN_TAGGERS[fam](),
@@ -157,10 +163,12 @@ def tag_candidates(log: DataFrame, families: Iterable[str], user: Column) -> Dat
 
 def user_tag_weights(log: DataFrame, families: Iterable[str], user: Column,
                      stopwords: DataFrame | None = None,
-                     geo_cache: DataFrame | None = None) -> DataFrame:
+                     geo_cache: DataFrame | None = None,
+                     custom: Iterable[Column] = ()) -> DataFrame:
     """Sum tag weights per ``(user_id, tag)`` over the chosen families.
 
-    ``log`` must already carry ``app_name`` when the ``app`` family is used.
+    ``log`` must already carry ``app_name`` when the ``app`` family is used;
+    ``custom`` adds user-written taggers (see :func:`tag_candidates`).
     Candidates are counted per user with partial aggregation first, so the
     stop-word and area lookups see one row per (user, candidate) and a hot
     user (such as the no-ID pool) cannot swamp one task. Both lookups are
@@ -168,7 +176,7 @@ def user_tag_weights(log: DataFrame, families: Iterable[str], user: Column,
     """
     families = list(families)
     counted = (
-        tag_candidates(log, families, user)
+        tag_candidates(log, families, user, custom)
         .groupBy("user_id", "kind", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -197,7 +205,8 @@ def user_tag_weights(log: DataFrame, families: Iterable[str], user: Column,
             counted = counted.join(small, (kind == KIND_CELL) & (value == small["_cell"]), "left")
         tags = tags.when(kind == KIND_CELL, F.filter(F.coalesce(F.col("_areas"), F.array().cast("array<string>")),
                                                   lambda a: a.isNotNull() & (a != "")))
-    exploded = counted.select("user_id", F.explode(tags).alias("tag"), "n")
+    exploded = counted.select("user_id", F.explode(tags).alias("tag"), "n")\
+        .where(F.col("tag").isNotNull())
     return exploded.groupBy("user_id", "tag").agg(F.sum("n").cast("long").alias("weight"))
 
 

@@ -38,3 +38,15 @@ def test_user_tiering_orders_tiers_by_score(spark):
         assert stats["low"][1] <= stats["high"][0]
     assert got.where(F.col("user_id") == "其他").count() == 0
     assert got.select("user_id").distinct().count() == got.count()
+
+
+def test_user_written_tagger_adds_tags(spark):
+    from adlens.functions.device_ids import primary_user_id
+    from adlens.operators.taggers import user_tag_weights
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/adlog.parquet")
+    hour_tag = F.array(F.concat(F.lit("H"), F.substring("requestdate", 12, 2)))
+    got = user_tag_weights(log, ["channel"], primary_user_id(), custom=[hour_tag])
+    hours = got.where(F.col("tag").startswith("H")).agg(F.sum("weight")).first()[0]
+    channels = got.where(F.col("tag").startswith("CN")).agg(F.sum("weight")).first()[0]
+    assert hours == log.count()
+    assert channels == log.where(F.col("adplatformproviderid").isNotNull()).count()
