@@ -34,13 +34,15 @@ def write_report_text(report: DataFrame, keys: list[str], path: str,
 def write_report_json(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write JSON lines, optionally in folders partitioned by the given columns.
 
-    An empty-string partition value is stored as Hive's default partition and
-    reads back as null.
+    Reports hold one row per group, so rows are first clustered by the
+    partition columns and each folder gets one file instead of one per task. An empty-string partition value is stored
+    as Hive's default partition and reads back as null.
     """
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.json(path)
+        df.repartition(*partition_by).write.mode("errorifexists")\
+            .partitionBy(*partition_by).json(path)
+    else:
+        df.write.mode("errorifexists").json(path)
 
 
 def write_report_jdbc(df: DataFrame, url: str, table: str,
