@@ -18,23 +18,21 @@ def _prefixed(column: str, prefix: str) -> Column:
     return F.when(not_blank(column), F.concat(F.lit(prefix), F.col(column)))
 
 
-def all_user_ids() -> Column:
-    """Every non-blank ID of the row, in priority order (possibly empty).
+def _prefixed_ids() -> list[Column]:
+    return [_prefixed(c, p) for c, p in DEVICE_ID_COLUMNS]
+
 
-    The blank test runs inside one lambda over the fifteen values, which keeps
-    the generated code small next to fifteen separate tests.
-    """
-    values = F.array(*[F.col(c) for c, _ in DEVICE_ID_COLUMNS])
-    prefixes = F.array(*[F.lit(p) for _, p in DEVICE_ID_COLUMNS])
-    tagged = F.zip_with(prefixes, values,
-                        lambda p, v: F.when(not_blank(v), F.concat(p, v)))
-    return F.filter(tagged, lambda x: x.isNotNull())
+def all_user_ids() -> Column:
+    """Every non-blank ID of the row, in priority order (possibly empty)."""
+    return F.array_compact(F.array(*_prefixed_ids()))
 
 
 def primary_user_id(fallback: str | None = NO_ID_USER) -> Column:
     """The first non-blank ID in priority order, or ``fallback`` when there is none."""
-    first = F.get(all_user_ids(), 0)
-    return F.coalesce(first, F.lit(fallback)) if fallback is not None else first
+    ids = _prefixed_ids()
+    if fallback is not None:
+        ids.append(F.lit(fallback))
+    return F.coalesce(*ids)
 
 
 def device_id_columns() -> list[str]:

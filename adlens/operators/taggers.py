@@ -52,25 +52,21 @@ KEYWORD_MIN_UNITS = 3
 KEYWORD_MAX_UNITS = 8
 
 
-def _compact(*tags: Column) -> Column:
-    return F.filter(F.array(*tags), lambda t: t.isNotNull())
-
-
-def ad_slot_tags() -> Column:
+def ad_slot_tags() -> list[Column]:
     slot = F.col("adspacetype")
-    return _compact(
+    return [
         F.when(slot > 0, F.format_string("LC%02d", slot)),
         F.when(not_blank("adspacetypename"), F.concat(F.lit("LN"), F.col("adspacetypename"))),
-    )
+    ]
 
 
-def channel_tags() -> Column:
+def channel_tags() -> list[Column]:
     provider = F.col("adplatformproviderid")
-    return _compact(F.when(provider.isNotNull(), F.concat(F.lit("CN"), provider.cast("string"))))
+    return [F.when(provider.isNotNull(), F.concat(F.lit("CN"), provider.cast("string")))]
 
 
-def app_tags(app_name: str = "app_name") -> Column:
-    return _compact(F.concat(F.lit("APP"), F.col(app_name)))
+def app_tags(app_name: str = "app_name") -> list[Column]:
+    return [F.concat(F.lit("APP"), F.col(app_name))]
 
 
 def _code(c: Column, codes: dict, other: str) -> Column:
@@ -80,28 +76,34 @@ def _code(c: Column, codes: dict, other: str) -> Column:
     return out.otherwise(other)
 
 
-def device_tags() -> Column:
-    return F.array(
+def device_tags() -> list[Column]:
+    return [
         _code(F.col("client"), CLIENT_CODES, CLIENT_OTHER),
         _code(F.col("networkmannername"), NETWORK_CODES, NETWORK_OTHER),
         _code(F.col("ispname"), CARRIER_CODES, CARRIER_OTHER),
-    )
+    ]
 
 
-def region_tags() -> Column:
-    return _compact(
+def region_tags() -> list[Column]:
+    return [
         F.when(not_blank("provincename"), F.concat(F.lit("ZP"), F.col("provincename"))),
         F.when(not_blank("cityname"), F.concat(F.lit("ZC"), F.col("cityname"))),
-    )
+    ]
+
+
+def keyword_items() -> Column:
+    """All ``|``-separated keyword items of the row (null when keywords is null)."""
+    return F.split(F.col("keywords"), KEYWORD_SEPARATOR, -1)
+
+
+def taggable_keyword(word: Column) -> Column:
+    """Keyword items of 3 to 8 UTF-16 units can become tags."""
+    return utf16_length(word).between(KEYWORD_MIN_UNITS, KEYWORD_MAX_UNITS)
 
 
 def keyword_candidates() -> Column:
     """Keyword items of a length that can be tagged (stop words are removed later)."""
-    items = F.split(F.col("keywords"), KEYWORD_SEPARATOR, -1)
-    return F.filter(
-        items,
-        lambda w: utf16_length(w).between(KEYWORD_MIN_UNITS, KEYWORD_MAX_UNITS),
-    )
+    return F.filter(keyword_items(), taggable_keyword)
 
 
 def with_row_cell(log: DataFrame, out: str = "_cell") -> DataFrame:
@@ -127,38 +129,53 @@ _COLUMN_TAGGERS = {
 }
 
 
+_CANDIDATE = "array<struct<kind:tinyint,value:string>>"
+
+
 def tag_candidates(log: DataFrame, families: Iterable[str], user: Column,
                    custom: Iterable[Column] = ()) -> DataFrame:
     """Explode each row into ``(user_id, kind, value)`` candidates.
 
-    ``custom`` adds user-written taggers: each is a Column expression giving
-    the row's tags as ``array<string>`` (null or empty for none).
-
     ``kind`` is :data:`KIND_TAG` for finished tags, :data:`KIND_KEYWORD` for
     keyword items awaiting the stop-word check and :data:`KIND_CELL` for a
-    geohash cell awaiting the area lookup.
+    geohash cell awaiting the area lookup. ``custom`` adds user-written
+    taggers: each is a Column expression giving the row's tags as
+    ``array<string>`` (null or empty for none).
+
+    Every family contributes fixed slots (null when it emits nothing) to one
+    array, built without lambda functions so the whole step stays in
+    generated code; empty slots and untaggable keywords are dropped after the
+    explode.
     """
     families = list(families)
-    parts = [F.transform(F.coalesce(c, F.array().cast("array<string>")),
-                         lambda t: F.struct(_kind(KIND_TAG), t.alias("value")))
-             for c in custom]
+    unknown = set(families) - set(ALL_FAMILIES)
+    if unknown:
+        raise ValueError(f"unknown tag families: {sorted(unknown)}")
+    slots = []
     for fam in families:
         if fam in _COLUMN_TAGGERS:
-            parts.append(F.transform(_COLUMN_TAGGERS[fam](),
-                                     lambda t: F.struct(_kind(KIND_TAG), t.alias("value"))))
-    if "keyword" in families:
-        parts.append(F.transform(F.coalesce(keyword_candidates(), F.array().cast("array<string>")),
-                                 lambda w: F.struct(_kind(KIND_KEYWORD), w.alias("value"))))
+            slots += [F.struct(_kind(KIND_TAG), t.alias("value")) for t in _COLUMN_TAGGERS[fam]()]
     if "business_area" in families:
         log = with_row_cell(log)
-        cell = F.col("_cell")
-        parts.append(F.when(cell.isNotNull(),
-                            F.array(F.struct(_kind(KIND_CELL), cell.alias("value"))))
-                     .otherwise(F.array().cast("array<struct<kind:tinyint,value:string>>")))
-    unknown = set(families) - set(ALL_FAMILIES)
-    if unknown:
-        raise ValueError(f"unknown tag families: {sorted(unknown)}")
-    return log.select(user.alias("user_id"), F.inline(F.concat(*parts)))
+        slots.append(F.struct(_kind(KIND_CELL), F.col("_cell").alias("value")))
+    parts = [F.array(*slots)] if slots else []
+    for c in custom:
+        tags = F.coalesce(c, F.array().cast("array<string>"))
+        parts.append(_tagged_list(tags, KIND_TAG))
+    if "keyword" in families:
+        items = F.coalesce(keyword_items(), F.array().cast("array<string>"))
+        parts.append(_tagged_list(items, KIND_KEYWORD))
+    candidates = log.select(user.alias("user_id"), F.inline(F.concat(*parts)))
+    keep = F.col("value").isNotNull()
+    if "keyword" in families:
+        keep = keep & ((F.col("kind") != KIND_KEYWORD) | taggable_keyword(F.col("value")))
+    return candidates.where(keep)
+
+
+def _tagged_list(values: Column, kind: int) -> Column:
+    """Pair every element of a string array with a kind code, without a lambda."""
+    kinds = F.array_repeat(F.lit(kind).cast("tinyint"), F.size(values))
+    return F.arrays_zip(kinds, values).cast(_CANDIDATE)
 
 
 def user_tag_weights(log: DataFrame, families: Iterable[str], user: Column,
