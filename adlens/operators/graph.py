@@ -46,9 +46,10 @@ def _oriented(edges: DataFrame, src: str, dst: str, keep_loops: bool = False) ->
 
 
 def _large_star(e: DataFrame) -> DataFrame:
+    # Repeated pairs are left for the small-star step, which removes them.
     mins = e.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("m"))
     joined = e.join(mins, e["b"] == mins["n"], "left")
-    return joined.select("a", F.coalesce("m", "b").alias("b")).distinct()
+    return joined.select("a", F.coalesce("m", "b").alias("b"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
