@@ -46,10 +46,14 @@ def write_report_json(df: DataFrame, path: str, partition_by: tuple[str, ...] =
 
 
 def write_report_jdbc(df: DataFrame, url: str, table: str,
-                      properties: dict[str, str] | None = None) -> None:
+                      properties: dict[str, str] | None = None,
+                      max_connections: int = 8) -> None:
     """Append the rows to a relational table; existing rows stay.
 
     Connection settings (user, password, driver class) come from the caller.
-    Each task writes its partition in its own transaction.
+    At most ``max_connections`` tasks write at once, each in batches within
+    its own transaction, so a wide shuffle does not open hundreds of
+    connections to the database.
     """
-    df.write.mode("append").jdbc(url=url, table=table, properties=properties or {})
+    props = {"numPartitions": str(max_connections), "batchsize": "1000", **(properties or {})}
+    df.write.mode("append").jdbc(url=url, table=table, properties=props)
