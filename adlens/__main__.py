@@ -2,7 +2,8 @@
 
 Jobs: ingest, report, region-counts-json, region-counts-jdbc, refresh-geo-cache,
 validate-geo-responses, daily-profiles, unified-profiles, identity-components,
-update-identity-components, stream-region-funnel.
+update-identity-components, stream-region-funnel, stream-hourly-app-funnel,
+stream-user-tags.
 """
 
 from __future__ import annotations
@@ -44,6 +45,12 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("log"), s.add_argument("store"), s.add_argument("day")
     s = sub.add_parser("stream-region-funnel")
     s.add_argument("log"), s.add_argument("out"), s.add_argument("checkpoint")
+    s = sub.add_parser("stream-hourly-app-funnel")
+    s.add_argument("log"), s.add_argument("out"), s.add_argument("checkpoint")
+    s.add_argument("--lateness", default="3 days")
+    s = sub.add_parser("stream-user-tags")
+    for a in ("log", "app_dict", "stopwords", "cache", "out", "checkpoint"):
+        s.add_argument(a)
     return p
 
 
@@ -75,6 +82,18 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "stream-region-funnel":
         from adlens.streaming.funnel import run_region_funnel_stream
         run_region_funnel_stream(spark, args.log, args.out, args.checkpoint)
+    elif args.job == "stream-hourly-app-funnel":
+        from adlens.streaming.funnel import run_hourly_app_funnel_stream
+        run_hourly_app_funnel_stream(spark, args.log, args.out, args.checkpoint,
+                                     lateness=args.lateness)
+    elif args.job == "stream-user-tags":
+        from adlens.sources import dictionaries
+        from adlens.streaming.tags import run_user_tags_stream
+        app_dict = dictionaries.app_dictionary(dictionaries.read_lines(spark, args.app_dict),
+                                               keep_trailing_empty=False)
+        stop = dictionaries.stopword_set(dictionaries.read_lines(spark, args.stopwords))
+        run_user_tags_stream(spark, args.log, app_dict, stop, spark.read.parquet(args.cache),
+                             args.out, args.checkpoint)
     spark.stop()
 
 
