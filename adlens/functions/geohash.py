@@ -34,12 +34,15 @@ def _spread_bits(v: Column) -> Column:
 
 
 def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "cell",
-                 precision: int = 6) -> DataFrame:
+                 precision: int = 6, assume_valid: bool = False) -> DataFrame:
     """Add column ``out``: the geohash cell of the (``lon``, ``lat``) double columns.
 
     The grid positions and the interleaved code are added as intermediate
     columns, so each is computed once per row; the result is null when either
-    coordinate is null or NaN.
+    coordinate is null or NaN. With ``assume_valid`` the caller guarantees
+    finite coordinates and the cell is a non-nullable column, which keeps the
+    optimizer from inferring a not-null filter on it and pushing the whole
+    cell expression down into the scan's filter.
     """
     if not 1 <= precision <= 6:
         raise ValueError("precision must be between 1 and 6")
@@ -48,8 +51,11 @@ def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "cell",
     lat_bits = total_bits // 2
     valid = (F.col(lon).isNotNull() & F.col(lat).isNotNull()
              & ~F.isnan(F.col(lon)) & ~F.isnan(F.col(lat)))
-    staged = df.withColumn("_gh_x", F.when(valid, _grid(F.col(lon), -180.0, 360.0, lon_bits)))\
-        .withColumn("_gh_y", F.when(valid, _grid(F.col(lat), -90.0, 180.0, lat_bits)))
+    gx = _grid(F.col(lon), -180.0, 360.0, lon_bits)
+    gy = _grid(F.col(lat), -90.0, 180.0, lat_bits)
+    if not assume_valid:
+        gx, gy = F.when(valid, gx), F.when(valid, gy)
+    staged = df.withColumn("_gh_x", gx).withColumn("_gh_y", gy)
     x, y = F.col("_gh_x"), F.col("_gh_y")
     if lon_bits == lat_bits:
         code = F.shiftleft(_spread_bits(x), 1).bitwiseOR(_spread_bits(y))

@@ -31,7 +31,7 @@ def log_points(log: DataFrame, bounds=CHINA_BOUNDS) -> DataFrame:
     with_xy = log.withColumn("lon", parse_double_text("long"))\
         .withColumn("lat_value", parse_double_text("lat"))
     inside = with_xy.where(in_china_bounds("lon", "lat_value", bounds))
-    return with_geohash(inside, "lon", "lat_value", "cell", CELL_PRECISION)
+    return with_geohash(inside, "lon", "lat_value", "cell", CELL_PRECISION, assume_valid=True)
 
 
 def filter_geo_bounds(log: DataFrame, bounds=CHINA_BOUNDS) -> DataFrame:
@@ -67,9 +67,11 @@ def geo_cache_misses(log: DataFrame, geo_cache: DataFrame) -> DataFrame:
 def response_areas(responses: DataFrame) -> DataFrame:
     """Per geocoder answer: its cell and the business-area names it reports."""
     v = geojson.parse_body("body")
-    areas = responses.select("response_id", "lon", "lat",
-                             geojson.business_area_names(v).alias("areas"))
-    return with_geohash(areas, "lon", "lat", "cell", CELL_PRECISION)
+    located = responses.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()
+                              & ~F.isnan("lon") & ~F.isnan("lat"))
+    areas = located.select("response_id", "lon", "lat",
+                           geojson.business_area_names(v).alias("areas"))
+    return with_geohash(areas, "lon", "lat", "cell", CELL_PRECISION, assume_valid=True)
 
 
 def refresh_geo_cache(geo_cache: DataFrame, responses: DataFrame) -> DataFrame:
