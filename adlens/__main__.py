@@ -1,6 +1,6 @@
 """Command line: ``python -m adlens <job> [arguments]``.
 
-Jobs: ingest, report, region-counts-json, region-counts-jdbc, refresh-geo-cache,
+Jobs: ingest, report, all-reports, region-counts-json, region-counts-jdbc, refresh-geo-cache,
 validate-geo-responses, daily-profiles, unified-profiles, identity-components,
 update-identity-components, stream-region-funnel, stream-hourly-app-funnel,
 stream-user-tags.
@@ -24,6 +24,8 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("report", help="funnel report as text lines")
     s.add_argument("dimension", choices=sorted([*jobs.REPORT_KEYS, "app"]))
     s.add_argument("log"), s.add_argument("out"), s.add_argument("--app-dict")
+    s = sub.add_parser("all-reports", help="all seven funnel reports from one pass")
+    s.add_argument("log"), s.add_argument("app_dict"), s.add_argument("out")
     s = sub.add_parser("region-counts-json")
     s.add_argument("log"), s.add_argument("out")
     s = sub.add_parser("region-counts-jdbc")
@@ -61,6 +63,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.ingest_job(spark, args.raw, args.out)
     elif args.job == "report":
         jobs.report_job(spark, args.dimension, args.log, args.out, args.app_dict)
+    elif args.job == "all-reports":
+        jobs.all_reports_job(spark, args.log, args.app_dict, args.out)
     elif args.job == "region-counts-json":
         jobs.region_counts_json_job(spark, args.log, args.out)
     elif args.job == "region-counts-jdbc":

@@ -61,6 +61,23 @@ def report_job(spark: SparkSession, dimension: str, log_path: str, out_path: str
     reports.write_report_text(report, keys, out_path)
 
 
+def all_reports_job(spark: SparkSession, log_path: str, app_dict_path: str, out_path: str) -> None:
+    """Write all seven funnel reports from one scan and one aggregation.
+
+    Lines go to ``out_path/dimension=<name>/``, each the key (one value or
+    ``(a,b)``) followed by the nine metrics printed as decimals.
+    """
+    log = spark.read.parquet(log_path)
+    app_dict = dictionaries.app_dictionary(dictionaries.read_lines(spark, app_dict_path))
+    report = funnel.all_dimensions_funnel(apps.resolve_app_name(log, app_dict, apps.REPORT_UNKNOWN_APP))
+    key = F.when(F.col("dimension") == "app", F.coalesce(F.col("key1"), F.lit("null")))\
+        .otherwise(F.concat(F.lit("("), F.coalesce(F.col("key1"), F.lit("null")), F.lit(","),
+                            F.coalesce(F.col("key2"), F.lit("null")), F.lit(")")))
+    values = [F.col(m).cast("double").cast("string") for m in funnel.METRICS]
+    lines = report.select("dimension", F.concat_ws(",", key, *values).alias("value"))
+    lines.write.mode("errorifexists").partitionBy("dimension").text(out_path)
+
+
 def region_counts_to_database_job(spark: SparkSession, log_path: str, url: str, table: str,
                                   properties: dict[str, str] | None = None) -> None:
     """Append row counts per province and city to a relational table."""

@@ -109,3 +109,20 @@ def test_report_lines_print_metrics_as_decimals(spark):
     from adlens.sinks.reports import report_lines
     line = report_lines(report, ["provincename", "cityname"], funnel.METRICS).first().value
     assert line == "(p,c),3.0,2.0,1.0,0.0,0.0,0.0,0.0,1.5,0.25"
+
+
+def test_all_reports_job_writes_seven_folders(spark, tmp_dir):
+    base = data_dir(BASE)
+    dict_path = os.path.join(tmp_dir, "dict")
+    _write_lines(spark, spark.read.parquet(table_path(base, "app_dict_lines")), dict_path)
+    out = os.path.join(tmp_dir, "all")
+    jobs.all_reports_job(spark, table_path(base, "adlog"), dict_path, out)
+    back = spark.read.text(out)
+    counts = {r.dimension: r["count"] for r in back.groupBy("dimension").count().collect()}
+    assert set(counts) == {"region", "app", "carrier", "network", "media_type", "client", "device_type"}
+    assert counts["region"] == queries.region_funnel_report(spark, base).count()
+    region_lines = {r.value for r in back.where("dimension = 'region'").collect()}
+    from adlens.sinks.reports import report_lines
+    expected = {r.value for r in report_lines(queries.region_funnel_report(spark, base),
+                                              ["provincename", "cityname"]).collect()}
+    assert region_lines == expected
