@@ -29,8 +29,39 @@ def extract_poi_field(responses: DataFrame, field: str) -> DataFrame:
     )
 
 
-def poi_business_area_counts(responses: DataFrame) -> DataFrame:
-    """POIs per business area; a value holding several comma-separated areas counts for each."""
+def poi_field_text(responses: DataFrame, field: str) -> DataFrame:
+    """``(response_id, value)`` with placeholders for every answer, as a
+    string-typed JSON reader would see it.
+
+    An unusable answer gives one empty string; a POI without the field gives
+    null; a field holding a non-string (such as an empty array) gives its JSON
+    text, e.g. ``[]``.
+    """
+    v = geojson.parse_body("body")
+    pois = geojson.object_items(v, "$.regeocode.pois")
+    usable = geojson.is_usable(v) & pois.isNotNull()
+    path = f"$.{field}"
+
+    def text(p):
+        value = F.try_variant_get(p, path, "variant")
+        return F.when(geojson.is_string(value), F.try_variant_get(p, path, "string"))\
+            .when(value.isNotNull(), F.to_json(value))
+
+    values = F.when(usable, F.transform(pois, text)).otherwise(F.array(F.lit("")))
+    return responses.select("response_id", F.explode(values).alias("value"))
+
+
+def poi_business_area_counts(responses: DataFrame, keep_placeholders: bool = False) -> DataFrame:
+    """POIs per business area; a value holding several comma-separated areas counts for each.
+
+    With ``keep_placeholders`` an unusable answer counts once under the empty
+    name, a POI without the field under null and a non-string value under its
+    JSON text, as a reader that turns every answer into text would count them.
+    """
+    if keep_placeholders:
+        values = poi_field_text(responses, "businessarea")
+        pieces = values.select(F.explode_outer(F.split("value", ",", -1)).alias("businessarea"))
+        return pieces.groupBy("businessarea").agg(F.count(F.lit(1)).alias("n"))
     areas = extract_poi_field(responses, "businessarea")
     pieces = areas.select(F.explode(F.split("value", ",", -1)).alias("businessarea"))
     return pieces.where(F.col("businessarea") != "")\

@@ -71,3 +71,9 @@ def test_only_one_complete_object_parses(spark):
     assert got[1] == (False, None, False)
     assert got[3] == (True, None, False)
     assert got[4] == (True, 2, True)
+
+
+def test_placeholders_count_failed_answers_and_odd_values(spark):
+    got = {r.businessarea: r.n for r in poi_business_area_counts(_answers(spark), keep_placeholders=True).collect()}
+    # Answers 3, 4 and 5 are unusable; answer 1 has an empty-array value.
+    assert got == {"X": 2, "Y": 1, "Z": 1, "[]": 1, "": 3}
