@@ -74,6 +74,8 @@ def with_position(df: DataFrame, order_by: list[Column], name: str = "position")
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_before"),
     )
+    # One row per partition of the sort: bounded by the shuffle partition
+    # count, not by the data.
     out = sorted_rows.join(F.broadcast(offsets), "_part")
     position = F.coalesce(F.col("_before"), F.lit(0)) + (F.col("_mono") - F.col("_first")) + 1
     return out.withColumn(name, position.cast("long")).drop("_part", "_mono", "_first", "_before")
