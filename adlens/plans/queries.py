@@ -100,22 +100,27 @@ def funnel_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_app_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Funnel per calendar day (first ten characters of requestdate) and appid; late rows count on their own day."""
     return funnel.daily_app_funnel(_log(spark, base))
 
 
 def hourly_region_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Funnel per hour (first thirteen characters of requestdate) and province, for intraday monitoring."""
     return funnel.hourly_region_funnel(_log(spark, base))
 
 
 def provider_win_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Bids, wins, win rate and win spend per ad platform provider."""
     return funnel.provider_win_rate(_log(spark, base))
 
 
 def advertiser_daily_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Won impressions, spend and payments per advertiser and day."""
     return funnel.advertiser_daily_spend(_log(spark, base))
 
 
 def top_apps_per_province(spark: SparkSession, base: str) -> DataFrame:
+    """The three appids with most impressions in each province."""
     return funnel.top_apps_per_province(_log(spark, base), k=3)
 
 
@@ -181,30 +186,37 @@ def _listing(spark: SparkSession, base: str, family: str) -> DataFrame:
 
 
 def ad_slot_tag_listing(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: ``LC`` ad slot type and ``LN`` slot name tags with their counts."""
     return _listing(spark, base, "ad_slot")
 
 
 def channel_tag_listing(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: ``CN`` ad platform provider tags with their counts."""
     return _listing(spark, base, "channel")
 
 
 def app_tag_listing(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: ``APP`` app name tags (names resolved through the dictionary, fallback ``unknow``)."""
     return _listing(spark, base, "app")
 
 
 def device_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: operating system, network and carrier code tags."""
     return _listing(spark, base, "device")
 
 
 def keyword_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: ``K`` keyword tags of 3 to 8 UTF-16 units that are not stop words."""
     return _listing(spark, base, "keyword")
 
 
 def region_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: ``ZP`` province and ``ZC`` city tags."""
     return _listing(spark, base, "region")
 
 
 def business_area_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: the cached business areas of the geohash cells of their in-bounds rows."""
     return _listing(spark, base, "business_area")
 
 
@@ -216,34 +228,42 @@ def _refreshed_cache(spark: SparkSession, base: str) -> DataFrame:
 
 
 def business_area_listing(spark: SparkSession, base: str) -> DataFrame:
+    """Per in-bounds log row with cached areas: the user and ``name=1`` items joined by ``|``."""
     return geo.business_area_listing(_wide_log(spark, base), read_table(spark, base, "geo_cache"))
 
 
 def log_geohash_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per geohash cell of in-bounds coordinates, and whether the area cache holds the cell."""
     return geo.log_geohash_cells(_log(spark, base), read_table(spark, base, "geo_cache"))
 
 
 def geo_cache_misses(spark: SparkSession, base: str) -> DataFrame:
+    """Cells the log needs that the area cache lacks, with one coordinate each to geocode."""
     return geo.geo_cache_misses(_log(spark, base), read_table(spark, base, "geo_cache"))
 
 
 def geo_cache_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The area cache plus areas from stored geocoder answers for cells it lacks."""
     return _refreshed_cache(spark, base)
 
 
 def geo_response_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Per stored geocoder answer: does it parse, its status, and is it usable."""
     return geo.geo_response_validation(read_table(spark, base, "geo_responses"))
 
 
 def poi_business_area_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Points of interest per business area over all usable answers."""
     return poi.poi_business_area_counts(read_table(spark, base, "geo_responses"))
 
 
 def poi_type_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Within each answer, how often each ``;``-separated POI type token occurs."""
     return poi.poi_type_counts(read_table(spark, base, "geo_responses"))
 
 
 def poi_type_tags(spark: SparkSession, base: str) -> DataFrame:
+    """``TYPE`` + the whole POI type string, totalled over all answers."""
     return poi.poi_type_tags(read_table(spark, base, "geo_responses"))
 
 
@@ -272,46 +292,56 @@ def profile_store_upsert(spark: SparkSession, base: str, day: str = UPSERT_DAY)
 
 
 def top_tags_per_user(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored user's five heaviest tags over all stored days."""
     return profile_store.top_tags_per_user(read_table(spark, base, "profile_days"), k=5)
 
 
 def tag_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Per stored tag: users carrying it at a positive weight, and its total weight."""
     return profile_store.tag_reach(read_table(spark, base, "profile_days"))
 
 
 def profile_rollup_over_days(spark: SparkSession, base: str) -> DataFrame:
+    """Stored tag weights per user summed over a range of days, with the days each appears on."""
     return profile_store.profile_rollup_over_days(
         read_table(spark, base, "profile_days"), ROLLUP_FIRST_DAY, ROLLUP_LAST_DAY)
 
 
 def latest_profile_per_user(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored user's most recent valid day with that day's rows merged."""
     return profile_store.latest_profile_per_user(read_table(spark, base, "profile_days"))
 
 
 def user_tiering(spark: SparkSession, base: str) -> DataFrame:
+    """Users scored from log activity and stored profiles, in high, medium and low tiers."""
     return tiering.user_tiering(_log(spark, base), read_table(spark, base, "profile_days"))
 
 
 # ---------------------------------------------------------------- identity
 
 def identity_edges(spark: SparkSession, base: str) -> DataFrame:
+    """Identity graph links: each row's first device ID to each of its IDs."""
     return identity.identity_edges(_wide_log(spark, base))
 
 
 def identity_components(spark: SparkSession, base: str) -> DataFrame:
+    """Every device ID with the smallest ID of its connected set."""
     return identity.identity_components(_wide_log(spark, base))
 
 
 def identity_component_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Member IDs and log rows per identity component, to spot giant components."""
     log = _wide_log(spark, base)
     return identity.identity_component_sizes(log, identity.identity_components(log))
 
 
 def shared_device_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Device IDs seen with at least 20 distinct other IDs: likely shared placeholders."""
     return identity.shared_device_ids(_wide_log(spark, base), min_partners=20)
 
 
 def device_id_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Fill rate and distinct values of each of the fifteen device ID columns."""
     return identity.device_id_coverage(_wide_log(spark, base))
 
 
@@ -354,14 +384,17 @@ def _friend_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def person_age_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean, sample standard deviation and extremes of age."""
     return explore.describe_column(_persons(spark, base), "age")
 
 
 def person_age_range_by_gender(spark: SparkSession, base: str) -> DataFrame:
+    """Persons and age extremes per gender value."""
     return explore.group_min_max(_persons(spark, base), ["gender"], "age")
 
 
 def person_name_self_join(spark: SparkSession, base: str) -> DataFrame:
+    """Every ordered pair of persons with exactly the same name, themselves included."""
     p = _persons(spark, base)
     other = p.select("name", F.col("id").alias("other_id"), F.col("age").alias("other_age"),
                      F.col("gender").alias("other_gender"))
@@ -370,29 +403,35 @@ def person_name_self_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def persons_without_friends(spark: SparkSession, base: str) -> DataFrame:
+    """Persons in no friendship link."""
     return explore.anti_join(_persons(spark, base), _friend_ids(spark, base), "id", "fid")
 
 
 def persons_with_friends(spark: SparkSession, base: str) -> DataFrame:
+    """Persons in at least one friendship link, once each."""
     return explore.semi_join(_persons(spark, base), _friend_ids(spark, base), "id", "fid")
 
 
 def first_persons_by_id(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
+    """The first ``n`` persons in id order."""
     return explore.limit_rows(_persons(spark, base), n, [F.col("id")])
 
 
 def persons_sorted_by_age(spark: SparkSession, base: str) -> DataFrame:
+    """All persons with their 1-based position by age (nulls first), then id."""
     return explore.with_position(_persons(spark, base),
                                  [F.col("age").asc_nulls_first(), F.col("id").asc()])
 
 
 def person_projection(spark: SparkSession, base: str) -> DataFrame:
+    """Person columns selected, computed (age + 1), renamed (gender as gd) and copied (name as add)."""
     p = _persons(spark, base)
     return p.select("id", "name", (F.col("age") + 1).alias("age_plus_one"),
                     F.col("gender").alias("gd"), F.col("name").alias("add"))
 
 
 def person_age_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Persons strictly older than 18 and younger than 30."""
     p = _persons(spark, base)
     return p.where((F.col("age") > 18) & (F.col("age") < 30)).select("id", "name", "age")
 
@@ -400,18 +439,22 @@ def person_age_filter(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- estimates
 
 def approx_distinct_users_by_app(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct users per appid (HyperLogLog, about 1% error)."""
     return sketches.approx_distinct_users(_log(spark, base), ["appid"])
 
 
 def approx_distinct_users_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct users per province and city (HyperLogLog, about 1% error)."""
     return sketches.approx_distinct_users(_log(spark, base), ["provincename", "cityname"])
 
 
 def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of winning prices per provider."""
     return sketches.approx_price_quantiles(_log(spark, base))
 
 
 def approx_heavy_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """Keyword items with a noticeable share of all keyword occurrences, from mergeable summaries."""
     return sketches.approx_heavy_keywords(_log(spark, base))
 
 
