@@ -100,7 +100,10 @@ def funnel_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_app_funnel(spark: SparkSession, base: str) -> DataFrame:
-    """Funnel per calendar day (first ten characters of requestdate) and appid; late rows count on their own day."""
+    """Funnel per calendar day (first ten characters of requestdate) and appid.
+
+    Late rows count on their own day.
+    """
     return funnel.daily_app_funnel(_log(spark, base))
 
 
