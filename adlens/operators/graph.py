@@ -24,6 +24,7 @@ combine map-side before shuffling.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +75,12 @@ def _is_star_forest(e: DataFrame) -> bool:
 def _stars(oriented: DataFrame, max_rounds: int) -> DataFrame:
     e = oriented
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        # The small-star step reads the large-star edges twice (edges and
+        # their minima); keeping them for the round avoids computing them
+        # twice. A lost block is recomputed from the last checkpoint.
+        large = _large_star(e).persist(StorageLevel.MEMORY_AND_DISK)
+        e = _small_star(large).checkpoint()
+        large.unpersist()
         if _is_star_forest(e):
             return e
     raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
