@@ -77,13 +77,12 @@ def shared_device_ids(log: DataFrame, min_partners: int = 20) -> DataFrame:
     """
     sets = log.select(F.array_sort(F.array_distinct(all_user_ids())).alias("s"))\
         .where(F.size("s") > 0).groupBy("s").agg(F.count(F.lit(1)).alias("c"))
-    members = sets.select(F.explode("s").alias("id"), "s", "c")
-    n_rows = members.groupBy("id").agg(F.sum("c").alias("n_rows"))
-    partners = members.select("id", F.explode("s").alias("other"))\
-        .where(F.col("id") != F.col("other"))\
-        .groupBy("id").agg(F.count_distinct("other").alias("n_partners"))\
-        .where(F.col("n_partners") >= min_partners)
-    return partners.join(n_rows, "id").select("id", "n_partners", F.col("n_rows").cast("long"))
+    pairs = sets.select(F.explode("s").alias("id"), "s", "c")\
+        .select("id", F.explode("s").alias("other"), "c")
+    return pairs.groupBy("id").agg(
+        F.count_distinct(F.when(F.col("other") != F.col("id"), F.col("other"))).alias("n_partners"),
+        F.sum(F.when(F.col("other") == F.col("id"), F.col("c"))).cast("long").alias("n_rows"),
+    ).where(F.col("n_partners") >= min_partners)
 
 
 def device_id_coverage(log: DataFrame) -> DataFrame:
