@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from adlens.session import scratch_path
 
@@ -40,13 +41,17 @@ def merge_day(store: DataFrame, profiles: DataFrame, day: str, key: str = "user_
     text) are kept unless their user has a new profile. Running the merge
     twice gives the same store.
     """
-    new = pack_profiles(profiles, day, key)
+    new = pack_profiles(profiles, day, key).withColumn("_new", F.lit(True))
     other_days = store.where(~F.coalesce(F.col("day") == day, F.lit(False)))
-    same_day = store.where(F.col("day") == day)
-    kept = same_day.join(new.select("user_id"), "user_id", "left_anti")
+    same_day = store.where(F.col("day") == day).select("user_id", "day", "tags")\
+        .withColumn("_new", F.lit(False))
+    # Within the day, a user's stored rows give way when the user has a new row.
+    per_user = Window.partitionBy("user_id")
+    day_rows = same_day.unionByName(new)\
+        .withColumn("_replaced", F.max("_new").over(per_user))\
+        .where(F.col("_new") | ~F.col("_replaced"))
     return other_days.select("user_id", "day", "tags")\
-        .unionByName(kept.select("user_id", "day", "tags"))\
-        .unionByName(new)
+        .unionByName(day_rows.select("user_id", "day", "tags"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -76,13 +81,12 @@ def upsert_daily_profiles(spark: SparkSession, profiles: DataFrame, day: str, pa
     checkpoint root, then swapped in with a dynamic partition overwrite, so a
     failure before the swap leaves the previous store readable.
     """
-    new = pack_profiles(profiles, day, key)
     if not _exists(spark, path):
-        new.select("user_id", "tags", "day").write.partitionBy("day").parquet(path)
+        pack_profiles(profiles, day, key).select("user_id", "tags", "day")\
+            .write.partitionBy("day").parquet(path)
         return
     old_day = read_store(spark, path).where(F.col("day") == day)
-    kept = old_day.join(new.select("user_id"), "user_id", "left_anti")
-    merged = kept.select("user_id", "tags", "day").unionByName(new.select("user_id", "tags", "day"))
+    merged = merge_day(old_day, profiles, day, key).select("user_id", "tags", "day")
     staging = scratch_path(spark, "profile-upsert")
     merged.write.parquet(staging)
     try:
