@@ -383,7 +383,7 @@ def _persons(spark: SparkSession, base: str) -> DataFrame:
 
 def _friend_ids(spark: SparkSession, base: str) -> DataFrame:
     links = read_table(spark, base, "friendships")
-    return links.select(F.col("src").alias("fid")).unionByName(links.select(F.col("dst").alias("fid")))
+    return links.select(F.explode(F.array("src", "dst")).alias("fid"))
 
 
 def person_age_summary(spark: SparkSession, base: str) -> DataFrame:
