@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table (in rows) that operators ship to every task. Above
-# it, joins fall back to a shuffle join, which adaptive execution can still
-# turn into a broadcast or split when a key is skewed.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension table (in rows) that operators ship to every task. The
+# tables broadcast here (app names, stop words, area lists per map cell) hold
+# well under 100 bytes per row, so the limit keeps a broadcast to tens of MB.
+# Above it, joins fall back to a shuffle join, which adaptive execution can
+# still split when a key is skewed.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
