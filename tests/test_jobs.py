@@ -126,3 +126,49 @@ def test_all_reports_job_writes_seven_folders(spark, tmp_dir):
     expected = {r.value for r in report_lines(queries.region_funnel_report(spark, base),
                                               ["provincename", "cityname"]).collect()}
     assert region_lines == expected
+
+
+def _text_copy(spark, base, table, tmp_dir):
+    path = os.path.join(tmp_dir, table)
+    _write_lines(spark, spark.read.parquet(table_path(base, table)), path)
+    return path
+
+
+def test_daily_profiles_job_fills_the_store_and_writes_the_cache(spark, tmp_dir):
+    base = data_dir(BASE)
+    dict_path = _text_copy(spark, base, "app_dict_lines", tmp_dir)
+    stop_path = _text_copy(spark, base, "stopword_lines", tmp_dir)
+    cache_out = os.path.join(tmp_dir, "cache")
+    store = os.path.join(tmp_dir, "store")
+    jobs.daily_profiles_job(spark, table_path(base, "adlog"), dict_path, stop_path,
+                            table_path(base, "geo_cache"), table_path(base, "geo_responses"),
+                            cache_out, store, "2026-03-07")
+    assert spark.read.parquet(cache_out).count() == queries.geo_cache_refresh(spark, base).count()
+    stored = read_store(spark, store).select("user_id", "day", F.inline("tags"))
+    expected = queries.daily_user_profiles(spark, base)
+    assert_same_rows(spark_rows(stored.select("user_id", "day", "tag", "weight")), spark_rows(expected))
+
+
+def test_unified_profiles_job_stores_components(spark, tmp_dir):
+    base = data_dir(BASE)
+    dict_path = _text_copy(spark, base, "app_dict_lines", tmp_dir)
+    stop_path = _text_copy(spark, base, "stopword_lines", tmp_dir)
+    store = os.path.join(tmp_dir, "store")
+    jobs.unified_profiles_job(spark, table_path(base, "adlog"), dict_path, stop_path, store, "2026-03-07")
+    stored = read_store(spark, store).select("user_id", "day", F.inline("tags"))
+    expected = queries.unified_daily_profiles(spark, base)
+    assert_same_rows(spark_rows(stored.select("user_id", "day", "tag", "weight")), spark_rows(expected))
+
+
+def test_identity_and_geo_jobs_write_their_tables(spark, tmp_dir):
+    base = data_dir(BASE)
+    comps = os.path.join(tmp_dir, "components")
+    jobs.identity_components_job(spark, table_path(base, "adlog"), comps)
+    assert_same_rows(spark_rows(spark.read.parquet(comps)),
+                     spark_rows(queries.identity_components(spark, base)))
+    checked = os.path.join(tmp_dir, "checked")
+    jobs.geo_response_validation_job(spark, table_path(base, "geo_responses"), checked)
+    assert_same_rows(spark_rows(spark.read.parquet(checked)),
+                     spark_rows(queries.geo_response_validation(spark, base)))
+    quarantine = spark.read.parquet(jobs.quarantine_path_for(checked))
+    assert quarantine.count() == spark.read.parquet(checked).where(~F.col("parsed")).count()
