@@ -375,6 +375,15 @@ def friend_groups(spark: SparkSession, base: str) -> DataFrame:
         .select("component", "n_members", "members")
 
 
+def friend_group_members(spark: SparkSession, base: str) -> DataFrame:
+    """One row per person with its friend group: the long form of the group
+    lists, which never gathers a large group into one row."""
+    persons = read_table(spark, base, "persons")
+    links = read_table(spark, base, "friendships")
+    comps = connected_components(links, persons, vertex="id")
+    return persons.join(comps, "id").select("component", "id", "name", "age")
+
+
 # ---------------------------------------------------------------- persons
 
 def _persons(spark: SparkSession, base: str) -> DataFrame:

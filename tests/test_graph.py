@@ -88,3 +88,10 @@ def test_friend_groups_cover_every_person_once(spark):
     for g in groups:
         assert g.n_members == len(g.members)
         assert all(g.component <= m.id for m in g.members)
+
+
+def test_friend_group_members_agree_with_group_lists(spark):
+    base = data_dir("odd")
+    long = {(r.component, r.id) for r in queries.friend_group_members(spark, base).collect()}
+    lists = {(g.component, m.id) for g in queries.friend_groups(spark, base).collect() for m in g.members}
+    assert long == lists
