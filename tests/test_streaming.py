@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from adlens.operators import funnel
 from adlens.plans import queries
 from adlens.streaming.funnel import run_hourly_app_funnel_stream, run_region_funnel_stream
-from adlens.streaming.tags import run_user_tags_stream
 from tests.conftest import assert_same_rows, data_dir, spark_rows
 
 
