@@ -220,8 +220,8 @@ def user_tag_weights(log: DataFrame, families: Iterable[str], user: Column,
             counted = counted.join(cache, key == cache["_cell"], "left")
         else:
             counted = counted.join(small, (kind == KIND_CELL) & (value == small["_cell"]), "left")
-        tags = tags.when(kind == KIND_CELL, F.filter(F.coalesce(F.col("_areas"), F.array().cast("array<string>")),
-                                                  lambda a: a.isNotNull() & (a != "")))
+        areas = F.coalesce(F.col("_areas"), F.array().cast("array<string>"))
+        tags = tags.when(kind == KIND_CELL, F.filter(areas, lambda a: a.isNotNull() & (a != "")))
     exploded = counted.select("user_id", F.explode(tags).alias("tag"), "n")\
         .where(F.col("tag").isNotNull())
     return exploded.groupBy("user_id", "tag").agg(F.sum("n").cast("long").alias("weight"))

@@ -36,10 +36,10 @@ def user_scores(log: DataFrame, store: DataFrame) -> DataFrame:
             F.count_if(flags["clicks"]).alias("clicks"),
             F.count_if(win_condition()).alias("wins"),
         )
-    profile = store.select("user_id", normalized_day("day").alias("d"),
-                           F.aggregate(F.coalesce("tags", F.array().cast("array<struct<tag:string,weight:bigint>>")),
-                                       F.lit(0).cast("long"),
-                                       lambda acc, t: acc + F.coalesce(t["weight"], F.lit(0))).alias("w"))\
+    tags = F.coalesce("tags", F.array().cast("array<struct<tag:string,weight:bigint>>"))
+    row_weight = F.aggregate(tags, F.lit(0).cast("long"),
+                             lambda acc, t: acc + F.coalesce(t["weight"], F.lit(0)))
+    profile = store.select("user_id", normalized_day("day").alias("d"), row_weight.alias("w"))\
         .groupBy("user_id").agg(
             F.sum("w").alias("profile_weight"),
             F.count_distinct("d").alias("profile_days"),

@@ -35,8 +35,9 @@ def write_report_json(df: DataFrame, path: str, partition_by: tuple[str, ...] =
     """Write JSON lines, optionally in folders partitioned by the given columns.
 
     Reports hold one row per group, so rows are first clustered by the
-    partition columns and each folder gets one file instead of one per task. An empty-string partition value is stored
-    as Hive's default partition and reads back as null.
+    partition columns and each folder gets one file instead of one per task.
+    An empty-string partition value is stored as Hive's default partition and
+    reads back as null.
     """
     if partition_by:
         df.repartition(*partition_by).write.mode("errorifexists")\
