@@ -69,3 +69,34 @@ def test_hourly_app_stream_sums_to_totals(spark, tmp_dir):
     sums = got.agg(*[F.sum(m).alias(m) for m in funnel.COUNT_METRICS]).first()
     for m in funnel.COUNT_METRICS:
         assert sums[m] == totals[m]
+
+
+def test_hourly_stream_drops_rows_behind_the_watermark(spark, tmp_dir):
+    from adlens.sources.schema import AD_LOG_SCHEMA
+    names = [f.name for f in AD_LOG_SCHEMA.fields]
+
+    def rows(dates):
+        # Made-up impressions of one app at the given times.
+        out = []
+        for d in dates:
+            r = {n: None for n in names}
+            r.update(requestdate=d, appid="a1", requestmode=2, iseffective=1)
+            out.append(tuple(r[n] for n in names))
+        return spark.createDataFrame(out, AD_LOG_SCHEMA)
+
+    src = os.path.join(tmp_dir, "in")
+    rows(["2026-03-07 10:00:00", "2026-03-07 10:30:00"]).coalesce(1).write.parquet(src + "/b=1")
+    out, ckpt = os.path.join(tmp_dir, "o"), os.path.join(tmp_dir, "c")
+    flat = os.path.join(tmp_dir, "flat")
+    os.makedirs(flat)
+    for b in ("b=1",):
+        name = [n for n in os.listdir(os.path.join(src, b)) if n.endswith(".parquet")][0]
+        os.link(os.path.join(src, b, name), os.path.join(flat, "first.parquet"))
+    run_hourly_app_funnel_stream(spark, flat, out, ckpt, files_per_batch=1, lateness="1 day")
+    # A second file: one row within a day of the newest event, one six days late.
+    rows(["2026-03-06 23:00:00", "2026-03-01 09:00:00"]).coalesce(1).write.parquet(src + "/b=2")
+    name = [n for n in os.listdir(os.path.join(src, "b=2")) if n.endswith(".parquet")][0]
+    os.link(os.path.join(src, "b=2", name), os.path.join(flat, "second.parquet"))
+    got = run_hourly_app_funnel_stream(spark, flat, out, ckpt, files_per_batch=1, lateness="1 day")
+    hours = {(r.window_start.strftime("%m-%d %H"), r.impressions) for r in got.collect()}
+    assert hours == {("03-07 10", 2), ("03-06 23", 1)}
