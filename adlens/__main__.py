@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job in a new session, then stop it."""
     args = _parser().parse_args(argv)
     spark = build_session("adlens-" + args.job, master=args.master)
     if args.job == "ingest":

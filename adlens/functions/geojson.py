@@ -36,10 +36,12 @@ def is_object(v: Column) -> Column:
 
 
 def is_array(v: Column) -> Column:
+    """True when the variant holds a JSON array; never null."""
     return F.coalesce(_type_of(v).startswith("ARRAY"), F.lit(False))
 
 
 def is_string(v: Column) -> Column:
+    """True when the variant holds a JSON string; never null."""
     return F.coalesce(_type_of(v) == "STRING", F.lit(False))
 
 

@@ -25,12 +25,15 @@ def _decode(c: Column | str, labels: dict[int, str], other: str) -> Column:
 
 
 def media_label(c: Column | str = "mediatype") -> Column:
+    """Label of a media type code."""
     return _decode(c, MEDIA_LABELS, MEDIA_OTHER)
 
 
 def client_label(c: Column | str = "client") -> Column:
+    """Label of a client operating system code."""
     return _decode(c, CLIENT_LABELS, CLIENT_OTHER)
 
 
 def device_label(c: Column | str = "devicetype") -> Column:
+    """Label of a device type code."""
     return _decode(c, DEVICE_LABELS, DEVICE_OTHER)

@@ -70,10 +70,12 @@ def engagement_flags() -> dict[str, Column]:
 
 
 def bid_condition() -> Column:
+    """An effective, billed bid."""
     return (_c("iseffective") == 1) & (_c("isbilling") == 1) & (_c("isbid") == 1)
 
 
 def win_condition() -> Column:
+    """A won bid with an ad order: the rows that carry spend."""
     return bid_condition() & (_c("iswin") == 1) & (_c("adorderid") != 0)
 
 
@@ -128,26 +130,32 @@ def funnel_totals(log: DataFrame) -> DataFrame:
 
 
 def report_region(log: DataFrame) -> DataFrame:
+    """Funnel per province and city."""
     return funnel_report(log, ["provincename", "cityname"])
 
 
 def report_carrier(log: DataFrame) -> DataFrame:
+    """Funnel per carrier name and id."""
     return funnel_report(log, ["ispname", "ispid"])
 
 
 def report_network(log: DataFrame) -> DataFrame:
+    """Funnel per network name and id (names compared exactly)."""
     return funnel_report(log, ["networkmannername", "networkmannerid"])
 
 
 def report_media_type(log: DataFrame) -> DataFrame:
+    """Funnel per media type code and its label."""
     return funnel_report(log, ["mediatype", media_label().alias("media_label")])
 
 
 def report_client_os(log: DataFrame) -> DataFrame:
+    """Funnel per client operating system code and its label."""
     return funnel_report(log, ["client", client_label().alias("client_label")])
 
 
 def report_device_type(log: DataFrame) -> DataFrame:
+    """Funnel per device type code and its label."""
     return funnel_report(log, ["devicetype", device_label().alias("device_label")])
 
 

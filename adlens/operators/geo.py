@@ -101,6 +101,7 @@ def lookup_business_areas(points: DataFrame, geo_cache: DataFrame) -> DataFrame:
 
 
 def non_empty_areas(areas_col: str = "cached_areas"):
+    """The area names of a row that are neither null nor empty, in stored order."""
     return F.filter(F.col(areas_col), lambda a: a.isNotNull() & (a != ""))
 
 

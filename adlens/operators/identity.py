@@ -45,10 +45,12 @@ def rows_up_to_day(log: DataFrame, day: str) -> DataFrame:
 
 
 def rows_on_day(log: DataFrame, day: str) -> DataFrame:
+    """Log rows dated ``day`` (first 10 characters of ``requestdate``)."""
     return log.where(F.substring("requestdate", 1, 10) == day)
 
 
 def rows_before_day(log: DataFrame, day: str) -> DataFrame:
+    """Log rows dated before ``day``."""
     return log.where(F.substring("requestdate", 1, 10) < day)
 
 

@@ -53,6 +53,7 @@ KEYWORD_MAX_UNITS = 8
 
 
 def ad_slot_tags() -> list[Column]:
+    """``LC`` + slot type with at least two digits (positive types only), ``LN`` + slot name."""
     slot = F.col("adspacetype")
     return [
         F.when(slot > 0, F.format_string("LC%02d", slot)),
@@ -61,11 +62,13 @@ def ad_slot_tags() -> list[Column]:
 
 
 def channel_tags() -> list[Column]:
+    """``CN`` + ad platform provider id."""
     provider = F.col("adplatformproviderid")
     return [F.when(provider.isNotNull(), F.concat(F.lit("CN"), provider.cast("string")))]
 
 
 def app_tags(app_name: str = "app_name") -> list[Column]:
+    """``APP`` + the resolved app name."""
     return [F.concat(F.lit("APP"), F.col(app_name))]
 
 
@@ -77,6 +80,7 @@ def _code(c: Column, codes: dict, other: str) -> Column:
 
 
 def device_tags() -> list[Column]:
+    """Operating system, network and carrier codes: always three tags."""
     return [
         _code(F.col("client"), CLIENT_CODES, CLIENT_OTHER),
         _code(F.col("networkmannername"), NETWORK_CODES, NETWORK_OTHER),
@@ -85,6 +89,7 @@ def device_tags() -> list[Column]:
 
 
 def region_tags() -> list[Column]:
+    """``ZP`` + province and ``ZC`` + city, each when not blank."""
     return [
         F.when(not_blank("provincename"), F.concat(F.lit("ZP"), F.col("provincename"))),
         F.when(not_blank("cityname"), F.concat(F.lit("ZC"), F.col("cityname"))),

@@ -14,6 +14,7 @@ AD_TABLES = (
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """The path of one named table in a data folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -86,6 +86,7 @@ def run_region_funnel_stream(spark: SparkSession, log_path: str, out_path: str,
 def run_hourly_app_funnel_stream(spark: SparkSession, log_path: str, out_path: str, checkpoint: str,
                                  files_per_batch: int | None = None,
                                  lateness: str = "3 days") -> DataFrame:
+    """Process every log file available now, then return the current hourly report."""
     q = start_update_stream(
         hourly_app_funnel_stream(read_log_stream(spark, log_path, files_per_batch), lateness),
         out_path, checkpoint)
