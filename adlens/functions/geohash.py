@@ -55,7 +55,7 @@ def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "cell",
     gy = _grid(F.col(lat), -90.0, 180.0, lat_bits)
     if not assume_valid:
         gx, gy = F.when(valid, gx), F.when(valid, gy)
-    staged = df.withColumn("_gh_x", gx).withColumn("_gh_y", gy)
+    staged = df.withColumns({"_gh_x": gx, "_gh_y": gy})
     x, y = F.col("_gh_x"), F.col("_gh_y")
     if lon_bits == lat_bits:
         code = F.shiftleft(_spread_bits(x), 1).bitwiseOR(_spread_bits(y))

@@ -113,11 +113,10 @@ def keyword_candidates() -> Column:
 
 def with_row_cell(log: DataFrame, out: str = "_cell") -> DataFrame:
     """Add the row's geohash cell when its coordinates are in bounds, else null."""
-    parsed = log.withColumn("_lon", parse_double_text("long"))\
-        .withColumn("_lat", parse_double_text("lat"))
+    parsed = log.withColumns({"_lon": parse_double_text("long"), "_lat": parse_double_text("lat")})
     inside = in_china_bounds("_lon", "_lat")
-    parsed = parsed.withColumn("_lon", F.when(inside, F.col("_lon")))\
-        .withColumn("_lat", F.when(inside, F.col("_lat")))
+    parsed = parsed.withColumns({"_lon": F.when(inside, F.col("_lon")),
+                                 "_lat": F.when(inside, F.col("_lat"))})
     return with_geohash(parsed, "_lon", "_lat", out, 6).drop("_lon", "_lat")
 
 
