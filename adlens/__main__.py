@@ -18,6 +18,8 @@ from adlens.session import build_session
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="adlens", description=__doc__)
     p.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    p.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
+                   help="extra Spark setting, repeatable (e.g. spark.checkpoint.dir=hdfs:///tmp/ckpt)")
     sub = p.add_subparsers(dest="job", required=True)
     s = sub.add_parser("ingest", help="raw log text -> typed Parquet + quarantine")
     s.add_argument("raw"), s.add_argument("out")
@@ -59,7 +61,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line, run the job in a new session, then stop it."""
     args = _parser().parse_args(argv)
-    spark = build_session("adlens-" + args.job, master=args.master)
+    conf = dict(item.split("=", 1) for item in args.conf)
+    spark = build_session("adlens-" + args.job, master=args.master, conf=conf)
     if args.job == "ingest":
         jobs.ingest_job(spark, args.raw, args.out)
     elif args.job == "report":
