@@ -61,9 +61,26 @@ def hourly_app_funnel_stream(log_stream: DataFrame, lateness: str = "3 days",
                          "appid", *funnel.METRICS)
 
 
+_STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_off_heap(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session chose a provider.
+
+    Running totals per user and tag grow with the number of users; the
+    built-in store keeps every entry on the JVM heap, RocksDB keeps them in
+    native memory and local files. A provider set explicitly is left alone,
+    and a query restarted from a checkpoint keeps the provider it began with.
+    """
+    if not spark.conf.get(_STATE_PROVIDER_KEY, ""):
+        spark.conf.set(_STATE_PROVIDER_KEY, _ROCKSDB_STATE_PROVIDER)
+
+
 def start_update_stream(result: DataFrame, out_path: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None):
     """Start writing an aggregation's changed groups to ``out_path`` epoch by epoch."""
+    _state_off_heap(result.sparkSession)
     writer = result.writeStream.outputMode("update")\
         .option("checkpointLocation", checkpoint)\
         .foreachBatch(write_epochs(out_path))
