@@ -24,6 +24,8 @@ combine map-side before shuffling.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ from adlens.session import checkpoint_root
 
 MAX_ROUNDS = 60
 
+logger = logging.getLogger(__name__)
+
 
 class ComponentsDidNotConverge(RuntimeError):
     """Raised when the edges are not stars after the round limit."""
@@ -74,7 +78,7 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 def _stars(oriented: DataFrame, max_rounds: int) -> DataFrame:
     e = oriented
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         # The small-star step reads the large-star edges twice (edges and
         # their minima); keeping them for the round avoids computing them
         # twice. A lost block is recomputed from the last checkpoint.
@@ -82,7 +86,9 @@ def _stars(oriented: DataFrame, max_rounds: int) -> DataFrame:
         e = _small_star(large).checkpoint()
         large.unpersist()
         if _is_star_forest(e):
+            logger.info("connected components: stars after %d rounds", round_no)
             return e
+        logger.debug("connected components: round %d done", round_no)
     raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
 
 

@@ -8,6 +8,7 @@ and writes its output; connection settings and days are arguments. The
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from adlens.sinks.profile_store import _exists, upsert_daily_profiles
 from adlens.sources import adlog as adlog_source
 from adlens.sources import dictionaries
 
+logger = logging.getLogger(__name__)
+
 # Report dimensions written by the text report job, with their key columns.
 REPORT_KEYS = {
     "region": (funnel.report_region, ["provincename", "cityname"]),
@@ -171,3 +174,4 @@ def daily_component_update_job(spark: SparkSession, log_path: str, store_path: s
         previous = identity.identity_components(identity.rows_before_day(log, day))
     updated = identity.update_identity_components(previous, identity.rows_on_day(log, day))
     updated.write.mode("overwrite").parquet(f"{store_path.rstrip('/')}/day={day}")
+    logger.info("identity components for %s written to %s", day, store_path)
