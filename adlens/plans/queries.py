@@ -21,7 +21,7 @@ from adlens.operators.graph import component_members, connected_components
 from adlens.sinks.profile_store import merge_day
 from adlens.sources import adlog as adlog_source
 from adlens.sources import dictionaries
-from adlens.session import scratch_path
+from adlens.session import checkpoint_root, scratch_path
 from adlens.sources.tables import read_table, spread_scan, table_path
 from adlens.streaming import funnel as stream_funnel
 from adlens.streaming import tags as stream_tags
@@ -273,9 +273,13 @@ def poi_type_tags(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 def _user_profiles(spark: SparkSession, base: str) -> DataFrame:
+    # The refreshed cache is materialized once, as the profile job writes it:
+    # its size check and the tagging join then read it instead of parsing the
+    # geocoder answers twice.
+    checkpoint_root(spark)
+    cache = _refreshed_cache(spark, base).checkpoint()
     return profiles.user_profiles(
-        _wide_log(spark, base), _profile_app_dict(spark, base), _stopwords(spark, base),
-        _refreshed_cache(spark, base),
+        _wide_log(spark, base), _profile_app_dict(spark, base), _stopwords(spark, base), cache,
     )
 
 
