@@ -95,3 +95,10 @@ def test_friend_group_members_agree_with_group_lists(spark):
     long = {(r.component, r.id) for r in queries.friend_group_members(spark, base).collect()}
     lists = {(g.component, m.id) for g in queries.friend_groups(spark, base).collect() for m in g.members}
     assert long == lists
+
+
+def test_no_edges_leaves_every_vertex_alone(spark):
+    edges = spark.createDataFrame([], "src long, dst long")
+    vertices = spark.createDataFrame([(5,), (2,), (9,)], "id long")
+    got = {r.id: r.component for r in connected_components(edges, vertices).collect()}
+    assert got == {5: 5, 2: 2, 9: 9}
