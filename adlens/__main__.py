@@ -23,6 +23,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="job", required=True)
     s = sub.add_parser("ingest", help="raw log text -> typed Parquet + quarantine")
     s.add_argument("raw"), s.add_argument("out")
+    s.add_argument("--by-day", action="store_true", help="store the log in day=<yyyy-MM-dd> folders")
     s = sub.add_parser("report", help="funnel report as text lines")
     s.add_argument("dimension", choices=sorted([*jobs.REPORT_KEYS, "app"]))
     s.add_argument("log"), s.add_argument("out"), s.add_argument("--app-dict")
@@ -64,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session("adlens-" + args.job, master=args.master, conf=conf)
     if args.job == "ingest":
-        jobs.ingest_job(spark, args.raw, args.out)
+        jobs.ingest_job(spark, args.raw, args.out, partition_by_day=args.by_day)
     elif args.job == "report":
         jobs.report_job(spark, args.dimension, args.log, args.out, args.app_dict)
     elif args.job == "all-reports":

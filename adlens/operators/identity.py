@@ -39,19 +39,25 @@ def update_identity_components(previous: DataFrame, new_log: DataFrame) -> DataF
     return connected_components(old.unionByName(identity_edges(new_log)))
 
 
+def _row_day(log: DataFrame):
+    # A log stored in day folders carries the day as a partition column, and a
+    # filter on it reads only the matching folders.
+    return F.col("day") if "day" in log.columns else F.substring("requestdate", 1, 10)
+
+
 def rows_up_to_day(log: DataFrame, day: str) -> DataFrame:
     """Log rows whose ``requestdate`` date (first 10 characters) is on or before ``day``."""
-    return log.where(F.substring("requestdate", 1, 10) <= day)
+    return log.where(_row_day(log) <= day)
 
 
 def rows_on_day(log: DataFrame, day: str) -> DataFrame:
     """Log rows dated ``day`` (first 10 characters of ``requestdate``)."""
-    return log.where(F.substring("requestdate", 1, 10) == day)
+    return log.where(_row_day(log) == day)
 
 
 def rows_before_day(log: DataFrame, day: str) -> DataFrame:
     """Log rows dated before ``day``."""
-    return log.where(F.substring("requestdate", 1, 10) < day)
+    return log.where(_row_day(log) < day)
 
 
 def identity_component_sizes(log: DataFrame, components: DataFrame) -> DataFrame:

@@ -38,11 +38,21 @@ def quarantine_path_for(out_path: str) -> str:
 
 
 def ingest_job(spark: SparkSession, raw_path: str, out_path: str,
-               quarantine_path: str | None = None) -> None:
+               quarantine_path: str | None = None, partition_by_day: bool = False) -> None:
     """Parse raw log text into typed Parquet at ``out_path``; list the lines
-    that were dropped or zeroed in a quarantine folder beside it."""
+    that were dropped or zeroed in a quarantine folder beside it.
+
+    With ``partition_by_day`` the log is stored in ``day=<yyyy-MM-dd>`` folders
+    (the first ten characters of ``requestdate``), so daily jobs read only the
+    days they need.
+    """
     lines = dictionaries.read_lines(spark, raw_path)
-    adlog_source.write_ad_log(adlog_source.parse_ad_log(lines), out_path)
+    parsed = adlog_source.parse_ad_log(lines)
+    if partition_by_day:
+        parsed.withColumn("day", F.substring("requestdate", 1, 10))\
+            .write.mode("errorifexists").partitionBy("day").parquet(out_path)
+    else:
+        adlog_source.write_ad_log(parsed, out_path)
     # For text files ``line_no`` is the (file, split offset, position) of the line.
     rejects = adlog_source.ingest_rejects(lines)
     rejects.write.mode("errorifexists").parquet(quarantine_path or quarantine_path_for(out_path))

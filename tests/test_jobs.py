@@ -172,3 +172,18 @@ def test_identity_and_geo_jobs_write_their_tables(spark, tmp_dir):
                      spark_rows(queries.geo_response_validation(spark, base)))
     quarantine = spark.read.parquet(jobs.quarantine_path_for(checked))
     assert quarantine.count() == spark.read.parquet(checked).where(~F.col("parsed")).count()
+
+
+def test_day_partitioned_ingest_prunes_daily_reads(spark, tmp_dir):
+    base = data_dir(BASE)
+    raw = os.path.join(tmp_dir, "raw")
+    _write_lines(spark, spark.read.parquet(table_path(base, "adlog_lines")), raw)
+    out = os.path.join(tmp_dir, "adlog_by_day")
+    jobs.ingest_job(spark, raw, out, partition_by_day=True)
+    from adlens.operators.identity import rows_on_day
+    log = spark.read.parquet(out)
+    day = log.select("day").orderBy("day").first().day
+    one_day = rows_on_day(log, day)
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert one_day.count() == log.where(F.substring("requestdate", 1, 10) == day).count()
