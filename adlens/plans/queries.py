@@ -339,7 +339,9 @@ def identity_components(spark: SparkSession, base: str) -> DataFrame:
 def identity_component_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Member IDs and log rows per identity component, to spot giant components."""
     log = _wide_log(spark, base)
-    return identity.identity_component_sizes(log, identity.identity_components(log))
+    # The components feed two branches; materialize them once.
+    comps = identity.identity_components(log).checkpoint()
+    return identity.identity_component_sizes(log, comps)
 
 
 def shared_device_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -364,7 +366,8 @@ def identity_components_daily_update(spark: SparkSession, base: str,
 def unified_daily_profiles(spark: SparkSession, base: str, day: str = PROFILE_DAY) -> DataFrame:
     """One tag profile per identity component, labelled with one day."""
     log = _wide_log(spark, base)
-    comps = identity.identity_components(log)
+    # The components feed two branches (tag owners and member tags); materialize them once.
+    comps = identity.identity_components(log).checkpoint()
     merged = profiles.unified_profiles(log, _profile_app_dict(spark, base),
                                        _stopwords(spark, base), comps)
     return merged.select("component", F.lit(day).alias("day"), "tag", "weight")
