@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from adlens.functions.device_ids import all_user_ids, primary_user_id
 from adlens.functions.text import not_blank
@@ -94,15 +95,31 @@ def shared_device_ids(log: DataFrame, min_partners: int = 20) -> DataFrame:
 
 
 def device_id_coverage(log: DataFrame) -> DataFrame:
-    """Per device ID column: rows where it is filled, its distinct values and fill share."""
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("id_column"), F.when(not_blank(c), F.col(c)).alias("value"))
-        for c, _ in DEVICE_ID_COLUMNS
-    ])
-    stacked = log.select(F.inline(entries))
-    return stacked.groupBy("id_column").agg(
-        F.count("value").alias("filled_rows"),
-        F.count_distinct("value").alias("distinct_values"),
-        F.count(F.lit(1)).alias("total"),
-    ).select("id_column", "filled_rows", "distinct_values",
-             (F.col("filled_rows") / F.col("total")).alias("share"))
+    """Per device ID column: rows where it is filled, its distinct values and fill share.
+
+    Each row emits one entry per filled ID column plus one marker that counts
+    the row, so the mostly empty ID columns add nothing to the aggregation.
+    The per-column results (at most sixteen rows) are then completed with
+    zero rows for columns never filled.
+    """
+    spark = log.sparkSession
+    entries = F.array(
+        F.struct(F.lit(None).cast("string").alias("id_column"), F.lit(None).cast("string").alias("value")),
+        *[F.when(not_blank(c), F.struct(F.lit(c).alias("id_column"), F.col(c).alias("value")))
+          for c, _ in DEVICE_ID_COLUMNS],
+    )
+    stacked = log.select(F.inline(F.array_compact(entries)))
+    counted = stacked.groupBy("id_column").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("value").alias("d"))
+    zeros = spark.createDataFrame([(c, 0, 0) for c, _ in DEVICE_ID_COLUMNS],
+                                  "id_column string, n long, d long")
+    per_column = counted.unionByName(zeros).groupBy("id_column")\
+        .agg(F.sum("n").alias("n"), F.sum("d").alias("d"))
+    # The window spans the sixteen aggregated rows only.
+    with_total = per_column.withColumn(
+        "total", F.max(F.when(F.col("id_column").isNull(), F.col("n"))).over(Window.partitionBy()))
+    return with_total.where(F.col("id_column").isNotNull()).select(
+        "id_column", F.col("n").cast("long").alias("filled_rows"),
+        F.col("d").cast("long").alias("distinct_values"),
+        (F.col("n") / F.col("total")).alias("share"),
+    )
