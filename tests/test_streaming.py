@@ -100,3 +100,29 @@ def test_hourly_stream_drops_rows_behind_the_watermark(spark, tmp_dir):
     got = run_hourly_app_funnel_stream(spark, flat, out, ckpt, files_per_batch=1, lateness="1 day")
     hours = {(r.window_start.strftime("%m-%d %H"), r.impressions) for r in got.collect()}
     assert hours == {("03-07 10", 2), ("03-06 23", 1)}
+
+
+def test_user_tag_stream_resumes_across_files(spark, tmp_dir):
+    from adlens.plans import queries as q
+    from adlens.streaming.tags import run_user_tags_stream
+    base = data_dir("sf0.001")
+    log, early, late = _split_log(spark, base, tmp_dir)
+    app_dict, stop = q._profile_app_dict(spark, base), q._stopwords(spark, base)
+    cache = q._refreshed_cache(spark, base)
+    flat = os.path.join(tmp_dir, "flat")
+    out, ckpt = os.path.join(tmp_dir, "o"), os.path.join(tmp_dir, "c")
+    os.makedirs(flat)
+
+    def deliver(label, part):
+        folder = os.path.join(tmp_dir, label)
+        part.coalesce(1).write.parquet(folder)
+        name = [n for n in os.listdir(folder) if n.endswith(".parquet")][0]
+        os.link(os.path.join(folder, name), os.path.join(flat, f"{label}.parquet"))
+
+    deliver("early", early)
+    first = run_user_tags_stream(spark, flat, app_dict, stop, cache, out, ckpt)
+    assert first.count() > 0
+    deliver("late", late)
+    final = run_user_tags_stream(spark, flat, app_dict, stop, cache, out, ckpt)
+    expected = q.daily_user_profiles(spark, base).drop("day")
+    assert_same_rows(spark_rows(final), spark_rows(expected))
