@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.device_ids import primary_user_id
 from adlens.operators.funnel import win_condition
+from adlens.session import checkpoint_root
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -89,7 +90,10 @@ def approx_heavy_keywords(log: DataFrame, report_share: float = 0.00125,
     most N / (k + 1) (0.025% of N for k = 4000), so every item with a share
     of 0.2% or more is reported and none under 0.1% is.
     """
-    summary = heavy_keyword_summary(log, counters).persist()
+    # The merged summaries hold at most (tasks x counters) rows; they are
+    # materialized once so the total and the report read the same pass.
+    checkpoint_root(log.sparkSession)
+    summary = heavy_keyword_summary(log, counters).checkpoint()
     total = summary.where("is_total").agg(F.sum("n_est")).first()[0] or 0
     items = summary.where(~F.col("is_total"))
     out = items.where(F.col("n_est") >= F.lit(report_share * total)).select(
