@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from adlens.functions.device_ids import primary_user_id
 from adlens.operators.funnel import engagement_flags, win_condition
 from adlens.operators.profile_store import normalized_day
+from adlens.session import checkpoint_root
 from adlens.sources.schema import NO_ID_USER
 
 HIGH_QUANTILE = 0.9
@@ -55,7 +56,9 @@ def user_scores(log: DataFrame, store: DataFrame) -> DataFrame:
 
 def user_tiering(log: DataFrame, store: DataFrame) -> DataFrame:
     """``user_id, score, tier`` plus the activity and profile figures behind the score."""
-    scores = user_scores(log, store).persist()
+    # Scores are materialized once: the tier cuts and the tiering read the same pass.
+    checkpoint_root(log.sparkSession)
+    scores = user_scores(log, store).checkpoint()
     cuts = scores.agg(
         F.percentile_approx("score", [MEDIUM_QUANTILE, HIGH_QUANTILE], 10_000).alias("q")
     ).first()["q"]
