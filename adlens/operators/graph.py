@@ -13,24 +13,24 @@ steps alternate:
 Both steps are one aggregation and one join, and both preserve the
 components. The edges converge to stars in O(log^2 n) rounds: every node
 points straight at the smallest node of its component. The loop stops when
-the edges form such a star forest, checked exactly. Each round's edges are
-checkpointed to the shared checkpoint folder, which cuts the lineage and
-lets a lost executor recover from the last round rather than the first.
-
-Hubs (an ID shared by many devices) make one key hot in those joins;
-adaptive execution splits such skewed partitions, and the aggregations
-combine map-side before shuffling.
+the edges form such a star forest, checked exactly. Each step is stored in the
+shared checkpoint folder, so a lost executor costs a step and not the whole
+graph; a round's files are deleted once the next round is stored.
+
+Hubs (an ID shared by many devices) make one key hot in those joins. The
+minima, one row per node, are stored before they are joined: then both sides
+of the join are plain shuffles, whose skewed partitions adaptive execution
+splits. The aggregations combine map-side before shuffling.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.session import checkpoint_root
+from adlens.session import discard, scratch_path, stored
 
 MAX_ROUNDS = 60
 
@@ -50,15 +50,16 @@ def _oriented(edges: DataFrame, src: str, dst: str, keep_loops: bool = False) ->
     return e.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _minima(e: DataFrame) -> DataFrame:
+    return e.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("m"))
+
+
+def _large_star(e: DataFrame, mins: DataFrame) -> DataFrame:
     # Repeated pairs are left for the small-star step, which removes them.
-    mins = e.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("m"))
-    joined = e.join(mins, e["b"] == mins["n"], "left")
-    return joined.select("a", F.coalesce("m", "b").alias("b"))
+    return e.join(mins, e["b"] == mins["n"], "left").select("a", F.coalesce("m", "b").alias("b"))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    mins = e.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("m"))
+def _small_star(e: DataFrame, mins: DataFrame) -> DataFrame:
     joined = e.join(mins, e["a"] == mins["n"], "inner")
     moved = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).where(F.col("a") != F.col("b"))
     kept = mins.select(F.col("n").alias("a"), F.col("m").alias("b"))
@@ -77,14 +78,14 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 
 def _stars(oriented: DataFrame, max_rounds: int) -> DataFrame:
-    e = oriented
+    spark, e, before = oriented.sparkSession, oriented, ""
     for round_no in range(1, max_rounds + 1):
-        # The small-star step reads the large-star edges twice (edges and
-        # their minima); keeping them for the round avoids computing them
-        # twice. A lost block is recomputed from the last checkpoint.
-        large = _large_star(e).persist(StorageLevel.MEMORY_AND_DISK)
-        e = _small_star(large).checkpoint()
-        large.unpersist()
+        folder = scratch_path(spark, "components")
+        large = stored(_large_star(e, stored(_minima(e), f"{folder}/large-minima")), f"{folder}/large")
+        e = stored(_small_star(large, stored(_minima(large), f"{folder}/small-minima")), f"{folder}/edges")
+        if before:
+            discard(spark, before)
+        before = folder
         if _is_star_forest(e):
             logger.info("connected components: stars after %d rounds", round_no)
             return e
@@ -96,8 +97,8 @@ def star_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
                max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Edges ``(a, b)`` pointing every non-root node ``a`` at its component's
     smallest node ``b``."""
-    checkpoint_root(edges.sparkSession)
-    return _stars(_oriented(edges, src, dst).checkpoint(), max_rounds)
+    pairs = stored(_oriented(edges, src, dst), scratch_path(edges.sparkSession, "component-edges"))
+    return _stars(pairs, max_rounds)
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
@@ -112,10 +113,9 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     ``(id, component)``.
 
     The input edges are read once: their distinct oriented pairs, self links
-    included, are checkpointed and yield both the vertex set and the links.
+    included, are stored and yield both the vertex set and the links.
     """
-    checkpoint_root(edges.sparkSession)
-    pairs = _oriented(edges, src, dst, keep_loops=True).checkpoint()
+    pairs = stored(_oriented(edges, src, dst, keep_loops=True), scratch_path(edges.sparkSession, "component-edges"))
     stars = _stars(pairs.where(F.col("a") != F.col("b")), max_rounds)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     if vertices is not None:

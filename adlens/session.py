@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every adlens job relies on. Adaptive execution re-plans joins and
 # shuffle partition counts from runtime sizes and splits skewed join
@@ -36,28 +35,38 @@ def build_session(app_name: str = "adlens", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this must be set (a folder every executor can reach). Only in
-    local mode, where driver and executors share one machine, does an unset
-    directory fall back to a fresh temporary folder.
-    """
+    """The folder named by ``spark.checkpoint.dir``, which all executors must share."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir")
-    if configured:
+    if not sc.getCheckpointDir():
+        configured = sc.getConf().get("spark.checkpoint.dir")
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
         sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="adlens-checkpoint-"))
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-    )
+    return sc.getCheckpointDir().rstrip("/")
+
+
+_made: set[str] = set()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint root for one run's scratch data."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back.
+
+    This cuts the lineage: a lost executor costs the steps since, not those before.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``scratch_path`` named in this process."""
+    if path in _made:
+        _made.remove(path)
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

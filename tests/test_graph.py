@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from adlens.operators import graph
 from adlens.operators.graph import connected_components
 from adlens.plans import queries
+from adlens.session import checkpoint_root, scratch_path, stored
 from tests.conftest import data_dir
 
 
@@ -102,3 +106,37 @@ def test_no_edges_leaves_every_vertex_alone(spark):
     vertices = spark.createDataFrame([(5,), (2,), (9,)], "id long")
     got = {r.id: r.component for r in connected_components(edges, vertices).collect()}
     assert got == {5: 5, 2: 2, 9: 9}
+
+
+def test_hub_joins_split_skewed_partitions(spark):
+    """A node that a third of all edges share is spread over several tasks in both steps."""
+    hub = spark.range(1, 60_000).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"))
+    pairs = spark.range(1, 60_000).select((F.col("id") + 100_000).alias("a"), F.col("id").alias("b"))
+    low = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+           "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in low}
+    for k, v in low.items():
+        spark.conf.set(k, v)
+    try:
+        edges = stored(hub.unionByName(pairs), scratch_path(spark, "test-hub"))
+        mins = stored(graph._minima(edges), scratch_path(spark, "test-minima"))
+        large = graph._large_star(edges, mins)
+        large.collect()
+        assert "skew=true" in large._jdf.queryExecution().executedPlan().toString()
+        flipped = stored(edges.select(F.lit(200_000).cast("long").alias("a"), F.col("a").alias("b")), scratch_path(spark, "test-flipped"))
+        small = graph._small_star(flipped, stored(graph._minima(flipped), scratch_path(spark, "test-minima")))
+        small.collect()
+        assert "skew=true" in small._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_finished_rounds_are_deleted(spark):
+    """Only the last round of a chain that takes several stays in the checkpoint folder."""
+    folder = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    run_components(spark, [(k, k + 1) for k in range(64)])
+    assert len([f for f in set(os.listdir(folder)) - before if f.startswith("components-")]) == 1
