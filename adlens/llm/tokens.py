@@ -12,13 +12,15 @@ from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from adlens.llm.batches import text_bytes, within
 
 #: Words that a worker remembers; at the limit it keeps those that came more than once,
 #: and of these at most half the limit, which bounds its memory.
 REMEMBERED_WORDS = 600_000
+#: New words encoded as one text.
+TOGETHER = 256
 
 
 class _Codes(dict):
@@ -42,6 +44,11 @@ class WordTokenizer:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         suffix = self._tokenizer.model.end_of_word_suffix
         self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        # For words of lower-case ASCII letters, which need neither changing nor parting.
+        self._plain = Tokenizer.from_file(path)
+        self._plain.normalizer = normalizers.Sequence([])
+        self._plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self._codes = _Codes()
         self._ids = np.empty(0, np.uint32)
         self._starts = np.empty(0, np.int64)
@@ -86,44 +93,39 @@ class WordTokenizer:
 
     def _learn(self, new: list[bytes]) -> None:
         """Store the ids of new words, in order."""
-        first = len(self._lengths)
-        ids: dict[str, list[int]] = {}
-        words = [w.decode() for w in new]
-        stems, rest = set(), {".", ","}
-        for w in words:
-            if w.isalpha():
-                stems.add(w)
-            elif w[-1:] in (".", ",") and w[:-1].isalpha():
-                code = self._codes.get(w[:-1].encode(), first)
-                if code < first:
-                    start = self._starts[code]
-                    ids[w[:-1]] = self._ids[start:start + self._lengths[code]].tolist()
-                else:
-                    stems.add(w[:-1])
-            else:
-                rest.add(w)
-        ids |= self._encode_stems(list(stems))
-        rest |= {w for w in stems if w not in ids}
-        ids |= {w: e.ids for w, e in zip(rest, self._tokenizer.encode_batch_fast(list(rest), add_special_tokens=False))}
-        found = [x if (x := ids.get(w)) is not None else ids[w[:-1]] + ids[w[-1]] for w in words]
+        words = b" ".join(new).decode().split(" ")
+        # Words of letters have one word end; those with a comma or full stop behind, two.
+        ends = [1 if w.isalpha() else 2 if w[-1:] in (".", ",") and w[:-1].isalpha() else 0 for w in words]
+        found: list[list[int]] = [[]] * len(words)
+        plain = [w.isascii() and w.islower() for w in words]
+        for tokenizer, kind in (self._plain, True), (self._tokenizer, False):
+            chosen = [k for k, n in enumerate(ends) if n and plain[k] == kind]
+            for k in range(0, len(chosen), TOGETHER):
+                self._encode_joined(tokenizer, chosen[k:k + TOGETHER], words, ends, found)
+        rest = [k for k, n in enumerate(ends) if not n]
+        for k, e in zip(rest, self._tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False)):
+            found[k] = e.ids
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
         self._lengths = np.concatenate([self._lengths, lengths])
         self._seen = np.concatenate([self._seen, np.zeros(len(found), np.int64)])
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
 
-    def _encode_stems(self, stems: list[str], together: int = 256) -> dict[str, list[int]]:
-        """Words of letters alone, encoded many at a time and parted at the word-end marks."""
-        groups = [stems[k:k + together] for k in range(0, len(stems), together)]
-        out: dict[str, list[int]] = {}
-        encoded = self._tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
-        for group, whole in zip(groups, encoded):
-            ids = whole.ids
-            ends = (np.flatnonzero(self._ends_word[ids]) + 1).tolist()
-            # A letter whose lower case holds a mark is parted further; _learn encodes such groups word by word.
-            if len(ends) == len(group):
-                out.update(zip(group, (ids[a:b] for a, b in zip([0, *ends], ends))))
-        return out
+    def _encode_joined(self, tokenizer: Tokenizer, chosen: list[int], words: list[str], ends: list[int], found: list[list[int]]) -> None:
+        """Encode several words as one text and part the ids at the word-end marks."""
+        text = " ".join([words[k] if ends[k] == 1 else f"{words[k][:-1]} {words[k][-1]}" for k in chosen])
+        ids = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        marks = np.flatnonzero(self._ends_word[ids]) + 1
+        last = np.cumsum([ends[k] for k in chosen])
+        if len(marks) != last[-1]:
+            # A letter whose lower case holds a mark is parted further. Then each word is encoded alone.
+            for k in chosen:
+                found[k] = self._tokenizer.encode(words[k], add_special_tokens=False).ids
+            return
+        at = 0
+        for k, stop in zip(chosen, marks[last - 1].tolist()):
+            found[k] = ids[at:stop]
+            at = stop
 
 
 _loaded: dict[str, WordTokenizer] = {}
