@@ -8,22 +8,25 @@ objects, so a stray ``[]`` inside an array skips that item only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def parse_body(body: Column | str = "body") -> Column:
     """The answer as a VARIANT; null when the text is not one complete JSON value.
 
-    The parser stops after the first value, so an object or array must also
-    end the text: trailing junk after the closing brace or bracket is
-    rejected by checking the first and last non-space characters.
+    The parser stops after the first value. Text with more behind it fails to
+    parse as the one item of an array or as the one field of an object.
     """
     body = F.col(body) if isinstance(body, str) else body
-    tail = F.regexp_extract(body, r"(\S)\s*\z", 1)
-    head = F.regexp_extract(body, r"\A\s*(\S)", 1)
-    closed = ((head == "{") & (tail == "}")) | ((head == "[") & (tail == "]")) | ~head.isin("{", "[")
-    return F.when(closed, F.try_parse_json(body))
+    item = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    value = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.when(item.isNotNull() & value.isNotNull(), F.try_parse_json(body))
+
+
+def with_answer(responses: DataFrame) -> DataFrame:
+    """Add ``answer``, the parsed body, for later steps to read from."""
+    return responses.withColumn("answer", parse_body("body"))
 
 
 def _type_of(v: Column) -> Column:
@@ -53,17 +56,21 @@ def field(v: Column, path: str) -> Column:
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
+def _status(v: Column, kind: str) -> Column:
+    found = F.schema_of_variant(F.try_variant_get(v, "$.status", "variant"))
+    numeric = (found == "STRING") | found.rlike(_NUMERIC_TYPES)
+    return F.when(F.coalesce(numeric, F.lit(False)), F.try_variant_get(v, "$.status", kind))
+
+
 def status_code(v: Column) -> Column:
     """The ``status`` field as an int when it is a number or numeric text, else null."""
-    kind = F.schema_of_variant(F.try_variant_get(v, "$.status", "variant"))
-    numeric = (kind == "STRING") | kind.rlike(_NUMERIC_TYPES)
-    return F.when(F.coalesce(numeric, F.lit(False)), F.try_variant_get(v, "$.status", "int"))
+    return _status(v, "int")
 
 
 def is_usable(v: Column) -> Column:
-    """An answer whose status is a non-zero number; never null."""
-    st = status_code(v)
-    return F.coalesce(st.isNotNull() & (st != 0), F.lit(False))
+    """An answer whose status is a number, or numeric text, other than zero; never null."""
+    number = _status(v, "double")
+    return F.coalesce(~F.isnan(number) & (number != 0), F.lit(False))
 
 
 def object_items(v: Column, path: str) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.text import not_blank
-from adlens.operators.joins import broadcast_if_small
 
 # Name used when neither the log nor the dictionary names the app: reports and
 # the stand-alone app tagger use "unknow" (spelled so), profiles use "其他".
@@ -19,13 +18,11 @@ def resolve_app_name(log: DataFrame, app_dict: DataFrame,
     """Add ``out``: ``appname`` when not blank, else the dictionary name of
     ``appid``, else ``fallback``.
 
-    The dictionary has one row per appid. It is broadcast when its size is
-    checked to be small; otherwise the join shuffles, and adaptive execution
-    splits the partitions of hot appids.
+    The dictionary has one row per appid. Spark broadcasts it if its bytes
+    allow. A larger one should be stored first: then the join is a plain
+    shuffle, whose hot appids adaptive execution splits.
     """
-    d = broadcast_if_small(
-        app_dict.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"))
-    )
+    d = app_dict.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"))
     joined = log.join(d, log["appid"] == d["_dict_appid"], "left")
     name = F.when(not_blank("appname"), F.col("appname"))\
         .otherwise(F.coalesce(F.col("_dict_name"), F.lit(fallback)))

@@ -17,7 +17,6 @@ from adlens.functions import geojson
 from adlens.functions.device_ids import primary_user_id
 from adlens.functions.geohash import CHINA_BOUNDS, in_china_bounds, with_geohash
 from adlens.functions.numbers import parse_double_text
-from adlens.operators.joins import broadcast_if_small
 
 CELL_PRECISION = 6
 
@@ -66,11 +65,10 @@ def geo_cache_misses(log: DataFrame, geo_cache: DataFrame) -> DataFrame:
 
 def response_areas(responses: DataFrame) -> DataFrame:
     """Per geocoder answer: its cell and the business-area names it reports."""
-    v = geojson.parse_body("body")
     located = responses.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()
                               & ~F.isnan("lon") & ~F.isnan("lat"))
-    areas = located.select("response_id", "lon", "lat",
-                           geojson.business_area_names(v).alias("areas"))
+    areas = geojson.with_answer(located).select("response_id", "lon", "lat",
+                                                geojson.business_area_names(F.col("answer")).alias("areas"))
     return with_geohash(areas, "lon", "lat", "cell", CELL_PRECISION, assume_valid=True)
 
 
@@ -93,10 +91,9 @@ def refresh_geo_cache(geo_cache: DataFrame, responses: DataFrame) -> DataFrame:
 def lookup_business_areas(points: DataFrame, geo_cache: DataFrame) -> DataFrame:
     """Attach the cached ``areas`` of each point's ``cell`` (inner join).
 
-    The cache is broadcast when its size is checked to be small; otherwise
-    the join shuffles on the cell.
+    Spark broadcasts the cache if its bytes allow, and else shuffles both sides.
     """
-    cache = broadcast_if_small(geo_cache.select("cell", F.col("areas").alias("cached_areas")))
+    cache = geo_cache.select("cell", F.col("areas").alias("cached_areas"))
     return points.join(cache, "cell", "inner")
 
 
@@ -120,12 +117,12 @@ def business_area_listing(log: DataFrame, geo_cache: DataFrame) -> DataFrame:
 
 def geo_response_validation(responses: DataFrame) -> DataFrame:
     """Per stored answer: whether it parses as one JSON object, its status, usability."""
-    v = geojson.parse_body("body")
+    v = F.col("answer")
     parsed = geojson.is_object(v)
     status = F.when(parsed, geojson.status_code(v))
     regeo_object = geojson.is_object(geojson.field(v, "$.regeocode"))
     usable = parsed & status.isNotNull() & (F.coalesce(status, F.lit(0)) != 0) & regeo_object
-    return responses.select(
+    return geojson.with_answer(responses).select(
         "response_id", parsed.alias("parsed"), status.alias("status"),
         F.coalesce(usable, F.lit(False)).alias("usable"),
     )

@@ -3,34 +3,29 @@
 Each estimate keeps a fixed-size summary per group and merges summaries
 across tasks, so memory does not grow with the data:
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-  relative standard deviation;
+* distinct counts use HyperLogLog sketches, which stay small for small groups
+  and have a relative standard error of 0.8%;
 * quantiles use Spark's mergeable quantile summary (``percentile_approx``)
   with rank error at most n / accuracy;
-* heavy keywords use Misra-Gries summaries of ``k`` counters per task,
-  merged by summing, which undercount any item by at most N / (k + 1).
+* heavy keywords use Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.device_ids import primary_user_id
 from adlens.operators.funnel import win_condition
-from adlens.session import checkpoint_root
 
-DISTINCT_RSD = 0.01
+SKETCH_LOG_SIZE = 14
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_users(log: DataFrame, keys: list[str]) -> DataFrame:
     """Estimated distinct users (first device ID, or the no-ID pool) per group."""
     return log.groupBy(*keys).agg(
-        F.approx_count_distinct(primary_user_id(), DISTINCT_RSD).cast("double").alias("users_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg(primary_user_id(), SKETCH_LOG_SIZE)).cast("double").alias("users_est")
     )
 
 
@@ -53,51 +48,14 @@ def keyword_items(log: DataFrame) -> DataFrame:
         .where(F.col("word") != "")
 
 
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            words = batch["word"]
-            total += len(words)
-            summary = summary.add(words.value_counts(), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        out = pd.DataFrame({"word": summary.index.astype(object),
-                            "n": summary.values.astype("int64"),
-                            "is_total": False})
-        tot = pd.DataFrame({"word": [None], "n": [total], "is_total": [True]})
-        yield pd.concat([out, tot], ignore_index=True)
-    return summarize
-
-
-def heavy_keyword_summary(log: DataFrame, counters: int = 4000) -> DataFrame:
-    """Per-task Misra-Gries summaries merged by summing: ``(word, n_est)``
-    plus one ``is_total`` row per task carrying its item count."""
-    parts = keyword_items(log).mapInPandas(
-        _misra_gries(counters), "word string, n long, is_total boolean"
-    )
-    return parts.groupBy("is_total", "word").agg(F.sum("n").alias("n_est"))
-
-
-def approx_heavy_keywords(log: DataFrame, report_share: float = 0.00125,
-                          counters: int = 4000) -> DataFrame:
+def approx_heavy_keywords(log: DataFrame, report_share: float = 0.0015,
+                          tracked: int = 50_000) -> DataFrame:
     """Keyword items whose estimated share of all items is at least ``report_share``.
 
-    With ``k`` counters per task the estimate is below the true count by at
-    most N / (k + 1) (0.025% of N for k = 4000), so every item with a share
-    of 0.2% or more is reported and none under 0.1% is.
+    With ``tracked`` items the estimate is off by a few N / ``tracked``, so every item with a
+    share of 0.2% or more is reported and none under 0.1% is.
     """
-    # The merged summaries hold at most (tasks x counters) rows; they are
-    # materialized once so the total and the report read the same pass.
-    checkpoint_root(log.sparkSession)
-    summary = heavy_keyword_summary(log, counters).checkpoint()
-    total = summary.where("is_total").agg(F.sum("n_est")).first()[0] or 0
-    items = summary.where(~F.col("is_total"))
-    out = items.where(F.col("n_est") >= F.lit(report_share * total)).select(
-        "word", F.col("n_est").cast("long"),
-        (F.col("n_est") / F.lit(float(total) if total else float("nan"))).alias("share_est"),
-    )
-    return out
+    most = int(1 / report_share) + 1  # no more items can have that share
+    found = keyword_items(log).agg(F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return found.select("total", F.inline("top")).where(F.col("count") >= report_share * F.col("total")).select(
+        F.col("item").alias("word"), F.col("count").alias("n_est"), (F.col("count") / F.col("total")).alias("share_est"))

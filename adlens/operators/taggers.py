@@ -12,10 +12,9 @@ Tag families (the prefix is part of the tag):
 * ``region``: ``ZP`` + province and ``ZC`` + city, when not blank.
 * ``business_area``: each cached business area of the row's geohash cell.
 
-Column taggers return an ``array<string>`` expression per row. The keyword
-and business-area families need a join (stop words, area cache), so
-:func:`user_tag_weights` first counts candidates per user and then joins the
-much smaller counted table.
+The keyword and business-area families look their candidates up in the stop
+words and the area cache. :func:`tag_rows` keeps every tag of every row;
+:func:`user_tag_weights` sums them.
 """
 
 from __future__ import annotations
@@ -28,7 +27,6 @@ from pyspark.sql import functions as F
 from adlens.functions.geohash import in_china_bounds, with_geohash
 from adlens.functions.numbers import parse_double_text
 from adlens.functions.text import not_blank, utf16_length
-from adlens.operators.joins import broadcast_if_small
 
 ALL_FAMILIES = ("ad_slot", "channel", "app", "device", "keyword", "region", "business_area")
 # Families merged into identity components (business areas are left out there).
@@ -182,76 +180,45 @@ def _tagged_list(values: Column, kind: int) -> Column:
     return F.arrays_zip(kinds, values).cast(_CANDIDATE)
 
 
-def user_tag_weights(log: DataFrame, families: Iterable[str], user: Column,
-                     stopwords: DataFrame | None = None,
-                     geo_cache: DataFrame | None = None,
-                     custom: Iterable[Column] = ()) -> DataFrame:
-    """Sum tag weights per ``(user_id, tag)`` over the chosen families.
+def tag_rows(log: DataFrame, families: Iterable[str], user: Column,
+             stopwords: DataFrame | None = None,
+             geo_cache: DataFrame | None = None,
+             custom: Iterable[Column] = ()) -> DataFrame:
+    """``(user_id, tag)`` for every tag that a log row yields, repeats kept.
 
     ``log`` must already carry ``app_name`` when the ``app`` family is used;
-    ``custom`` adds user-written taggers (see :func:`tag_candidates`).
-    Candidates are counted per user with partial aggregation first, so the
-    stop-word and area lookups see one row per (user, candidate) and a hot
-    user (such as the no-ID pool) cannot swamp one task. Both lookups are
-    left joins on the one counted table, keeping a single scan of the log.
+    ``custom`` adds user-written taggers (see :func:`tag_candidates`). The log
+    is read once, also when it is a stream: the look-ups are left joins
+    against the reference tables.
     """
     families = list(families)
-    counted = (
-        tag_candidates(log, families, user, custom)
-        .groupBy("user_id", "kind", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    rows = tag_candidates(log, families, user, custom)
     kind, value = F.col("kind"), F.col("value")
     tags = F.when(kind == KIND_TAG, F.array(value))
     if "keyword" in families:
         if stopwords is None:
             raise ValueError("the keyword family needs the stop word table")
-        stop = broadcast_if_small(stopwords.select(F.col("word").alias("_stop")).distinct())
-        counted = counted.join(stop, (kind == KIND_KEYWORD) & (value == stop["_stop"]), "left")
-        tags = tags.when((kind == KIND_KEYWORD) & F.col("_stop").isNull(),
-                         F.array(F.concat(F.lit("K"), value)))
+        stop = stopwords.select(F.col("word").alias("_stop")).distinct()
+        rows = rows.join(stop, (kind == KIND_KEYWORD) & (value == stop["_stop"]), "left")
+        tags = tags.when((kind == KIND_KEYWORD) & F.col("_stop").isNull(), F.array(F.concat(F.lit("K"), value)))
     if "business_area" in families:
         if geo_cache is None:
             raise ValueError("the business_area family needs the geo cache")
         cache = geo_cache.select(F.col("cell").alias("_cell"), F.col("areas").alias("_areas"))
-        small = broadcast_if_small(cache)
-        if small is cache:
-            # Too large to broadcast: rows that are not cells get a key that
-            # never matches a cell and spreads evenly over the shuffle.
-            key = F.when(kind == KIND_CELL, value).otherwise(
-                F.concat(F.lit("\u0000"), kind.cast("string"), F.lit("\u0000"), F.col("user_id"),
-                         F.lit("\u0000"), value))
-            counted = counted.join(cache, key == cache["_cell"], "left")
-        else:
-            counted = counted.join(small, (kind == KIND_CELL) & (value == small["_cell"]), "left")
+        rows = rows.join(cache, (kind == KIND_CELL) & (value == cache["_cell"]), "left")
         areas = F.coalesce(F.col("_areas"), F.array().cast("array<string>"))
         tags = tags.when(kind == KIND_CELL, F.filter(areas, lambda a: a.isNotNull() & (a != "")))
-    exploded = counted.select("user_id", F.explode(tags).alias("tag"), "n")\
-        .where(F.col("tag").isNotNull())
-    return exploded.groupBy("user_id", "tag").agg(F.sum("n").cast("long").alias("weight"))
+    return rows.select("user_id", F.explode(tags).alias("tag")).where(F.col("tag").isNotNull())
 
 
-def tag_rows(log: DataFrame, families: Iterable[str], user: Column,
-             stopwords: DataFrame | None = None,
-             geo_cache: DataFrame | None = None) -> DataFrame:
-    """``(user_id, tag)`` per emitted tag, without aggregating.
+def user_tag_weights(log: DataFrame, families: Iterable[str], user: Column,
+                     stopwords: DataFrame | None = None,
+                     geo_cache: DataFrame | None = None,
+                     custom: Iterable[Column] = ()) -> DataFrame:
+    """The tags of :func:`tag_rows` counted per ``(user_id, tag)``.
 
-    The row-at-a-time form of :func:`user_tag_weights` for streaming input:
-    it needs no stateful operator before the final aggregation, and its joins
-    are stream-static joins against small, size-checked reference tables.
+    The count combines within each task first, so a hot user (such as the
+    no-ID pool) sends one row per tag and task over the network.
     """
-    families = list(families)
-    cands = tag_candidates(log, families, user)
-    out = cands.where(F.col("kind") == KIND_TAG).select("user_id", F.col("value").alias("tag"))
-    if "keyword" in families:
-        stop = broadcast_if_small(stopwords.select(F.col("word")).distinct())
-        kws = cands.where(F.col("kind") == KIND_KEYWORD)
-        kept = kws.join(stop, kws["value"] == stop["word"], "left").where(F.col("word").isNull())
-        out = out.unionByName(kept.select("user_id", F.concat(F.lit("K"), "value").alias("tag")))
-    if "business_area" in families:
-        cache = broadcast_if_small(geo_cache.select("cell", "areas"))
-        cells = cands.where(F.col("kind") == KIND_CELL)
-        found = cells.join(cache, cells["value"] == cache["cell"], "inner")
-        areas = found.select("user_id", F.explode("areas").alias("tag"))
-        out = out.unionByName(areas.where(F.col("tag").isNotNull() & (F.col("tag") != "")))
-    return out
+    return tag_rows(log, families, user, stopwords, geo_cache, custom)\
+        .groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("weight"))

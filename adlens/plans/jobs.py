@@ -83,11 +83,7 @@ def all_reports_job(spark: SparkSession, log_path: str, app_dict_path: str, out_
     log = spark.read.parquet(log_path)
     app_dict = dictionaries.app_dictionary(dictionaries.read_lines(spark, app_dict_path))
     report = funnel.all_dimensions_funnel(apps.resolve_app_name(log, app_dict, apps.REPORT_UNKNOWN_APP))
-    key = F.when(F.col("dimension") == "app", F.coalesce(F.col("key1"), F.lit("null")))\
-        .otherwise(F.concat(F.lit("("), F.coalesce(F.col("key1"), F.lit("null")), F.lit(","),
-                            F.coalesce(F.col("key2"), F.lit("null")), F.lit(")")))
-    values = [F.col(m).cast("double").cast("string") for m in funnel.METRICS]
-    lines = report.select("dimension", F.concat_ws(",", key, *values).alias("value"))
+    lines = reports.dimension_lines(report).withColumnRenamed("line", "value")
     lines.write.mode("errorifexists").partitionBy("dimension").text(out_path)
 
 
@@ -170,18 +166,17 @@ def _previous_day(day: str) -> str:
 
 def daily_component_update_job(spark: SparkSession, log_path: str, store_path: str,
                                day: str) -> None:
-    """Update the stored components with the log rows dated ``day``.
+    """Write the components of all log rows dated up to ``day`` to ``store_path/day=<day>``.
 
-    Reads ``store_path/day=<previous day>``; when that day was never stored,
-    the components of all earlier rows are built from the log first. Writes
-    ``store_path/day=<day>``.
+    The previous day's components, if completely written, are the start; all
+    rows up to ``day`` add their links, so rows that arrived late count too.
     """
     log = spark.read.parquet(log_path)
-    prev_path = f"{store_path.rstrip('/')}/day={_previous_day(day)}"
-    if _exists(spark, prev_path):
-        previous = spark.read.parquet(prev_path)
+    previous_path = f"{store_path.rstrip('/')}/day={_previous_day(day)}"
+    rows = identity.rows_up_to_day(log, day)
+    if _exists(spark, f"{previous_path}/_SUCCESS"):
+        updated = identity.update_identity_components(spark.read.parquet(previous_path), rows)
     else:
-        previous = identity.identity_components(identity.rows_before_day(log, day))
-    updated = identity.update_identity_components(previous, identity.rows_on_day(log, day))
+        updated = identity.identity_components(rows)
     updated.write.mode("overwrite").parquet(f"{store_path.rstrip('/')}/day={day}")
     logger.info("identity components for %s written to %s", day, store_path)

@@ -18,11 +18,12 @@ from adlens.operators import (
     apps, explore, funnel, geo, identity, poi, profile_store, profiles, sketches, taggers, tiering,
 )
 from adlens.operators.graph import component_members, connected_components
+from adlens.sinks import reports
 from adlens.sinks.profile_store import merge_day
 from adlens.sources import adlog as adlog_source
 from adlens.sources import dictionaries
-from adlens.session import checkpoint_root, scratch_path
-from adlens.sources.tables import read_table, spread_scan, table_path
+from adlens.session import scratch_path, stored
+from adlens.sources.tables import read_table, table_path
 from adlens.streaming import funnel as stream_funnel
 from adlens.streaming import tags as stream_tags
 
@@ -38,11 +39,6 @@ def _log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "adlog")
 
 
-def _wide_log(spark: SparkSession, base: str) -> DataFrame:
-    """The log for queries with heavy per-row work (tags, device IDs)."""
-    return spread_scan(read_table(spark, base, "adlog"))
-
-
 def _report_app_dict(spark: SparkSession, base: str) -> DataFrame:
     return dictionaries.app_dictionary(read_table(spark, base, "app_dict_lines"),
                                        keep_trailing_empty=True)
@@ -169,18 +165,18 @@ def stopword_set(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_ad_log(spark: SparkSession, base: str) -> DataFrame:
     """Raw log lines parsed into the typed 85-column log."""
-    return adlog_source.parse_ad_log(spread_scan(read_table(spark, base, "adlog_lines")))
+    return adlog_source.parse_ad_log(read_table(spark, base, "adlog_lines"))
 
 
 def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Raw lines that ingest drops or whose numbers it turns into zero."""
-    return adlog_source.ingest_rejects(spread_scan(read_table(spark, base, "adlog_lines")))
+    return adlog_source.ingest_rejects(read_table(spark, base, "adlog_lines"))
 
 
 # ---------------------------------------------------------------- taggers
 
 def _listing(spark: SparkSession, base: str, family: str) -> DataFrame:
-    log = _wide_log(spark, base)
+    log = _log(spark, base)
     if family == "app":
         log = apps.resolve_app_name(log, _report_app_dict(spark, base), apps.REPORT_UNKNOWN_APP)
     stop = _stopwords(spark, base) if family == "keyword" else None
@@ -232,7 +228,7 @@ def _refreshed_cache(spark: SparkSession, base: str) -> DataFrame:
 
 def business_area_listing(spark: SparkSession, base: str) -> DataFrame:
     """Per in-bounds log row with cached areas: the user and ``name=1`` items joined by ``|``."""
-    return geo.business_area_listing(_wide_log(spark, base), read_table(spark, base, "geo_cache"))
+    return geo.business_area_listing(_log(spark, base), read_table(spark, base, "geo_cache"))
 
 
 def log_geohash_cells(spark: SparkSession, base: str) -> DataFrame:
@@ -274,12 +270,10 @@ def poi_type_tags(spark: SparkSession, base: str) -> DataFrame:
 
 def _user_profiles(spark: SparkSession, base: str) -> DataFrame:
     # The refreshed cache is materialized once, as the profile job writes it:
-    # its size check and the tagging join then read it instead of parsing the
-    # geocoder answers twice.
-    checkpoint_root(spark)
-    cache = _refreshed_cache(spark, base).checkpoint()
+    # its size then lets Spark choose the join.
+    cache = stored(_refreshed_cache(spark, base), scratch_path(spark, "geo-cache"))
     return profiles.user_profiles(
-        _wide_log(spark, base), _profile_app_dict(spark, base), _stopwords(spark, base), cache,
+        _log(spark, base), _profile_app_dict(spark, base), _stopwords(spark, base), cache,
     )
 
 
@@ -328,17 +322,17 @@ def user_tiering(spark: SparkSession, base: str) -> DataFrame:
 
 def identity_edges(spark: SparkSession, base: str) -> DataFrame:
     """Identity graph links: each row's first device ID to each of its IDs."""
-    return identity.identity_edges(_wide_log(spark, base))
+    return identity.identity_edges(_log(spark, base))
 
 
 def identity_components(spark: SparkSession, base: str) -> DataFrame:
     """Every device ID with the smallest ID of its connected set."""
-    return identity.identity_components(_wide_log(spark, base))
+    return identity.identity_components(_log(spark, base))
 
 
 def identity_component_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Member IDs and log rows per identity component, to spot giant components."""
-    log = _wide_log(spark, base)
+    log = _log(spark, base)
     # The components feed two branches; materialize them once.
     comps = identity.identity_components(log).checkpoint()
     return identity.identity_component_sizes(log, comps)
@@ -346,26 +340,26 @@ def identity_component_sizes(spark: SparkSession, base: str) -> DataFrame:
 
 def shared_device_ids(spark: SparkSession, base: str) -> DataFrame:
     """Device IDs seen with at least 20 distinct other IDs: likely shared placeholders."""
-    return identity.shared_device_ids(_wide_log(spark, base), min_partners=20)
+    return identity.shared_device_ids(_log(spark, base), min_partners=20)
 
 
 def device_id_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Fill rate and distinct values of each of the fifteen device ID columns."""
-    return identity.device_id_coverage(_wide_log(spark, base))
+    return identity.device_id_coverage(_log(spark, base))
 
 
 def identity_components_daily_update(spark: SparkSession, base: str,
                                      day: str = COMPONENT_UPDATE_DAY) -> DataFrame:
     """Components as of the end of ``day``: the components of the earlier days,
     updated with the rows dated ``day``."""
-    log = _wide_log(spark, base)
+    log = _log(spark, base)
     previous = identity.identity_components(identity.rows_before_day(log, day))
     return identity.update_identity_components(previous, identity.rows_on_day(log, day))
 
 
 def unified_daily_profiles(spark: SparkSession, base: str, day: str = PROFILE_DAY) -> DataFrame:
     """One tag profile per identity component, labelled with one day."""
-    log = _wide_log(spark, base)
+    log = _log(spark, base)
     # The components feed two branches (tag owners and member tags); materialize them once.
     comps = identity.identity_components(log).checkpoint()
     merged = profiles.unified_profiles(log, _profile_app_dict(spark, base),
@@ -511,7 +505,7 @@ def stream_user_tags(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream-user-tags")
     return stream_tags.run_user_tags_stream(
         spark, table_path(base, "adlog"), _profile_app_dict(spark, base), _stopwords(spark, base),
-        _refreshed_cache(spark, base), out, ckpt)
+        stored(_refreshed_cache(spark, base), scratch_path(spark, "geo-cache")), out, ckpt)
 
 
 # ---------------------------------------------------------------- operator views
@@ -545,8 +539,9 @@ def engagement_flags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def auction_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Per log row: bid and win flags and the won amounts."""
-    return _log(spark, base).select("sessionid", *funnel.row_metrics()[5:])
+    """Per log row: bid and win flags and the won amounts in currency units."""
+    metrics = _log(spark, base).select("sessionid", *funnel.row_metrics()[5:])
+    return metrics.withColumns({c: F.col(c) / 1000 for c in ("win_spend", "ad_payment")})
 
 
 def primary_user_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -651,3 +646,28 @@ def upsert_daily_profiles(spark: SparkSession, base: str, day: str = UPSERT_DAY)
         .write.partitionBy("day").parquet(store)
     upsert(spark, _user_profiles(spark, base), day, store)
     return read_store(spark, store).select("user_id", "day", "tags")
+
+
+def funnel_report_text(spark: SparkSession, base: str) -> DataFrame:
+    """The lines of all seven funnel reports, written to one text output each and read back."""
+    out = scratch_path(spark, "report-lines")
+    lines = reports.dimension_lines(all_dimensions_funnel(spark, base))
+    lines.withColumnRenamed("line", "value").write.partitionBy("dimension").text(out)
+    return spark.read.text(out).select("dimension", F.col("value").alias("line"))
+
+
+def poi_type_counts_fused(spark: SparkSession, base: str) -> DataFrame:
+    """Type tokens per geocoder answer, counted over the joined text of its POIs."""
+    return poi.poi_type_counts_fused(read_table(spark, base, "geo_responses"))
+
+
+def poi_business_area_counts_with_placeholders(spark: SparkSession, base: str) -> DataFrame:
+    """POIs per business area, with placeholders for failed answers and missing areas."""
+    return poi.poi_business_area_counts_with_placeholders(read_table(spark, base, "geo_responses"))
+
+
+def tagged_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Every tag that every log row yields, repeats kept."""
+    named = apps.resolve_app_name(_log(spark, base), _profile_app_dict(spark, base), apps.PROFILE_UNKNOWN_APP)
+    return taggers.tag_rows(named, taggers.ALL_FAMILIES, primary_user_id(), _stopwords(spark, base),
+                            read_table(spark, base, "geo_cache"))

@@ -15,16 +15,31 @@ def _key_text(keys: list[str]) -> Column:
     return F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
 
 
+def decimal_text(metric: Column) -> Column:
+    """A number as a plain decimal with at least one digit behind the point: ``3.0``, ``0.05``."""
+    return F.regexp_replace(metric.cast("decimal(38,6)").cast("string"), r"(\.\d+?)0+$", "$1")
+
+
 def report_lines(report: DataFrame, keys: list[str], metrics: list[str] = METRICS) -> DataFrame:
     """One text line per group: the key, then every metric printed as a decimal.
 
     A single key prints as itself, several keys as ``(a,b)``; null prints as
-    ``null``. Metrics print as doubles, so a count of 3 reads ``3.0``.
+    ``null``. A count of 3 reads ``3.0``.
     """
-    values = [F.col(m).cast("double").cast("string") for m in metrics]
+    values = [decimal_text(F.col(m)) for m in metrics]
     return report.select(F.concat_ws(",", _key_text(keys), *values).alias("value"))
 
 
+def dimension_lines(report: DataFrame, metrics: list[str] = METRICS) -> DataFrame:
+    """``dimension`` and ``line`` for each row of a report over several dimensions.
+
+    The app's key is its name; any other is the pair ``(key1,key2)``.
+    """
+    first, second = (F.coalesce(F.col(k).cast("string"), F.lit("null")) for k in ("key1", "key2"))
+    key = F.when(F.col("dimension") == "app", first).otherwise(F.concat(F.lit("("), first, F.lit(","), second, F.lit(")")))
+    return report.select("dimension", F.concat_ws(",", key, *(decimal_text(F.col(m)) for m in metrics)).alias("line"))
+
+
 def write_report_text(report: DataFrame, keys: list[str], path: str,
                       metrics: list[str] = METRICS) -> None:
     """Write :func:`report_lines` as text files; fails if ``path`` exists."""

@@ -22,17 +22,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one named table of a data folder."""
     return spark.read.parquet(table_path(base_dir, name))
 
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer partitions than that.
-
-    A few large Parquet row groups give fewer scan tasks than the session has
-    cores, which leaves heavy per-row work (regular expressions, tagging,
-    ID extraction) on a few tasks. Then the rows are redistributed
-    round-robin first. On large inputs the scan already has more partitions
-    than cores and the DataFrame is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

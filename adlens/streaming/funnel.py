@@ -52,7 +52,7 @@ def hourly_app_funnel_stream(log_stream: DataFrame, lateness: str = "3 days",
     Rows later than ``lateness`` behind the newest event time are dropped and
     the state of closed windows is released, so state stays bounded.
     """
-    timed = log_stream.withColumn("event_time", F.to_timestamp("requestdate", "yyyy-MM-dd HH:mm:ss"))\
+    timed = log_stream.withColumn("event_time", F.try_to_timestamp("requestdate", F.lit("yyyy-MM-dd HH:mm:ss")))\
         .where(F.col("event_time").isNotNull())\
         .withWatermark("event_time", lateness)
     report = timed.groupBy(F.window("event_time", window).alias("w"), "appid")\
@@ -61,26 +61,14 @@ def hourly_app_funnel_stream(log_stream: DataFrame, lateness: str = "3 days",
                          "appid", *funnel.METRICS)
 
 
-_STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _state_off_heap(spark: SparkSession) -> None:
-    """Use the RocksDB state store unless the session chose a provider.
-
-    Running totals per user and tag grow with the number of users; the
-    built-in store keeps every entry on the JVM heap, RocksDB keeps them in
-    native memory and local files. A provider set explicitly is left alone,
-    and a query restarted from a checkpoint keeps the provider it began with.
-    """
-    if not spark.conf.get(_STATE_PROVIDER_KEY, ""):
-        spark.conf.set(_STATE_PROVIDER_KEY, _ROCKSDB_STATE_PROVIDER)
+def undated_rows(log_stream: DataFrame) -> DataFrame:
+    """Rows whose ``requestdate`` is no time; event-time reports leave them out."""
+    return log_stream.where(F.try_to_timestamp("requestdate", F.lit("yyyy-MM-dd HH:mm:ss")).isNull())
 
 
 def start_update_stream(result: DataFrame, out_path: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None):
     """Start writing an aggregation's changed groups to ``out_path`` epoch by epoch."""
-    _state_off_heap(result.sparkSession)
     writer = result.writeStream.outputMode("update")\
         .option("checkpointLocation", checkpoint)\
         .foreachBatch(write_epochs(out_path))
@@ -103,7 +91,14 @@ def run_region_funnel_stream(spark: SparkSession, log_path: str, out_path: str,
 def run_hourly_app_funnel_stream(spark: SparkSession, log_path: str, out_path: str, checkpoint: str,
                                  files_per_batch: int | None = None,
                                  lateness: str = "3 days") -> DataFrame:
-    """Process every log file available now, then return the current hourly report."""
+    """Process every log file available now, then return the current hourly report.
+
+    Rows without a valid time go to ``<out_path>_quarantine``.
+    """
+    undated = undated_rows(read_log_stream(spark, log_path, files_per_batch)).writeStream\
+        .option("checkpointLocation", f"{checkpoint}_quarantine").trigger(availableNow=True)\
+        .format("parquet").start(f"{out_path.rstrip('/')}_quarantine")
+    run_to_completion(undated)
     q = start_update_stream(
         hourly_app_funnel_stream(read_log_stream(spark, log_path, files_per_batch), lateness),
         out_path, checkpoint)

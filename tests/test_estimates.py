@@ -66,23 +66,22 @@ def test_heavy_keywords_bounds(spark, scale):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_misra_gries_error_bound_with_few_counters(spark, scale):
+def test_heavy_keywords_error_with_few_tracked_items(spark, scale):
     log = spark.read.parquet(f"{data_dir(scale)}/adlog.parquet")
     counts = {r.word: r.n for r in keyword_items(log).groupBy("word")
               .agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values())
-    k = 50
-    got = {r.word: r.n_est for r in approx_heavy_keywords(log, report_share=0.0, counters=k).collect()}
+    total, tracked = sum(counts.values()), 200
+    got = {r.word: r.n_est for r in approx_heavy_keywords(log, report_share=0.02, tracked=tracked).collect()}
     for w, est in got.items():
-        assert counts[w] - total / (k + 1) <= est <= counts[w]
+        assert abs(est - counts[w]) <= 3.5 * total / tracked
     for w, n in counts.items():
-        if n > total / (k + 1):
+        if n > (0.02 + 3.5 / tracked) * total:
             assert w in got
 
 
-def test_heavy_keywords_exact_with_enough_counters(spark):
+def test_heavy_keywords_exact_with_enough_tracked_items(spark):
     # Made-up keyword lists.
     rows = [("a|b|c",), ("a|a|d",), ("a||b|",), (None,)]
     log = spark.createDataFrame(rows, "keywords string")
-    got = {r.word: r.n_est for r in approx_heavy_keywords(log, report_share=0.0, counters=100).collect()}
+    got = {r.word: r.n_est for r in approx_heavy_keywords(log, report_share=0.01, tracked=1000).collect()}
     assert got == {"a": 4, "b": 2, "c": 1, "d": 1}

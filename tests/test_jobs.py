@@ -6,6 +6,8 @@ import os
 
 import pyspark.sql.functions as F
 
+from pyspark.sql import functions as F
+
 from adlens.operators import funnel
 from adlens.plans import jobs, queries
 from adlens.sinks.profile_store import read_store
@@ -111,6 +113,38 @@ def test_report_lines_print_metrics_as_decimals(spark):
     assert line == "(p,c),3.0,2.0,1.0,0.0,0.0,0.0,0.0,1.5,0.25"
 
 
+def test_report_decimals_have_no_exponents(spark):
+    from adlens.sinks.reports import decimal_text
+    rows = spark.createDataFrame([(0.0005,), (12345678.0,), (3.0,), (1.25,), (0.0,), (100.0,)], "m double")
+    assert [r[0] for r in rows.select(decimal_text(F.col("m"))).collect()] == ["0.0005", "12345678.0", "3.0", "1.25", "0.0", "100.0"]
+
+
+def test_auction_metrics_are_in_currency_units(spark, tmp_dir):
+    log = spark.read.parquet(table_path(data_dir(BASE), "adlog"))
+    won = {"sessionid": F.lit("s"), "iseffective": F.lit(1), "isbilling": F.lit(1), "isbid": F.lit(1), "iswin": F.lit(1),
+           "adorderid": F.lit(5), "adplatformproviderid": F.lit(200_000), "winprice": F.lit(1500.0), "adpayment": F.lit(250.0)}
+    log.limit(1).withColumns({k: v.cast(log.schema[k].dataType) for k, v in won.items()}).write.parquet(f"{tmp_dir}/adlog.parquet")
+    row = queries.auction_metrics(spark, tmp_dir).first()
+    assert (row.win_spend, row.ad_payment) == (1.5, 0.25)
+
+
+def test_daily_components_include_late_rows_and_ignore_half_written_days(spark, tmp_dir):
+    log = spark.read.parquet(table_path(data_dir(BASE), "adlog"))
+    late = F.col("requestdate").startswith("2026-03-04") & (F.pmod(F.xxhash64("sessionid"), F.lit(3)) == 0)
+    path, store = f"{tmp_dir}/adlog.parquet", f"{tmp_dir}/store"
+    log.where(~late).write.parquet(path)
+    jobs.daily_component_update_job(spark, path, store, "2026-03-04")
+    log.where(late).write.mode("append").parquet(path)
+    jobs.daily_component_update_job(spark, path, store, "2026-03-05")
+    expected = spark_rows(queries.identity_components_daily_update(spark, data_dir(BASE), "2026-03-05"))
+    assert_same_rows(spark_rows(spark.read.parquet(f"{store}/day=2026-03-05")), expected)
+    half = f"{tmp_dir}/half"
+    spark.createDataFrame([("x", "y")], "id string, component string").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{half}/day=2026-03-04")
+    jobs.daily_component_update_job(spark, path, half, "2026-03-05")
+    assert_same_rows(spark_rows(spark.read.parquet(f"{half}/day=2026-03-05")), expected)
+
+
 def test_all_reports_job_writes_seven_folders(spark, tmp_dir):
     base = data_dir(BASE)
     dict_path = os.path.join(tmp_dir, "dict")

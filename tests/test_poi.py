@@ -5,7 +5,13 @@ from __future__ import annotations
 import json
 
 from adlens.operators.geo import geo_response_validation, refresh_geo_cache
-from adlens.operators.poi import poi_business_area_counts, poi_type_counts, poi_type_tags
+from adlens.operators.poi import (
+    poi_business_area_counts,
+    poi_business_area_counts_with_placeholders,
+    poi_type_counts,
+    poi_type_counts_fused,
+    poi_type_tags,
+)
 
 
 def _answers(spark):
@@ -41,8 +47,9 @@ def test_type_tokens_split_per_poi_or_fused(spark):
     per_poi = {(r.response_id, r.type): r.n for r in poi_type_counts(_answers(spark)).collect()}
     assert per_poi == {(1, "a"): 1, (1, "b"): 1, (1, "c"): 1, (1, "d"): 1, (2, "a"): 1}
     fused = {(r.response_id, r.type): r.n
-             for r in poi_type_counts(_answers(spark), fuse_adjacent=True).collect()}
-    assert fused == {(1, "a"): 1, (1, "b,c"): 1, (1, "d,"): 1, (2, "a"): 1}
+             for r in poi_type_counts_fused(_answers(spark)).collect()}
+    # Answers 3 and 5 are objects without usable POIs; answer 4 is no JSON.
+    assert fused == {(1, "a"): 1, (1, "b,c"): 1, (1, "d,"): 1, (2, "a"): 1, (3, ""): 1, (5, ""): 1}
 
 
 def test_cache_refresh_keeps_existing_cells_and_is_idempotent(spark):
@@ -65,15 +72,26 @@ def test_only_one_complete_object_parses(spark):
     rows = [(1, 0.0, 0.0, '{"status": "1", "regeocode": {}} junk'),
             (2, 0.0, 0.0, '{"status": 1}{"status": 2}'),
             (3, 0.0, 0.0, '{"status": true, "regeocode": {}}'),
-            (4, 0.0, 0.0, '  {"status": 2, "regeocode": {}}  ')]
+            (4, 0.0, 0.0, '  {"status": 2, "regeocode": {}}  '),
+            (5, 0.0, 0.0, '{"status": 1, "regeocode": {}}}'),
+            (6, 0.0, 0.0, '{"status": 1},{"status": 2}')]
     df = spark.createDataFrame(rows, "response_id long, lon double, lat double, body string")
     got = {r.response_id: (r.parsed, r.status, r.usable) for r in geo_response_validation(df).collect()}
     assert got[1] == (False, None, False)
+    assert got[2] == got[5] == got[6] == (False, None, False)
     assert got[3] == (True, None, False)
     assert got[4] == (True, 2, True)
 
 
 def test_placeholders_count_failed_answers_and_odd_values(spark):
-    got = {r.businessarea: r.n for r in poi_business_area_counts(_answers(spark), keep_placeholders=True).collect()}
-    # Answers 3, 4 and 5 are unusable; answer 1 has an empty-array value.
-    assert got == {"X": 2, "Y": 1, "Z": 1, "[]": 1, "": 3}
+    got = {r.businessarea: r.n for r in poi_business_area_counts_with_placeholders(_answers(spark)).collect()}
+    # Answers 3 and 5 are unusable; answer 1 has an empty-array value; answer 4 is no JSON.
+    assert got == {"X": 2, "Y": 1, "Z": 1, "[]": 1, "": 2}
+
+
+def test_any_number_but_zero_makes_an_answer_usable(spark):
+    # Made-up answers with fractional, large and zero statuses.
+    statuses = ["0.5", '"1.5"', "10000000000", "0", '"0"', '"x"', "null"]
+    rows = [(i, f'{{"status": {x}, "regeocode": {{"pois": [{{"type": "t"}}]}}}}') for i, x in enumerate(statuses)]
+    df = spark.createDataFrame(rows, "response_id long, body string")
+    assert {r.response_id for r in poi_type_counts(df).collect()} == {0, 1, 2}

@@ -1,4 +1,4 @@
-"""Helpers around reading and writing: scan spreading, checked broadcasts, JSON folders."""
+"""Helpers around reading and writing: JSON folders."""
 
 from __future__ import annotations
 
@@ -6,28 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from adlens.operators.joins import broadcast_if_small
 from adlens.sinks.reports import write_report_json
-from adlens.sources.tables import spread_scan
-
-
-def test_spread_scan_only_widens_narrow_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread_scan(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores + 3)
-    assert spread_scan(wide) is wide
-
-
-def test_broadcast_only_below_the_row_limit(spark):
-    small = spark.range(5)
-    big = spark.range(50)
-    probe = spark.range(100).withColumnRenamed("id", "k")
-    joined_small = probe.join(broadcast_if_small(small, max_rows=10), probe["k"] == F.col("id"))
-    joined_big = probe.join(broadcast_if_small(big, max_rows=10), probe["k"] == F.col("id"))
-    assert "broadcast" in joined_small._jdf.queryExecution().analyzed().toString().lower()
-    assert broadcast_if_small(big, max_rows=10) is big
-    assert joined_small.count() == 5 and joined_big.count() == 50
 
 
 def test_json_folders_by_partition_read_back(spark, tmp_dir):

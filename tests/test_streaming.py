@@ -126,3 +126,12 @@ def test_user_tag_stream_resumes_across_files(spark, tmp_dir):
     final = run_user_tags_stream(spark, flat, app_dict, stop, cache, out, ckpt)
     expected = q.daily_user_profiles(spark, base).drop("day")
     assert_same_rows(spark_rows(final), spark_rows(expected))
+
+
+def test_hourly_stream_sets_malformed_dates_aside(spark, tmp_dir):
+    log = spark.read.parquet(f"{data_dir('odd')}/adlog.parquet").limit(50)
+    bad = log.limit(2).withColumn("requestdate", F.lit("2026-13-99 zz"))
+    log.unionByName(bad).write.parquet(f"{tmp_dir}/log")
+    got = run_hourly_app_funnel_stream(spark, f"{tmp_dir}/log", f"{tmp_dir}/out", f"{tmp_dir}/ckpt", lateness="30 days")
+    assert got.agg(F.sum("raw_requests")).first()[0] is not None
+    assert spark.read.parquet(f"{tmp_dir}/out_quarantine").count() == 2

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from adlens.functions.device_ids import all_user_ids, primary_user_id
-from adlens.operators.taggers import user_tag_weights
+from adlens.operators.taggers import tag_rows, user_tag_weights
 from adlens.sources.schema import AD_LOG_SCHEMA
 
 
@@ -73,3 +73,11 @@ def test_business_area_tags_skip_empty_names(spark):
     got = _weights(user_tag_weights(log, ["business_area"], primary_user_id(), geo_cache=cache))
     assert got == {("IDi", "A"): 4, ("IDi", "B "): 2}
     assert log.select(F.lit(1)).count() == 4
+
+
+def test_tag_rows_keep_repeats_of_a_custom_tagger(spark):
+    # Made-up rows of one user.
+    log = spark.createDataFrame([("u", 7), ("u", 7)], "user string, adplatformproviderid int")
+    custom = [F.array(F.lit("same"), F.lit("same"))]
+    rows = [r.tag for r in tag_rows(log, ["channel"], F.col("user"), custom=custom).collect()]
+    assert sorted(rows) == ["CN7", "CN7", "same", "same", "same", "same"]
