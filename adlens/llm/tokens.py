@@ -8,6 +8,7 @@ its ids, which is several times faster than encoding whole texts.
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain, islice, pairwise
 
 import numpy as np
@@ -18,11 +19,14 @@ from adlens.llm.batches import text_bytes, within
 
 #: Words that a worker remembers; at the limit it keeps those that came more than once,
 #: and of these at most half the limit, which bounds its memory.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 #: New words encoded as one text.
 TOGETHER = 256
 
 
+_STOP = re.compile(rb"([A-Za-z])([.,])(?=[ \n]|\Z)")
+
+
 class _Codes(dict):
     """Numbers words in the order they are first asked for."""
 
@@ -67,18 +71,17 @@ class WordTokenizer:
         if b"\xcc" not in data and b"\xcd" not in data:
             data = data.lower()
         # Both are white space to the tokenizer; any other kind stays inside a word and is dropped there.
-        words = b" ".join([data[a:b] for a, b in pairwise(bounds.tolist())]).replace(b"\n", b" ").split(b" ")
+        # Likewise a blank before a comma or full stop that ends a word: fewer different words are left to learn.
+        parts = [_STOP.sub(rb"\1 \2", data[a:b]).replace(b"\n", b" ").split(b" ") for a, b in pairwise(bounds.tolist())]
         known = len(self._codes)
-        codes = np.fromiter(map(self._codes.__getitem__, words), np.int64, len(words))
+        codes = np.fromiter(map(self._codes.__getitem__, chain.from_iterable(parts)), np.int64)
         if len(self._codes) > known:
             self._learn(list(islice(self._codes, known, None)))
         self._seen += np.bincount(codes, minlength=len(self._seen))
-        gaps = np.concatenate([[0], np.cumsum((raw == 32) | (raw == 10))])
-        last = np.cumsum(np.diff(gaps[bounds]) + 1)
         lengths = self._lengths[codes]
         totals = np.concatenate([[0], np.cumsum(lengths)])
         ids = self._ids[np.repeat(self._starts[codes] - totals[:-1], lengths) + np.arange(totals[-1])]
-        return ids, np.diff(totals[np.concatenate([[0], last])])
+        return ids, np.diff(totals[np.cumsum([0, *map(len, parts)])])
 
     def _forget(self) -> None:
         kept = np.flatnonzero(self._seen > 1)
@@ -94,15 +97,14 @@ class WordTokenizer:
     def _learn(self, new: list[bytes]) -> None:
         """Store the ids of new words, in order."""
         words = b" ".join(new).decode().split(" ")
-        # Words of letters have one word end; those with a comma or full stop behind, two.
-        ends = [1 if w.isalpha() else 2 if w[-1:] in (".", ",") and w[:-1].isalpha() else 0 for w in words]
         found: list[list[int]] = [[]] * len(words)
+        letters = [w.isalpha() for w in words]
         plain = [w.isascii() and w.islower() for w in words]
         for tokenizer, kind in (self._plain, True), (self._tokenizer, False):
-            chosen = [k for k, n in enumerate(ends) if n and plain[k] == kind]
+            chosen = [k for k, own in enumerate(letters) if own and plain[k] == kind]
             for k in range(0, len(chosen), TOGETHER):
-                self._encode_joined(tokenizer, chosen[k:k + TOGETHER], words, ends, found)
-        rest = [k for k, n in enumerate(ends) if not n]
+                self._encode_joined(tokenizer, chosen[k:k + TOGETHER], words, found)
+        rest = [k for k, own in enumerate(letters) if not own]
         for k, e in zip(rest, self._tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False)):
             found[k] = e.ids
         lengths = np.fromiter(map(len, found), np.int64, len(found))
@@ -111,21 +113,17 @@ class WordTokenizer:
         self._seen = np.concatenate([self._seen, np.zeros(len(found), np.int64)])
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
 
-    def _encode_joined(self, tokenizer: Tokenizer, chosen: list[int], words: list[str], ends: list[int], found: list[list[int]]) -> None:
-        """Encode several words as one text and part the ids at the word-end marks."""
-        text = " ".join([words[k] if ends[k] == 1 else f"{words[k][:-1]} {words[k][-1]}" for k in chosen])
-        ids = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        marks = np.flatnonzero(self._ends_word[ids]) + 1
-        last = np.cumsum([ends[k] for k in chosen])
-        if len(marks) != last[-1]:
+    def _encode_joined(self, tokenizer: Tokenizer, chosen: list[int], words: list[str], found: list[list[int]]) -> None:
+        """Encode several words of letters as one text and part the ids at the word-end marks."""
+        ids = tokenizer.encode_batch_fast([" ".join([words[k] for k in chosen])], add_special_tokens=False)[0].ids
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1).tolist()
+        if len(ends) != len(chosen):
             # A letter whose lower case holds a mark is parted further. Then each word is encoded alone.
             for k in chosen:
                 found[k] = self._tokenizer.encode(words[k], add_special_tokens=False).ids
             return
-        at = 0
-        for k, stop in zip(chosen, marks[last - 1].tolist()):
-            found[k] = ids[at:stop]
-            at = stop
+        for k, start, end in zip(chosen, [0, *ends], ends):
+            found[k] = ids[start:end]
 
 
 _loaded: dict[str, WordTokenizer] = {}
