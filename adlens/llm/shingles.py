@@ -91,10 +91,9 @@ def run_hashes(hashes: np.ndarray, at: np.ndarray, lengths: np.ndarray) -> np.nd
     least, most = (int(f(lengths, initial=1)) for f in (np.min, np.max))
     padded = np.concatenate([hashes, np.zeros(most, np.uint64)])
     for k in range(most):
-        # Turning the sum between words keeps their order; a shorter run ends with zeros.
-        word = padded[at + k]
-        total = ((total << np.uint64(7)) | (total >> np.uint64(57))) * np.uint64(_BASE)
-        total += word if k < least else np.where(lengths > k, word, np.uint64(0))
+        # Turning the sum between words keeps their order. A run that has ended keeps its sum.
+        longer = ((total << np.uint64(7)) | (total >> np.uint64(57))) * np.uint64(_BASE) + padded[at + k]
+        total = longer if k < least else np.where(lengths > k, longer, total)
     return mixed(total)
 
 
