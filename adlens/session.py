@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,16 @@ def build_session(app_name: str = "adlens", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which all executors must share."""
+    """The folder named by ``spark.checkpoint.dir``, which all executors must share.
+
+    Only a session within one process (master ``local`` or ``local[n]``) gets a
+    temporary folder if none is set.
+    """
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         configured = sc.getConf().get("spark.checkpoint.dir")
+        if not configured and sc.master.partition("[")[0] == "local":
+            configured = tempfile.mkdtemp(prefix="adlens-checkpoint-")
         if not configured:
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
         sc.setCheckpointDir(configured)
