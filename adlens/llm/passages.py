@@ -2,7 +2,8 @@
 
 Line breaks don't show where a copied passage begins, so paragraphs are cut by content: a
 new one starts where the hash of a word and the next is the smallest among its neighbours.
-Copies of a passage are then cut alike, whatever surrounds them. A paragraph gets MinHash
+Copies of a passage are then cut alike, whatever surrounds them. Where a few words repeat
+over and over, all hashes tie, so such a stretch is a paragraph of its own. A paragraph gets MinHash
 keys over its five-word shingles, one a band, with bands enough for the recall wanted.
 Paragraphs of different documents that share a key are joined. Equal sets of shingles need
 no check; others are verified by their exact Jaccard similarity. Components of what is alike
@@ -31,7 +32,7 @@ from adlens.session import scratch_path, stored
 
 SHINGLE = 5
 #: A paragraph starts at the smallest hash among this many words on either side.
-REACH = 5
+REACH = 4
 MIN_WORDS = 20
 
 
@@ -45,10 +46,13 @@ def paragraph_starts(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     owner = np.repeat(np.arange(len(counts)), counts)
     local = run_hashes(hashes, np.arange(len(hashes)), np.full(len(hashes), 2))
     least = np.ones(len(hashes), bool)
+    again = np.zeros(len(hashes), bool)
     for k in range(1, REACH + 1):
         together = owner[k:] == owner[:-k]
+        again[k:] |= together & (local[k:] == local[:-k])
         least[k:] &= ~together | (local[k:] < local[:-k])
         least[:-k] &= ~together | (local[:-k] <= local[k:])
+    least[1:] |= again[1:] != again[:-1]
     least[(np.cumsum(counts) - counts)[counts > 0]] = True
     return np.flatnonzero(least)
 
@@ -108,7 +112,9 @@ def _variant_links(docs: DataFrame, colliding: DataFrame, similarity: float, fol
     by = profiles.groupBy("set_key").agg(F.min("doc_id").alias("mark"))
     named = links.join(by.select(F.col("set_key").alias("src"), F.col("mark").alias("a")), "src").join(
         by.select(F.col("set_key").alias("dst"), F.col("mark").alias("b")), "dst")
-    return named.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    # Paragraphs that repeat a shingle more or less often have equal sets but other marks.
+    equal = profiles.join(by, "set_key").where("doc_id != mark").select(F.col("mark").alias("src"), F.col("doc_id").alias("dst"))
+    return named.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(equal)
 
 
 def repeated_passages(docs: DataFrame, similarity: float = 0.8, min_words: int = MIN_WORDS) -> DataFrame:

@@ -138,6 +138,13 @@ def test_passages_are_found_inside_other_text(spark, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def test_stretches_of_one_word_are_passages(spark):
+    texts = [f"{made_up(50, 30)} {'la ' * 90}{made_up(51, 30)}", f"{made_up(52, 40)} {'la ' * 60}", "so " * 80]
+    rows = repeated_passages(table(spark, texts)).collect()
+    assert {r.doc_id for r in rows} == {0, 1}
+    assert all(r.n_words >= 50 for r in rows)
+
+
 def test_languages_are_told_apart(spark, empty):
     # Made-up languages: each draws its words from letters of its own.
     letters = {"aa": "abcde", "bb": "éèfgh", "cc": "mnopq"}
