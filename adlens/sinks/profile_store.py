@@ -3,18 +3,20 @@
 The store holds ``(user_id, tags, day)`` rows as Parquet, partitioned by
 ``day``. Writing one day's new profiles replaces, for that day only, the rows
 of the users that have a new profile; every other user and day survives.
-Only the written day's partition is read and rewritten.
+Only the written day is read and rewritten, as a new version in a folder of its
+own under ``_days``. Readers take each day's newest finished version, so a write
+that fails half-way changes nothing. Older versions stay until someone removes them.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from adlens.session import scratch_path
-
 TAG_LIST = T.ArrayType(T.StructType([
     T.StructField("tag", T.StringType()), T.StructField("weight", T.LongType()),
 ]))
@@ -61,37 +63,40 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+def _versions(spark: SparkSession, path: str, pattern: str) -> list[tuple[str, int]]:
+    """Day and number of the versions whose folders hold files that match ``pattern``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_days/*/{pattern}")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+    parts = [s.getPath().toString().rpartition("/_days/")[2].split("/") for s in fs.globStatus(hpath) or []]
+    return [(unquote(p[0].removeprefix("day_")), int(p[1])) for p in parts]
+
+
+def _version_path(path: str, day: str, version: int) -> str:
+    return f"{path}/_days/day_{quote(day, safe='')}/{version}"
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Read the store with its fixed schema, so ``day`` stays text."""
-    return spark.read.schema(STORE_SCHEMA).parquet(path)
+    reader = spark.read.schema(STORE_SCHEMA)
+    newest = dict(sorted(_versions(spark, path, "*/_SUCCESS")))
+    loaded = reader.parquet(path)
+    if not newest:
+        return loaded
+    others = loaded.where(~F.coalesce(F.col("day").isin(list(newest)), F.lit(False)))
+    return others.unionByName(reader.parquet(*(_version_path(path, d, v) for d, v in newest.items())))
 
 
 def upsert_daily_profiles(spark: SparkSession, profiles: DataFrame, day: str, path: str,
                           key: str = "user_id") -> None:
     """Create the store if absent, then replace each written ``(user, day)``.
 
-    The merged partition is first written to a staging folder under the
-    checkpoint root, then swapped in with a dynamic partition overwrite, so a
-    failure before the swap leaves the previous store readable.
+    The merged day is a new version, which counts once Spark has marked it
+    finished. Until then readers see the previous one.
     """
-    if not _exists(spark, path):
-        pack_profiles(profiles, day, key).select("user_id", "tags", "day")\
-            .write.partitionBy("day").parquet(path)
-        return
-    old_day = read_store(spark, path).where(F.col("day") == day)
-    merged = merge_day(old_day, profiles, day, key).select("user_id", "tags", "day")
-    staging = scratch_path(spark, "profile-upsert")
-    merged.write.parquet(staging)
-    try:
-        staged = spark.read.schema(STORE_SCHEMA).parquet(staging)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")\
-            .partitionBy("day").parquet(path)
-    finally:
-        _delete_own(spark, staging)
+    rows = pack_profiles(profiles, day, key)
+    if _exists(spark, path):
+        rows = merge_day(read_store(spark, path).where(F.col("day") == day), profiles, day, key)
+    version = 1 + max((v for d, v in _versions(spark, path, "*") if d == day), default=0)
+    rows.select("user_id", "tags", "day").write\
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")\
+        .parquet(_version_path(path, day, version))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-import pyspark.sql.functions as F
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -221,3 +221,18 @@ def test_day_partitioned_ingest_prunes_daily_reads(spark, tmp_dir):
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
     assert one_day.count() == log.where(F.substring("requestdate", 1, 10) == day).count()
+
+
+def test_a_failed_upsert_leaves_the_store_as_it_was(spark, tmp_path):
+    from adlens.sinks.profile_store import upsert_daily_profiles
+    store, day = str(tmp_path / "store"), "2026-03-01"
+    good = spark.createDataFrame([("IMa", "LC01", 1), ("IMb", "LC02", 2)], "user_id string, tag string, weight long")
+    upsert_daily_profiles(spark, good, day, store)
+    before = sorted(read_store(spark, store).collect())
+    failing = good.withColumn("weight", F.expr("if(user_id = 'IMb', raise_error('stopped'), 7L)"))
+    with pytest.raises(Exception, match="stopped"):
+        upsert_daily_profiles(spark, failing, day, store)
+    (tmp_path / "store" / "_days" / f"day_{day}" / "9").mkdir()  # what a killed job leaves
+    assert sorted(read_store(spark, store).collect()) == before
+    upsert_daily_profiles(spark, good.where("user_id = 'IMa'").withColumn("weight", F.lit(5)), day, store)
+    assert {r.user_id: r.tags[0].weight for r in read_store(spark, store).collect()} == {"IMa": 5, "IMb": 2}
