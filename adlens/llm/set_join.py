@@ -91,9 +91,12 @@ def candidate_clusters(profiles: DataFrame, percent: int) -> DataFrame:
     rank = F.greatest(F.lit(0), F.shiftright("token", SLICE_BITS) - (FIRST_SLICES - 1))
     held = tokens.join(shared, "token").groupBy("set_key").agg(
         F.sort_array(F.collect_set(F.struct(rank.alias("rank"), "holders", "token"))).alias("held"))
+    # Every text gives its first slices whole, so what is not shared there is in no other text. In
+    # a later slice a partner may hold it without having given it, so there nothing is left out.
+    whole = F.size(F.filter("tokens", lambda t: t < FIRST_SLICES << SLICE_BITS))
     sizes = profiles.where("set_key is not null").groupBy("set_key").agg(
-        F.first("n_shingles").alias("n"), F.first(F.size("tokens")).alias("given"))
-    needed = F.expr(f"n - ceil({percent} * n / 100d) + 1 - (given - size(held))").cast("int")
+        F.first("n_shingles").alias("n"), F.first(whole).alias("given"))
+    needed = F.expr(f"n - ceil({percent} * n / 100d) + 1 - (given - size(filter(held, h -> h.rank = 0)))").cast("int")
     keys = stored(held.join(sizes, "set_key").withColumn("needed", needed).where("needed > 0")
                   .select("set_key", F.explode(F.expr("slice(held.token, 1, needed)")).alias("token")), f"{folder}/keys")
     firsts = stored(keys.groupBy("token").agg(F.min("set_key").alias("first")), f"{folder}/firsts")

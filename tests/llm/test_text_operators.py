@@ -71,6 +71,20 @@ def test_similar_texts_match_brute_force(spark, empty):
     assert similar_text_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent, size", [(85, 4), (80, 5)])
+def test_short_similar_texts_match_brute_force(spark, percent, size):
+    rng = random.Random(percent)
+    texts = []
+    for k in range(600):
+        own = made_up(k, rng.randrange(5, 31)).split()
+        at = rng.randrange(len(own))
+        end = rng.choice([0, len(own)])
+        texts += [own, own[:at] + ["x"] + own[at + 1:], own[:at] + own[at + 1:], own[:end] + ["y"] + own[end:]]
+    texts = [" ".join(t) for t in texts]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_text_groups(table(spark, texts), percent, size).collect()}
+    assert got == dict(enumerate(jaccard_groups(texts, percent, size)))
+
+
 def test_a_run_hashes_alike_whatever_stands_beside_it():
     pair = words(pa.array(["a b"]))
     both = words(pa.array(["a b", made_up(1, 20)]))
