@@ -44,7 +44,9 @@ def bands_for(similarity: float, recall: float = 0.95) -> int:
 def paragraph_starts(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Indexes of the words that begin a paragraph."""
     owner = np.repeat(np.arange(len(counts)), counts)
-    local = run_hashes(hashes, np.arange(len(hashes)), np.full(len(hashes), 2))
+    lengths = np.full(len(hashes), 2)
+    lengths[np.cumsum(counts)[counts > 0] - 1] = 1  # the last word has no next one; what follows is another text
+    local = run_hashes(hashes, np.arange(len(hashes)), lengths)
     least = np.ones(len(hashes), bool)
     again = np.zeros(len(hashes), bool)
     for k in range(1, REACH + 1):

@@ -20,7 +20,7 @@ from adlens.llm.decontaminate import benchmark_overlap, without_passages
 from adlens.llm.language import UNDETERMINED, fit, identified
 from adlens.llm.line_dedup import LineIndex
 from adlens.llm.packing import pack, pack_documents
-from adlens.llm.passages import repeated_passages
+from adlens.llm.passages import paragraph_starts, repeated_passages
 from adlens.llm.set_join import similar_text_groups
 from adlens.llm.shingles import shingles, words
 from adlens.llm.token_store import read_token_files, write_token_files
@@ -152,6 +152,17 @@ def test_passages_are_found_inside_other_text(spark, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def test_equal_texts_are_cut_alike_whatever_follows_them():
+    for k in range(100):
+        text = made_up(k, 20 + k % 16)
+        alone = words(pa.array([text]))
+        batch = words(pa.array([text, made_up(1000 + k, 5), "", text, None, text]))
+        starts, first = paragraph_starts(batch.hashes, batch.counts), np.cumsum(batch.counts) - batch.counts
+        for row in (0, 3, 5):
+            own = starts[(starts >= first[row]) & (starts < first[row] + batch.counts[row])] - first[row]
+            assert own.tolist() == paragraph_starts(alone.hashes, alone.counts).tolist()
+
+
 def test_stretches_of_one_word_are_passages(spark):
     texts = [f"{made_up(50, 30)} {'la ' * 90}{made_up(51, 30)}", f"{made_up(52, 40)} {'la ' * 60}", "so " * 80]
     rows = repeated_passages(table(spark, texts)).collect()
