@@ -2,11 +2,11 @@
 
 Documents longer than a sequence are cut into pieces of its length; nothing else is
 cut. The pieces are then dealt at random into shards that one task packs each, by
-bin completion (Korf 2002): the largest piece left opens a sequence, and the search
-enumerates the fillings around it that no other filling dominates, pruned by the
-waste that the best one so far leaves. Best-fit decreasing gives the incumbent; a
-shard's last pieces, where fillings run short, are packed by branch and bound. A shard
-holds tens of thousands of pieces, so the shards cost a sequence each at most.
+bin completion (Korf 2002): the largest piece left opens a sequence, and the filling
+around it that wastes least, of any number of pieces, completes it. Best-fit decreasing
+gives the incumbent; if it wastes anything, pairs are tried, then all sums that the pieces
+left can reach. A completed sequence is final, but a shard's last pieces, where fillings
+run short, are packed by branch and bound.
 
 Null or empty texts are one piece with the end id alone. Rows with the same
 ``doc_id`` are documents of their own. An empty table gives no pieces.
@@ -61,11 +61,34 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity: i
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
+def _fullest(sizes: list[int], counts: dict[int, int], room: int) -> list[int]:
+    """The sizes with the greatest sum within ``room``; of several such fillings, that of the
+    largest pieces, which no other dominates."""
+    sizes = sizes[:bisect_right(sizes, room)]
+    reached, within = [1], (1 << room + 1) - 1  # bit n: pieces of the sizes so far can fill n
+    for size in sizes:
+        sums, left, step = reached[-1], min(counts[size], room // size), 1
+        while left:
+            step = min(step, left)
+            sums |= sums << step * size & within
+            left, step = left - step, 2 * step
+        reached.append(sums)
+    left, chosen = reached.pop().bit_length() - 1, []
+    while sizes:
+        size, before = sizes.pop(), reached.pop()
+        number = min(counts[size], left // size)
+        while not before >> left - number * size & 1:
+            number -= 1
+        chosen += [size] * number
+        left -= number * size
+    return chosen
+
+
 def _filling(sizes: list[int], counts: dict[int, int], room: int) -> list[int]:
     """The sizes that fill ``room`` best next to the largest piece.
 
-    Fillings of one piece come first, then of two, then best-fit ones; a filling is
-    dominated, and never tried, if a larger piece fits in place of its first.
+    The best-fit filling comes first, then those of two pieces, then all others; the first
+    that wastes nothing is taken.
     """
     k = bisect_right(sizes, room)
     if not k:
@@ -95,12 +118,28 @@ def _filling(sizes: list[int], counts: dict[int, int], room: int) -> list[int]:
             j -= 1
         if j and rest - sizes[j - 1] < waste:
             best, waste = [first, sizes[j - 1]], rest - sizes[j - 1]
+    if waste and sum(fullest := _fullest(sizes, counts, room)) > room - waste:
+        return fullest
     return best
 
 
-def _tail(sizes: list[int], capacity: int) -> list[list[int]]:
-    """Branch and bound over few pieces: each opens a sequence or joins an open one."""
-    order = sorted(sizes, reverse=True)
+def _take_next(sizes: list[int], counts: dict[int, int], capacity: int) -> list[int]:
+    """Take the largest piece and those that fill its sequence out of ``sizes`` and ``counts``."""
+    largest = sizes[-1]
+    counts[largest] -= 1  # it is in the sequence already
+    filling = [largest, *_filling(sizes if counts[largest] else sizes[:-1], counts, capacity - largest)]
+    counts[largest] += 1
+    for size in filling:
+        counts[size] -= 1
+        if not counts[size]:
+            sizes.remove(size)
+    return filling
+
+
+def _tail(completed: list[list[int]], capacity: int) -> list[list[int]]:
+    """Branch and bound over the few pieces of ``completed``, sequences to improve on: each piece
+    opens a sequence or joins an open one."""
+    order = sorted((s for b in completed for s in b), reverse=True)
     best: list[list[int]] = []
     for size in order:  # best fit decreasing
         fits = [b for b in best if sum(b) + size <= capacity]
@@ -108,6 +147,7 @@ def _tail(sizes: list[int], capacity: int) -> list[list[int]]:
             max(fits, key=sum).append(size)
         else:
             best.append([size])
+    best = min(completed, best, key=len)
     least, nodes = -(-sum(order) // capacity), 0
     stack: list[tuple[int, list[list[int]]]] = [(0, [])]
     after = [sum(order[k:]) for k in range(len(order) + 1)]
@@ -136,28 +176,17 @@ def pack(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.
     distinct = sizes.tolist()
     left = len(lengths)
     sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-    made = 0
-
-    def place(filling: list[int]) -> None:
-        nonlocal made, left
+    fillings, last = [], []
+    while distinct:
+        own = fillings if left > TAIL_PIECES else last
+        own.append(_take_next(distinct, counts, capacity))
+        left -= len(own[-1])
+    for made, filling in enumerate(fillings + _tail(last, capacity)):
         at = 0
         for size in filling:
             piece = waiting[size].pop()
-            counts[size] -= 1
-            if not counts[size]:
-                distinct.remove(size)
             sequence[piece], offset[piece] = made, at
             at += size
-        made, left = made + 1, left - len(filling)
-
-    while left > TAIL_PIECES:
-        largest = distinct[-1]
-        counts[largest] -= 1  # it is in the sequence already
-        filling = _filling(distinct if counts[largest] else distinct[:-1], counts, capacity - largest)
-        counts[largest] += 1
-        place([largest, *filling])
-    for filling in _tail([s for s in distinct for _ in range(counts[s])], capacity):
-        place(filling)
     return sequence, offset
 
 

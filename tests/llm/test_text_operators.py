@@ -244,6 +244,13 @@ def test_packing_is_close_to_the_least_number_of_sequences():
     assert sequence.max() + 1 <= -(-lengths.sum() // 2048) + 2
 
 
+def test_packing_fills_sequences_with_three_and_more_pieces():
+    for lengths in ([1000] * 20 + [350] * 20 + [349] * 40, [1001] * 50 + [300] * 100 + [149] * 150):
+        sequence, _ = pack(np.array(lengths))
+        assert np.bincount(sequence, lengths).max() <= 2048
+        assert sequence.max() + 1 == -(-sum(lengths) // 2048)
+
+
 def test_pipeline_stages_keep_all_columns(spark, tmp_dir):
     item = made_up(1, 30)
     texts = [made_up(k + 10, 150) for k in range(12)]
