@@ -29,7 +29,8 @@ from adlens.llm.shingles import mixed
 from adlens.operators.graph import connected_components
 from adlens.session import scratch_path, stored
 
-#: Filters a vector passes. At a cosine of 0.98 fewer than one pair in 100,000 shares none of 24.
+#: Filters a vector passes. A pair at a cosine of 0.98 that shares none of them is missed: at most one of
+#: 100,000 random pairs with books of up to 1,024 entries, but two or three in 10,000 with 8,192.
 CAPS = 24
 #: Entries of a half's book: enough for ten times as many directions as vectors pass, up to a limit.
 MOST_ENTRIES = 1 << 13
