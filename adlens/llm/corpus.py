@@ -10,16 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm.byte_bpe import with_byte_ids, with_decoded_bytes
 from adlens.llm.cap_filters import near_duplicate_vectors
 from adlens.llm.decontaminate import benchmark_overlap
 from adlens.llm.language import fit, identified
 from adlens.llm.line_dedup import LineIndex
 from adlens.llm.packing import pack_documents
 from adlens.llm.passages import repeated_passages
+from adlens.llm.ranked_search import index_texts, search
 from adlens.llm.set_join import similar_text_groups
 from adlens.llm.token_store import read_token_files, write_token_files
 from adlens.llm.warc import read_archives, write_archives
-from adlens.session import scratch_path
+from adlens.session import scratch_path, stored
 from adlens.sources.tables import read_table
 
 
@@ -79,3 +81,18 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find passages that documents have in common."""
     return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def byte_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document byte by byte, decode the ids again, and digest both."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256)
+    return with_decoded_bytes(with_byte_ids(docs)).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the twenty documents that match each benchmark item best."""
+    index = stored(index_texts(read_table(spark, data_dir, "documents")), scratch_path(spark, "search-index"))
+    return search(index, read_table(spark, data_dir, "benchmark"), k=20)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from adlens.llm.batches import pieces
 from adlens.llm.token_store import with_end
 from adlens.llm.tokens import tokenizer
+from adlens.session import scratch_path, stored
 
 CAPACITY = 2048
 END_ID = 0
@@ -192,7 +193,8 @@ def pack(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.
 
 def pack_pieces(cut: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length``."""
-    cut = cut.checkpoint()  # encoding is the costly part; the packing tasks start from its result
+    # Encoding is the costly part; the packing tasks start from its result.
+    cut = stored(cut, scratch_path(cut.sparkSession, "token-pieces"))
     shards = max(1, -(-cut.count() // shard_pieces))
 
     def pack_shard(rows: pd.DataFrame) -> pd.DataFrame:

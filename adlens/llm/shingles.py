@@ -1,9 +1,9 @@
 """Hashing the words and shingles of whole Arrow columns with numpy.
 
-Words are maximal runs of a set of bytes, compared with A-Z in lower case. A word's
-hash is a polynomial over its bytes modulo 2^64, mixed; a shingle's hash combines
-those of its words in order. Sets of such hashes stand for sets of shingles: two
-different shingles share one of the 2^64 values with negligible chance.
+Words are maximal runs of a set of bytes, compared with A-Z in lower case if wanted. A word's
+hash chains its bytes, eight at a time, through a mixing function; a shingle's hash
+combines those of its words in order. Sets of such hashes stand for sets of shingles:
+two different shingles share one of the 2^64 values with negligible chance.
 """
 
 from __future__ import annotations
@@ -12,15 +12,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from adlens.llm.batches import text_bytes, within
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_VALUES = np.random.default_rng(20_260_301).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: Bytes with A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
+#: Longer words are hashed one by one.
+_LONG_WORD = 256
 
 
 def word_bytes(separators: bytes) -> np.ndarray:
@@ -42,12 +43,29 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers
-    if len(_powers[0]) < n:
-        size = max(n, 1 << 16)
-        _powers = tuple(np.cumprod(np.r_[np.uint64(1), np.full(size - 1, b, np.uint64)], dtype=np.uint64) for b in (_BASE, _INVERSE))
-    return _powers
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte strings of ``data`` from each of ``starts`` to its end; none may be empty."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    lengths = ends - starts
+    # The number of bytes comes first, so that zero bytes at the end count.
+    hashes = mixed(lengths.astype(np.uint64) * np.uint64(_BASE) ^ _first_bytes(eights[starts], lengths))
+    more = np.flatnonzero(lengths > 8)
+    for k in more[lengths[more] > _LONG_WORD].tolist():
+        hashes[k] = xxhash.xxh3_64_intdigest(data[starts[k]:ends[k]])
+    more = more[lengths[more] <= _LONG_WORD]
+    done = 8
+    while len(more):
+        part = _first_bytes(eights[starts[more] + done], lengths[more] - done)
+        hashes[more] = mixed(hashes[more] * np.uint64(_BASE) + part)
+        done += 8
+        more = more[lengths[more] > done]
+    return hashes
+
+
+def _first_bytes(eights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Values of eight bytes with all but the first ``lengths`` set to zero."""
+    unused = np.uint64(8) * (np.uint64(8) - np.minimum(lengths, 8).astype(np.uint64))
+    return eights << unused
 
 
 class Words(NamedTuple):
@@ -60,29 +78,32 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
-def words(texts: pa.Array, table: np.ndarray = SPACED) -> Words:
-    """Hash the words of each text; a null text has none."""
-    raw, bounds = text_bytes(texts)
-    low = _LOWER[raw]
-    inside = np.zeros(len(raw) + 1, bool)
-    inside[:-1] = table[low]
-    opens = inside[:-1].copy()
-    opens[1:] &= ~inside[:-2]
+def spans(inside: np.ndarray, bounds: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where words start and end, and words per text.
+
+    ``inside`` tells which bytes belong to words and ``bounds`` where texts start; a word
+    also starts at each of ``cuts``.
+    """
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
     firsts = bounds[:-1][bounds[:-1] < bounds[1:]]
     opens[firsts] = inside[firsts]  # a text's first word may touch the text before it
+    if cuts is not None:
+        opens[cuts] = True
+    closes = inside.copy()
+    closes[:-1] &= ~inside[1:] | opens[1:]
     starts = np.flatnonzero(opens)
-    counts = np.diff(np.searchsorted(starts, bounds))
-    if not len(starts):
-        return Words(np.empty(0, np.uint64), counts, starts, starts)
-    closes = inside[:-1] & ~inside[1:]
-    closes[firsts[1:] - 1] = inside[firsts[1:] - 1]
-    closes[-1] = inside[len(raw) - 1]
-    powers, inverses = _power_tables(len(raw))
-    values = np.where(table, _VALUES, np.uint64(0))[low]
-    values *= powers[:len(raw)]
-    hashes = np.add.reduceat(values, starts) * inverses[starts]
+    return starts, np.flatnonzero(closes) + 1, np.diff(np.searchsorted(starts, bounds))
+
+
+def words(texts: pa.Array, table: np.ndarray = SPACED, fold: bool = True) -> Words:
+    """Hash the words of each text; a null text has none. ``fold`` takes A-Z in lower case."""
+    data, bounds = text_bytes(texts)
+    if fold:
+        data = LOWER[data]
+    starts, ends, counts = spans(table[data], bounds)
     origin = np.repeat(bounds[:-1], counts)
-    return Words(mixed(hashes), counts, starts - origin, np.flatnonzero(closes) + 1 - origin)
+    return Words(hash_spans(data, starts, ends), counts, starts - origin, ends - origin)
 
 
 def run_hashes(hashes: np.ndarray, at: np.ndarray, lengths: np.ndarray) -> np.ndarray:
