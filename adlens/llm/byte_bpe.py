@@ -15,9 +15,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +23,16 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.tokens import tokenizer_file
+from adlens.llm.batches import pieces, text_bytes
+from adlens.llm.tokens import TOGETHER, Encoded, RememberedIds, tokenizer_file
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: What the rank file's tokens were made of: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters encoded at once, where a text has a place to cut.
-PART_LENGTH = 1 << 16
 
+_BLANK = np.isin(np.arange(256), [9, 10, 13, 32])
 #: White space as the pattern means it, where it is long.
 _LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
-_BOUNDARY = re.compile(r"\S(?=[ \t\r\n])")
 
 
 @lru_cache(maxsize=4)
@@ -46,33 +43,68 @@ def encoding(ranks: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(ranks), pat_str=pattern, mergeable_ranks=merges, special_tokens={})
 
 
-def parts(text: str, length: int = PART_LENGTH) -> Iterator[str]:
-    """Cut a text at white space so that its parts have the ids of the whole."""
-    start = 0
-    while len(text) - start > length and (cut := _BOUNDARY.search(text, start + length)):
-        yield text[start:cut.end()]
-        start = cut.end()
-    yield text[start:]
-
-
 def encode_text(ranks: str, text: str, pattern: str = SPLIT_PATTERN) -> list[int]:
-    """The ids of a text of any length."""
+    """The ids of a text, which may hold white space of any length."""
     encoder = encoding(ranks, pattern)
     ids, start = [], 0
     for blank in _LONG_BLANK.finditer(text):
-        for part in parts(text[start:blank.start()]):
-            ids += encoder.encode_ordinary(part)
+        ids += encoder.encode_ordinary(text[start:blank.start()])
         # The last blank belongs to what follows, if anything does.
         start = blank.end() - (blank.end() < len(text))
         ids += encoding(ranks, r"\s+").encode_ordinary(text[blank.start():start])
-    for part in parts(text[start:]):
-        ids += encoder.encode_ordinary(part)
-    return ids
+    return ids + encoder.encode_ordinary(text[start:])
 
 
-def _lists(rows: list[list[int]]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.fromiter(chain.from_iterable(rows), np.int32, offsets[-1])))
+def parts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where texts can be cut without a change of their ids: starts, ends and parts per text.
+
+    The pattern may match white space only by itself or ahead of other signs.
+    """
+    blank = np.flatnonzero(_BLANK[data])
+    blank = blank[blank > 2]
+    third, second, before = (data[blank - k] for k in (3, 2, 1))
+    # Beyond ASCII, white space begins with one of these bytes; so does much else, which is not cut off.
+    signs = (before > 32) & (before < 127) | (before > 127) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    opens = np.zeros(len(data), bool)
+    opens[blank[signs]] = opens[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
+    starts = np.flatnonzero(opens)
+    return starts, np.append(starts[1:], len(data)), np.diff(np.searchsorted(starts, bounds))
+
+
+class ByteEncoder:
+    """Encodes batches of texts, new parts only."""
+
+    def __init__(self, ranks: str, pattern: str = SPLIT_PATTERN):
+        self._ranks, self._pattern = ranks, pattern
+        self._encoder = encoding(ranks, pattern)
+        self._sizes = np.zeros(self._encoder.max_token_value + 1, np.int64)
+        for token in self._encoder.token_byte_values():
+            self._sizes[self._encoder.encode_single_token(token)] = len(token)
+        self._known = RememberedIds(self._encoded)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts back to back, and each text's number of ids. Null is empty."""
+        data, bounds = text_bytes(texts)
+        return self._known.of(data, *parts(data, bounds))
+
+    def _encoded(self, new: list[bytes]) -> Encoded:
+        joined = [k for k, part in enumerate(new) if part[0] < 33 and 32 < part[-1] < 127 and len(part) < 1000 and _BLANK[part[0]]]
+        # These can stand side by side in one text, whose ids are parted by the bytes they stand for.
+        for k in range(0, len(joined), TOGETHER):
+            chosen = joined[k:k + TOGETHER]
+            own = [new[k] for k in chosen]
+            ids = np.array(self._encoder.encode_ordinary(b"".join(own).decode()), np.uint32)
+            ends = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum(list(map(len, own)))) + 1
+            yield chosen, ids, np.diff(ends, prepend=0)
+        for k in set(range(len(new))) - set(joined):
+            ids = np.array(encode_text(self._ranks, new[k].decode(), self._pattern), np.uint32)
+            yield [k], ids, np.array([len(ids)])
+
+
+@lru_cache(maxsize=2)
+def byte_encoder(ranks: str, pattern: str) -> ByteEncoder:
+    """The worker's encoder, with what it remembers."""
+    return ByteEncoder(ranks, pattern)
 
 
 def with_byte_ids(docs: DataFrame, ranks: str | None = None, pattern: str = SPLIT_PATTERN,
@@ -85,8 +117,11 @@ def with_byte_ids(docs: DataFrame, ranks: str | None = None, pattern: str = SPLI
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        path = ranks or tokenizer_file(RANKS)
-        return _lists([encode_text(path, t.as_py() or "", pattern) for t in texts])
+        encoder = byte_encoder(ranks or tokenizer_file(RANKS), pattern)
+        found = [encoder.encode(piece.column("text")) for piece in pieces(pa.RecordBatch.from_arrays([texts], ["text"]))]
+        offsets = np.cumsum(np.concatenate([[0], *(counts for _, counts in found)])).astype(np.int32)
+        every = np.concatenate([np.empty(0, np.uint32), *(own for own, _ in found)])
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(every.view(np.int32)))
 
     return docs.withColumn(ids, encode(text))
 

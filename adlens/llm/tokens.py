@@ -3,12 +3,14 @@
 A tokenizer that splits texts at white space before it merges characters gives a
 word the same ids wherever it stands. So each worker encodes a word once and keeps
 its ids, which is several times faster than encoding whole texts.
+
+The words to remember are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -25,46 +27,24 @@ REMEMBERED_WORDS = 600_000
 TOGETHER = 256
 
 
-class WordTokenizer:
-    """Encodes batches of texts exactly as the tokenizer file says, without special tokens.
+#: Some of a list of new words by number, their ids back to back, and ids per word.
+Encoded = Iterator[tuple[list[int], np.ndarray, np.ndarray]]
 
-    ``path`` names a tokenizer of the ``tokenizers`` library that lower-cases, whose
-    pre-tokenizer drops white space and whose BPE marks word ends with a suffix.
-    """
 
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        suffix = self._tokenizer.model.end_of_word_suffix
-        self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        # For words of lower-case ASCII letters, which need neither changing nor parting.
-        self._plain = Tokenizer.from_file(path)
-        self._plain.normalizer = normalizers.Sequence([])
-        self._plain.pre_tokenizer = pre_tokenizers.Sequence([
-            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+class RememberedIds:
+    """The token ids of words; ``encode`` gives those of words that are new."""
+
+    def __init__(self, encode: Callable[[list[bytes]], Encoded]):
+        self._encode = encode
         # By hash of a word, in order: where its ids start, how many they are, and how often it came.
         self._hashes = np.empty(0, np.uint64)
         self._starts, self._lengths, self._seen = (np.empty(0, np.int64) for _ in range(3))
         self._ids = np.empty(0, np.uint32)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts back to back, and each text's number of ids. Null is empty."""
+    def of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words of ``data`` back to back, and ids per text; ``counts`` are words per text."""
         if len(self._hashes) > REMEMBERED_WORDS:
             self._forget()
-        data, bounds = text_bytes(texts)
-        # Lower-casing A-Z first changes nothing unless a combining mark (lead bytes CC, CD) may join a capital.
-        if not ((data == 0xCC) | (data == 0xCD)).any():
-            data = LOWER[data]
-        # Both are white space to the tokenizer; any other kind stays inside a word and is dropped there.
-        blank = (data == 32) | (data == 10)
-        # The tokenizer parts a full stop or comma from the letter before it. Done here where either
-        # ends a word, this leaves fewer different words to learn.
-        stops = np.flatnonzero((data == 44) | (data == 46))
-        before, after = np.r_[np.uint8(0), data][stops], np.r_[blank, True][stops + 1]
-        after |= np.isin(stops + 1, bounds)
-        letter = ((before | 32) >= 97) & ((before | 32) <= 122) & ~np.isin(stops, bounds)
-        starts, ends, counts = spans(~blank, bounds, stops[letter & after])
         hashes, first, place = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
         at = np.searchsorted(self._hashes, hashes)
         new = np.ones(len(hashes), bool)
@@ -92,10 +72,9 @@ class WordTokenizer:
 
     def _learn(self, new: list[bytes], hashes: np.ndarray, at: np.ndarray) -> None:
         """Store the ids of new words at their places among the known ones."""
-        words = b" ".join(new).decode().split(" ")
-        starts, lengths = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        starts, lengths = np.empty(len(new), np.int64), np.empty(len(new), np.int64)
         pool, size = [self._ids], len(self._ids)
-        for chosen, ids, counts in self._encoded(words):
+        for chosen, ids, counts in self._encode(new):
             starts[chosen], lengths[chosen] = size + np.cumsum(counts) - counts, counts
             pool.append(ids)
             size += len(ids)
@@ -105,8 +84,45 @@ class WordTokenizer:
         self._hashes = np.insert(self._hashes, at, hashes)
         self._ids = np.concatenate(pool)
 
-    def _encoded(self, words: list[str]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
-        """Some of the words by number, their ids back to back, and ids per word."""
+
+class WordTokenizer:
+    """Encodes batches of texts exactly as the tokenizer file says, without special tokens.
+
+    ``path`` names a tokenizer of the ``tokenizers`` library that lower-cases, whose
+    pre-tokenizer drops white space and whose BPE marks word ends with a suffix.
+    """
+
+    def __init__(self, path: str):
+        self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        suffix = self._tokenizer.model.end_of_word_suffix
+        self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        # For words of lower-case ASCII letters, which need neither changing nor parting.
+        self._plain = Tokenizer.from_file(path)
+        self._plain.normalizer = normalizers.Sequence([])
+        self._plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self._known = RememberedIds(self._encoded)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts back to back, and each text's number of ids. Null is empty."""
+        data, bounds = text_bytes(texts)
+        # Lower-casing A-Z first changes nothing unless a combining mark (lead bytes CC, CD) may join a capital.
+        if not ((data == 0xCC) | (data == 0xCD)).any():
+            data = LOWER[data]
+        # Both are white space to the tokenizer; any other kind stays inside a word and is dropped there.
+        blank = (data == 32) | (data == 10)
+        # The tokenizer parts a full stop or comma from the letter before it. Done here where either
+        # ends a word, this leaves fewer different words to learn.
+        stops = np.flatnonzero((data == 44) | (data == 46))
+        before, after = np.r_[np.uint8(0), data][stops], np.r_[blank, True][stops + 1]
+        after |= np.isin(stops + 1, bounds)
+        letter = ((before | 32) >= 97) & ((before | 32) <= 122) & ~np.isin(stops, bounds)
+        return self._known.of(data, *spans(~blank, bounds, stops[letter & after]))
+
+    def _encoded(self, new: list[bytes]) -> Encoded:
+        words = b" ".join(new).decode().split(" ")
         plain, letters, rest = [], [], []
         for k, word in enumerate(words):
             (rest if not word.isalpha() else plain if word.isascii() and word.islower() else letters).append(k)

@@ -2,9 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from adlens.llm.byte_bpe import RANKS, encode_text, encoding, parts, with_byte_ids, with_decoded_bytes
+from adlens.llm.byte_bpe import RANKS, SPLIT_PATTERN, ByteEncoder, encode_text, encoding, with_byte_ids, with_decoded_bytes
 from adlens.llm.tokens import tokenizer_file
 
 
@@ -13,14 +14,18 @@ def encoder():
     return encoding(tokenizer_file(RANKS))
 
 
-def test_parts_have_the_ids_of_the_whole_text(encoder):
+def test_ids_are_those_of_the_library(encoder):
     rng = random.Random(3)
-    signs = ["a", "Re", "'", "s", "'ll", "7", "½", " ", "  ", "\n", "\t", "　", "\x1c", "\x85", "!", "é", "é", "猫", "🙂", "<|endoftext|>"]
-    for _ in range(400):
-        text = "".join(rng.choices(signs, k=rng.randrange(60)))
-        cut = list(parts(text, 5))
-        assert "".join(cut) == text
-        assert [i for p in cut for i in encoder.encode_ordinary(p)] == encoder.encode_ordinary(text)
+    signs = ["a", "Re", "'", "s", "'ll", "7", "½", " ", " ", "  ", "\n", "\t", "\r", "　", "\xa0", "\u2003", "\x1c", "\x85", "!", "é", "à", "猫",
+             "’", "🙂", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(60))) for _ in range(3000)] + [None, "", " ", "a", "\n\na"]
+    remembering = ByteEncoder(tokenizer_file(RANKS), SPLIT_PATTERN)
+    for k in range(0, len(texts), 500):
+        own = texts[k:k + 500]
+        ids, counts = remembering.encode(pa.array(own, pa.string()))
+        ids = iter(ids.tolist())
+        for text, n in zip(own, counts, strict=True):
+            assert [next(ids) for _ in range(n)] == encoder.encode_ordinary(text or ""), repr(text)
 
 
 def test_long_white_space(encoder):
