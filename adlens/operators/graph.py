@@ -67,14 +67,16 @@ def _small_star(e: DataFrame, mins: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every ``a`` has one edge and no ``b`` is itself an ``a``."""
-    children = e.select(F.col("a").alias("child")).distinct()
-    stats = e.join(children, e["b"] == children["child"], "left").agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.count("child").alias("deep"),
-        F.count_distinct("a").alias("children"),
-    ).first()
-    return stats["deep"] == 0 and stats["edges"] == stats["children"]
+    """True when every ``a`` has one edge and no ``b`` is itself an ``a``.
+
+    Both ends of each edge are counted per node, within each task first, so that a hub
+    costs one row per task.
+    """
+    ends = e.select(F.inline(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up > 1 or (up = 1 and down = 1)").isEmpty()
 
 
 def _stars(oriented: DataFrame, max_rounds: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Taggers: each log row yields tags for its user, each of weight 1.
+"""Taggers: each log row yields tags for its user, each with a weight.
 
 Tag families (the prefix is part of the tag):
 
@@ -12,17 +12,25 @@ Tag families (the prefix is part of the tag):
 * ``region``: ``ZP`` + province and ``ZC`` + city, when not blank.
 * ``business_area``: each cached business area of the row's geohash cell.
 
-The keyword and business-area families look their candidates up in the stop
-words and the area cache. :func:`tag_rows` keeps every tag of every row;
-:func:`user_tag_weights` sums them.
+Built-in tags weigh 1. Users add taggers of their own, which may set other weights:
+
+* a Column giving a row's tags as ``array<string>``, each weighing 1, or as
+  ``array<struct<tag: string, weight: bigint>>``;
+* a :class:`TableTagger`, for what takes Python code.
+
+Null tags count nowhere, null weights as 0. :func:`tag_rows` keeps every tag of
+every row; :func:`user_tag_weights` sums them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.udtf import UserDefinedTableFunction
 
 from adlens.functions.geohash import in_china_bounds, with_geohash
 from adlens.functions.numbers import parse_double_text
@@ -42,10 +50,6 @@ CARRIER_OTHER = "D00030004"
 
 KEYWORD_SEPARATOR = r"\|"
 
-# Kinds of tag candidates, kept as small integers in the shuffled rows.
-KIND_TAG = 0        # a finished tag
-KIND_KEYWORD = 1    # a keyword item awaiting the stop-word check
-KIND_CELL = 2       # a geohash cell awaiting the business-area lookup
 KEYWORD_MIN_UNITS = 3
 KEYWORD_MAX_UNITS = 8
 
@@ -118,10 +122,6 @@ def with_row_cell(log: DataFrame, out: str = "_cell") -> DataFrame:
     return with_geohash(parsed, "_lon", "_lat", out, 6).drop("_lon", "_lat")
 
 
-def _kind(code: int) -> Column:
-    return F.lit(code).cast("tinyint").alias("kind")
-
-
 _COLUMN_TAGGERS = {
     "ad_slot": ad_slot_tags,
     "channel": channel_tags,
@@ -131,94 +131,108 @@ _COLUMN_TAGGERS = {
 }
 
 
-_CANDIDATE = "array<struct<kind:tinyint,value:string>>"
+_CANDIDATES = "array<struct<value:string,weight:bigint,keyword:boolean>>"
 
 
-def tag_candidates(log: DataFrame, families: Iterable[str], user: Column,
-                   custom: Iterable[Column] = ()) -> DataFrame:
-    """Explode each row into ``(user_id, kind, value)`` candidates.
+class TableTagger(NamedTuple):
+    """A user-written table function (``pyspark.sql.functions.udtf``) that yields the columns
+    ``tag`` and ``weight`` for the values of ``columns`` of each log row."""
 
-    ``kind`` is :data:`KIND_TAG` for finished tags, :data:`KIND_KEYWORD` for
-    keyword items awaiting the stop-word check and :data:`KIND_CELL` for a
-    geohash cell awaiting the area lookup. ``custom`` adds user-written
-    taggers: each is a Column expression giving the row's tags as
-    ``array<string>`` (null or empty for none).
+    function: UserDefinedTableFunction
+    columns: tuple[str, ...]
 
-    Every family contributes fixed slots (null when it emits nothing) to one
-    array, built without lambda functions so the whole step stays in
-    generated code; empty slots and untaggable keywords are dropped after the
-    explode.
-    """
-    families = list(families)
-    unknown = set(families) - set(ALL_FAMILIES)
-    if unknown:
-        raise ValueError(f"unknown tag families: {sorted(unknown)}")
-    slots = []
-    for fam in families:
-        if fam in _COLUMN_TAGGERS:
-            slots += [F.struct(_kind(KIND_TAG), t.alias("value")) for t in _COLUMN_TAGGERS[fam]()]
-    if "business_area" in families:
-        log = with_row_cell(log)
-        slots.append(F.struct(_kind(KIND_CELL), F.col("_cell").alias("value")))
-    parts = [F.array(*slots)] if slots else []
-    for c in custom:
-        tags = F.coalesce(c, F.array().cast("array<string>"))
-        parts.append(_tagged_list(tags, KIND_TAG))
-    if "keyword" in families:
-        items = F.coalesce(keyword_items(), F.array().cast("array<string>"))
-        parts.append(_tagged_list(items, KIND_KEYWORD))
-    candidates = log.select(user.alias("user_id"), F.inline(F.concat(*parts)))
-    keep = F.col("value").isNotNull()
-    if "keyword" in families:
-        keep = keep & ((F.col("kind") != KIND_KEYWORD) | taggable_keyword(F.col("value")))
-    return candidates.where(keep)
+    def rows(self, log: DataFrame, user: Column) -> DataFrame:
+        """``(user_id, tag, weight)`` for all that the function yields."""
+        names = [f"_{k}" for k in range(len(self.columns))]
+        given = log.select(user.alias("user_id"), *(F.col(c).alias(n) for c, n in zip(self.columns, names)))
+        found = given.lateralJoin(self.function(*(F.col(n).outer() for n in names)))
+        return found.select("user_id", F.col("tag").cast("string").alias("tag"), F.col("weight").cast("long").alias("weight"))
 
 
-def _tagged_list(values: Column, kind: int) -> Column:
-    """Pair every element of a string array with a kind code, without a lambda."""
-    kinds = F.array_repeat(F.lit(kind).cast("tinyint"), F.size(values))
-    return F.arrays_zip(kinds, values).cast(_CANDIDATE)
+def advertiser_tags(impression_points: int = 1, click_points: int = 5) -> Column:
+    """``AV`` + advertiser of each effective impression and click, weighing as many points."""
+    points = F.when(F.col("requestmode") == 2, impression_points).when(F.col("requestmode") == 3, click_points)
+    tag = F.struct(F.concat(F.lit("AV"), F.col("advertisersid").cast("string")).alias("tag"), points.cast("long").alias("weight"))
+    return F.when((F.col("iseffective") == 1) & (F.col("advertisersid") != 0) & points.isNotNull(), F.array(tag))
+
+
+def _candidates(values: Column, keyword: bool = False) -> Column:
+    """Candidates of weight 1 for every element of a string array, without a lambda function."""
+    values = F.coalesce(values, F.array().cast("array<string>"))
+    return F.arrays_zip(values, F.array_repeat(F.lit(1).cast("long"), F.size(values)),
+                        F.array_repeat(F.lit(keyword), F.size(values))).cast(_CANDIDATES)
+
+
+def _own_tags(log: DataFrame, tags: Column) -> Column:
+    """Candidates of a user-written Column."""
+    element = log.select(tags.alias("tags")).schema["tags"].dataType.elementType
+    if not isinstance(element, T.StructType):
+        return _candidates(tags)
+    tags = F.coalesce(tags.cast("array<struct<tag:string,weight:bigint>>"), F.array().cast("array<struct<tag:string,weight:bigint>>"))
+    return F.arrays_zip(tags["tag"], tags["weight"], F.array_repeat(F.lit(False), F.size(tags))).cast(_CANDIDATES)
 
 
 def tag_rows(log: DataFrame, families: Iterable[str], user: Column,
              stopwords: DataFrame | None = None,
              geo_cache: DataFrame | None = None,
-             custom: Iterable[Column] = ()) -> DataFrame:
-    """``(user_id, tag)`` for every tag that a log row yields, repeats kept.
+             custom: Iterable[Column | TableTagger] = ()) -> DataFrame:
+    """``(user_id, tag, weight)`` for every tag that a log row yields, repeats kept.
 
     ``log`` must already carry ``app_name`` when the ``app`` family is used;
-    ``custom`` adds user-written taggers (see :func:`tag_candidates`). The log
-    is read once, also when it is a stream: the look-ups are left joins
-    against the reference tables.
+    ``custom`` adds user-written taggers, each :class:`TableTagger` at the price
+    of a scan of its columns. All others share one scan, also when the log is a
+    stream: business areas are looked up once per log row, and keywords, once
+    each row is taken apart, in the stop words.
+
+    Every family contributes fixed slots (null when it emits nothing) to one
+    array, built without lambda functions so the whole step stays in
+    generated code; empty slots and untaggable keywords are dropped after the
+    explode.
     """
-    families = list(families)
-    rows = tag_candidates(log, families, user, custom)
-    kind, value = F.col("kind"), F.col("value")
-    tags = F.when(kind == KIND_TAG, F.array(value))
-    if "keyword" in families:
-        if stopwords is None:
-            raise ValueError("the keyword family needs the stop word table")
-        stop = stopwords.select(F.col("word").alias("_stop")).distinct()
-        rows = rows.join(stop, (kind == KIND_KEYWORD) & (value == stop["_stop"]), "left")
-        tags = tags.when((kind == KIND_KEYWORD) & F.col("_stop").isNull(), F.array(F.concat(F.lit("K"), value)))
+    families, custom = list(families), list(custom)
+    unknown = set(families) - set(ALL_FAMILIES)
+    if unknown:
+        raise ValueError(f"unknown tag families: {sorted(unknown)}")
+    taken = [t.rows(log, user) for t in custom if isinstance(t, TableTagger)]
     if "business_area" in families:
         if geo_cache is None:
             raise ValueError("the business_area family needs the geo cache")
-        cache = geo_cache.select(F.col("cell").alias("_cell"), F.col("areas").alias("_areas"))
-        rows = rows.join(cache, (kind == KIND_CELL) & (value == cache["_cell"]), "left")
-        areas = F.coalesce(F.col("_areas"), F.array().cast("array<string>"))
-        tags = tags.when(kind == KIND_CELL, F.filter(areas, lambda a: a.isNotNull() & (a != "")))
-    return rows.select("user_id", F.explode(tags).alias("tag")).where(F.col("tag").isNotNull())
+        cache = geo_cache.select(F.col("cell").alias("_cached"), F.col("areas").alias("_areas"))
+        log = with_row_cell(log).join(cache, F.col("_cell") == F.col("_cached"), "left")
+    parts = [_own_tags(log, c) for c in custom if not isinstance(c, TableTagger)]
+    slots = [tag for family in families if family in _COLUMN_TAGGERS for tag in _COLUMN_TAGGERS[family]()]
+    if slots:
+        own = [F.struct(t.alias("value"), F.lit(1).cast("long").alias("weight"), F.lit(False).alias("keyword")) for t in slots]
+        parts.append(F.array(*own))
+    if "business_area" in families:
+        parts.append(_candidates(F.filter("_areas", lambda a: a != "")))
+    if "keyword" in families:
+        parts.append(_candidates(keyword_items(), keyword=True))
+    if parts:
+        rows = log.select(user.alias("user_id"), F.inline(F.concat(*parts))).where(F.col("value").isNotNull())
+        tag = F.col("value")
+        if "keyword" in families:
+            if stopwords is None:
+                raise ValueError("the keyword family needs the stop word table")
+            stop = stopwords.select(F.col("word").alias("_stop")).distinct()
+            rows = rows.where(~F.col("keyword") | taggable_keyword(F.col("value")))
+            rows = rows.join(stop, F.col("keyword") & (F.col("value") == F.col("_stop")), "left").where(F.col("_stop").isNull())
+            tag = F.when(F.col("keyword"), F.concat(F.lit("K"), tag)).otherwise(tag)
+        taken.insert(0, rows.select("user_id", tag.alias("tag"), "weight"))
+    out = taken[0]
+    for other in taken[1:]:
+        out = out.unionByName(other)
+    return out.where(F.col("tag").isNotNull()).withColumn("weight", F.coalesce("weight", F.lit(0).cast("long")))
 
 
 def user_tag_weights(log: DataFrame, families: Iterable[str], user: Column,
                      stopwords: DataFrame | None = None,
                      geo_cache: DataFrame | None = None,
-                     custom: Iterable[Column] = ()) -> DataFrame:
-    """The tags of :func:`tag_rows` counted per ``(user_id, tag)``.
+                     custom: Iterable[Column | TableTagger] = ()) -> DataFrame:
+    """The weights of :func:`tag_rows` summed per ``(user_id, tag)``.
 
-    The count combines within each task first, so a hot user (such as the
+    They are summed within each task first, so a hot user (such as the
     no-ID pool) sends one row per tag and task over the network.
     """
     return tag_rows(log, families, user, stopwords, geo_cache, custom)\
-        .groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("weight"))
+        .groupBy("user_id", "tag").agg(F.sum("weight").alias("weight"))

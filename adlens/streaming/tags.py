@@ -23,7 +23,7 @@ def user_tags_stream(log_stream: DataFrame, app_dict: DataFrame, stopwords: Data
     """
     named = resolve_app_name(log_stream, app_dict, fallback=PROFILE_UNKNOWN_APP)
     rows = tag_rows(named, ALL_FAMILIES, primary_user_id(), stopwords, geo_cache)
-    return rows.groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("weight"))
+    return rows.groupBy("user_id", "tag").agg(F.sum("weight").alias("weight"))
 
 
 def run_user_tags_stream(spark: SparkSession, log_path: str, app_dict: DataFrame,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from adlens.functions.device_ids import all_user_ids, primary_user_id
-from adlens.operators.taggers import tag_rows, user_tag_weights
+from adlens.operators.taggers import TableTagger, advertiser_tags, tag_rows, user_tag_weights
 from adlens.sources.schema import AD_LOG_SCHEMA
 
 
@@ -81,3 +81,46 @@ def test_tag_rows_keep_repeats_of_a_custom_tagger(spark):
     custom = [F.array(F.lit("same"), F.lit("same"))]
     rows = [r.tag for r in tag_rows(log, ["channel"], F.col("user"), custom=custom).collect()]
     assert sorted(rows) == ["CN7", "CN7", "same", "same", "same", "same"]
+
+
+def test_user_written_taggers_set_weights(spark):
+    # Made-up rows; one tagger is a Column, the other a table function.
+    log = spark.createDataFrame([("u", 2, 7), ("u", 2, 7), ("v", 5, None)], "user string, n int, adplatformproviderid int")
+
+    @F.udtf(returnType="tag string, weight long")
+    class Halves:
+        def eval(self, n: int):
+            if n != 5:
+                yield "half", n // 2
+                yield None, 9
+                yield "none", None
+
+    own = F.array(F.struct(F.lit("n").alias("tag"), F.col("n").alias("weight")))
+    rows = tag_rows(log, ["channel"], F.col("user"), custom=[own, TableTagger(Halves, ("n",))])
+    assert sorted(tuple(r) for r in rows.collect()) == sorted(
+        [("u", "CN7", 1), ("u", "n", 2), ("u", "half", 1), ("u", "none", 0)] * 2 + [("v", "n", 5)])
+    totals = _weights(user_tag_weights(log, ["channel"], F.col("user"), custom=[own, TableTagger(Halves, ("n",))]))
+    assert totals == {("u", "CN7"): 2, ("u", "n"): 4, ("u", "half"): 2, ("u", "none"): 0, ("v", "n"): 5}
+
+
+def test_advertiser_tags(spark):
+    log = _rows(spark, [
+        {"imei": "1", "iseffective": 1, "advertisersid": 3, "requestmode": 2},
+        {"imei": "1", "iseffective": 1, "advertisersid": 3, "requestmode": 3},
+        {"imei": "1", "iseffective": 1, "advertisersid": 0, "requestmode": 3},
+        {"imei": "1", "iseffective": 0, "advertisersid": 4, "requestmode": 3},
+        {"imei": "1", "iseffective": 1, "advertisersid": 4, "requestmode": 1},
+        {"iseffective": 1, "advertisersid": 4, "requestmode": 2},
+    ])
+    got = _weights(user_tag_weights(log, [], primary_user_id(), custom=[advertiser_tags(2, 7)]))
+    assert got == {("IM1", "AV3"): 9, ("其他", "AV4"): 2}
+
+
+def test_areas_are_looked_up_once_per_log_row(spark):
+    log = _rows(spark, [{"idfa": "i", "long": "116.397128", "lat": "39.916527", "keywords": "abc|abcd"}] * 50)
+    cache = spark.createDataFrame([("wx4g0d", ["A"])], "cell string, areas array<string>")
+    stop = spark.createDataFrame([("stop",)], "word string")
+    rows = tag_rows(log, ["keyword", "device", "business_area"], primary_user_id(), stop, cache)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("_cached")  # the look-up lies below the step that takes rows apart
+    assert rows.count() == 50 * 6
