@@ -1,6 +1,6 @@
 """Command line: ``python -m adlens <job> [arguments]``.
 
-Jobs: ingest, report, all-reports, region-counts-json, region-counts-jdbc, refresh-geo-cache,
+Jobs: ingest, ingest-delivery, report, all-reports, region-counts-json, region-counts-jdbc, refresh-geo-cache,
 validate-geo-responses, daily-profiles, unified-profiles, identity-components,
 update-identity-components, stream-region-funnel, stream-hourly-app-funnel,
 stream-user-tags.
@@ -24,6 +24,8 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("ingest", help="raw log text -> typed Parquet + quarantine")
     s.add_argument("raw"), s.add_argument("out")
     s.add_argument("--by-day", action="store_true", help="store the log in day=<yyyy-MM-dd> folders")
+    s = sub.add_parser("ingest-delivery", help="raw log text -> log store, once per delivery")
+    s.add_argument("raw"), s.add_argument("store")
     s = sub.add_parser("report", help="funnel report as text lines")
     s.add_argument("dimension", choices=sorted([*jobs.REPORT_KEYS, "app"]))
     s.add_argument("log"), s.add_argument("out"), s.add_argument("--app-dict")
@@ -66,6 +68,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session("adlens-" + args.job, master=args.master, conf=conf)
     if args.job == "ingest":
         jobs.ingest_job(spark, args.raw, args.out, partition_by_day=args.by_day)
+    elif args.job == "ingest-delivery":
+        jobs.delivery_job(spark, args.raw, args.store)
     elif args.job == "report":
         jobs.report_job(spark, args.dimension, args.log, args.out, args.app_dict)
     elif args.job == "all-reports":

@@ -123,3 +123,27 @@ def device_id_coverage(log: DataFrame) -> DataFrame:
         F.col("d").cast("long").alias("distinct_values"),
         (F.col("n") / F.col("total")).alias("share"),
     )
+
+
+def hashed_id_matches(log: DataFrame) -> DataFrame:
+    """Per hashed device ID: its rows, and the plain ID of the log that it is the hash of.
+
+    Hashes are compared in lower case, plain IDs are hashed as they stand. Both sides are
+    reduced to distinct values before they meet.
+    """
+    plain = [c for c, _ in DEVICE_ID_COLUMNS if not c.endswith(("md5", "sha1"))]
+
+    def listed(columns: list[tuple[str, str, str]]) -> DataFrame:
+        entries = [F.when(not_blank(c), F.struct(F.lit(kind).alias("id_type"), F.lit(how).alias("algorithm"), F.col(c).alias("value")))
+                   for c, kind, how in columns]
+        return log.select(F.inline(F.array_compact(F.array(*entries))))
+
+    hashed = listed([(c + how, c, how) for c in plain for how in ("md5", "sha1")])\
+        .groupBy("id_type", "algorithm", F.translate("value", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias("hashed"))\
+        .agg(F.count("*").alias("n_rows"))
+    known = listed([(c, c, "") for c in plain]).select("id_type", "value").distinct()
+    value = F.col("value").cast("binary")
+    hashes = F.array(F.struct(F.lit("md5").alias("algorithm"), F.md5(value).alias("hashed")),
+                     F.struct(F.lit("sha1").alias("algorithm"), F.sha1(value).alias("hashed")))
+    known = known.select("id_type", F.col("value").alias("plain"), F.inline(hashes))
+    return hashed.join(known, ["id_type", "algorithm", "hashed"], "left").select("id_type", "algorithm", "hashed", "n_rows", "plain")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from adlens.operators.explore import top_k_per_group
+from adlens.session import scratch_path, stored
 
 
 def normalized_day(day: Column | str = "day") -> Column:
@@ -72,3 +73,31 @@ def latest_profile_per_user(store: DataFrame) -> DataFrame:
     return latest.groupBy("user_id", "d").agg(
         F.sort_array(F.collect_list(entries)).alias("tags")
     ).select("user_id", F.date_format("d", "yyyy-MM-dd").alias("day"), "tags")
+
+
+def lookalike_users(store: DataFrame, seed_tag: str) -> DataFrame:
+    """``(user_id, score)``: how closely each user's tags resemble those of the users with ``seed_tag``.
+
+    Seeds are the users who have the tag at a positive total weight. Their other tags, scaled to
+    length 1 per user, add up to a profile; a user's score is the cosine between that and their own
+    other tags. Seeds themselves and users without other weights get no row, and without seeds
+    nobody does. Multiplying all of a user's weights by a positive number changes no score.
+
+    Only totals per tag are joined with the users' weights. They are stored first, so that
+    adaptive execution can split a tag that nearly everyone has.
+    """
+    spark = store.sparkSession
+    weights = profile_elements(store).where("tag is not null and weight is not null")\
+        .groupBy("user_id", "tag").agg(F.sum("weight").cast("double").alias("weight"))
+    weights = stored(weights, scratch_path(spark, "tag-weights"))
+    other = F.col("tag") != seed_tag
+    length = F.sqrt(F.sum(F.when(other, F.col("weight") ** 2)))
+    is_seed = F.coalesce(F.max(~other & (F.col("weight") > 0)), F.lit(False))
+    seeds = weights.groupBy("user_id").agg(length.alias("length"), is_seed.alias("seed")).where("seed and length > 0")
+    profile = weights.where(other).join(seeds, "user_id").groupBy("tag").agg(F.sum(F.col("weight") / F.col("length")).alias("common"))
+    profile = stored(profile, scratch_path(spark, "seed-profile"))
+    size = profile.agg(F.sqrt(F.sum(F.col("common") ** 2))).first()[0]
+    scored = weights.join(profile, "tag", "left").groupBy("user_id").agg(
+        F.sum(F.when(other, F.col("weight") * F.coalesce("common", F.lit(0.0)))).alias("shared"), length.alias("length"), is_seed.alias("seed"))
+    kept = scored.where("not seed and length > 0") if size is not None else scored.limit(0)
+    return kept.select("user_id", (F.col("shared") / (F.col("length") * F.lit(size or 1.0))).alias("score"))

@@ -7,15 +7,15 @@ and writes its output; connection settings and days are arguments. The
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators import apps, funnel, geo, identity, profiles
-from adlens.sinks import reports
-from adlens.sinks.profile_store import _exists, upsert_daily_profiles
+from adlens.session import discard, scratch_path, stored
+from adlens.sinks import component_store, deliveries, reports
+from adlens.sinks.profile_store import upsert_daily_profiles
 from adlens.sources import adlog as adlog_source
 from adlens.sources import dictionaries
 
@@ -46,16 +46,23 @@ def ingest_job(spark: SparkSession, raw_path: str, out_path: str,
     (the first ten characters of ``requestdate``), so daily jobs read only the
     days they need.
     """
-    lines = dictionaries.read_lines(spark, raw_path)
-    parsed = adlog_source.parse_ad_log(lines)
+    # Each line is parsed once; both outputs come from the stored result. For text files
+    # ``line_no`` is the (file, split offset, position) of the line.
+    scratch = scratch_path(spark, "parsed-lines")
+    checked = stored(adlog_source.checked_lines(dictionaries.read_lines(spark, raw_path)), scratch)
+    parsed = adlog_source.kept_rows(checked)
     if partition_by_day:
         parsed.withColumn("day", F.substring("requestdate", 1, 10))\
             .write.mode("errorifexists").partitionBy("day").parquet(out_path)
     else:
         adlog_source.write_ad_log(parsed, out_path)
-    # For text files ``line_no`` is the (file, split offset, position) of the line.
-    rejects = adlog_source.ingest_rejects(lines)
-    rejects.write.mode("errorifexists").parquet(quarantine_path or quarantine_path_for(out_path))
+    adlog_source.rejected_lines(checked).write.mode("errorifexists").parquet(quarantine_path or quarantine_path_for(out_path))
+    discard(spark, scratch)
+
+
+def delivery_job(spark: SparkSession, raw_path: str, store_path: str) -> None:
+    """Take a delivery of raw log text into a log store; one that is there already adds nothing."""
+    deliveries.take_in(dictionaries.read_lines(spark, raw_path), store_path)
 
 
 def report_job(spark: SparkSession, dimension: str, log_path: str, out_path: str,
@@ -160,23 +167,9 @@ def identity_components_job(spark: SparkSession, log_path: str, out_path: str) -
         .write.mode("errorifexists").parquet(out_path)
 
 
-def _previous_day(day: str) -> str:
-    return (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
-
-
 def daily_component_update_job(spark: SparkSession, log_path: str, store_path: str,
                                day: str) -> None:
-    """Write the components of all log rows dated up to ``day`` to ``store_path/day=<day>``.
-
-    The previous day's components, if completely written, are the start; all
-    rows up to ``day`` add their links, so rows that arrived late count too.
-    """
-    log = spark.read.parquet(log_path)
-    previous_path = f"{store_path.rstrip('/')}/day={_previous_day(day)}"
-    rows = identity.rows_up_to_day(log, day)
-    if _exists(spark, f"{previous_path}/_SUCCESS"):
-        updated = identity.update_identity_components(spark.read.parquet(previous_path), rows)
-    else:
-        updated = identity.identity_components(rows)
-    updated.write.mode("overwrite").parquet(f"{store_path.rstrip('/')}/day={day}")
+    """Store the components of all log rows dated up to ``day``, from those of the last day stored
+    before it and the log files that have come since (see :mod:`adlens.sinks.component_store`)."""
+    component_store.update_day(spark, log_path, store_path, day)
     logger.info("identity components for %s written to %s", day, store_path)

@@ -8,17 +8,19 @@ to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from adlens.functions.device_ids import primary_user_id
 from adlens.operators import (
-    apps, explore, funnel, geo, identity, poi, profile_store, profiles, sketches, taggers, tiering,
+    activity, apps, explore, funnel, geo, identity, poi, profile_store, profiles, sketches, taggers, tiering,
 )
 from adlens.operators.graph import component_members, connected_components
-from adlens.sinks import reports
+from adlens.plans.jobs import geo_cache_refresh_job
+from adlens.sinks import component_store, deliveries, reports
 from adlens.sinks.profile_store import merge_day
 from adlens.sources import adlog as adlog_source
 from adlens.sources import dictionaries
@@ -29,6 +31,7 @@ from adlens.streaming import tags as stream_tags
 
 # Default day labels and ranges of the dated queries.
 PROFILE_DAY = "2026-03-07"
+SEED_TAG = "LN激励视频"
 UPSERT_DAY = "2026-03-03"
 COMPONENT_UPDATE_DAY = "2026-03-05"
 ROLLUP_FIRST_DAY = "2026-02-26"
@@ -39,9 +42,14 @@ def _log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "adlog")
 
 
+def _app_names(spark: SparkSession, base: str, keep_trailing_empty: bool) -> DataFrame:
+    # Stored before the join with the log, so that a hot app can be split if the dictionary is large.
+    names = dictionaries.app_dictionary(read_table(spark, base, "app_dict_lines"), keep_trailing_empty)
+    return stored(names, scratch_path(spark, "app-dictionary"))
+
+
 def _report_app_dict(spark: SparkSession, base: str) -> DataFrame:
-    return dictionaries.app_dictionary(read_table(spark, base, "app_dict_lines"),
-                                       keep_trailing_empty=True)
+    return _app_names(spark, base, keep_trailing_empty=True)
 
 
 # ---------------------------------------------------------------- funnel reports
@@ -143,8 +151,7 @@ def region_counts_json(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- reference data
 
 def _profile_app_dict(spark: SparkSession, base: str) -> DataFrame:
-    return dictionaries.app_dictionary(read_table(spark, base, "app_dict_lines"),
-                                       keep_trailing_empty=False)
+    return _app_names(spark, base, keep_trailing_empty=False)
 
 
 def _stopwords(spark: SparkSession, base: str) -> DataFrame:
@@ -153,7 +160,7 @@ def _stopwords(spark: SparkSession, base: str) -> DataFrame:
 
 def app_dictionary(spark: SparkSession, base: str) -> DataFrame:
     """The app dictionary file as a clean appid-to-name table."""
-    return _report_app_dict(spark, base)
+    return dictionaries.app_dictionary(read_table(spark, base, "app_dict_lines"))
 
 
 def stopword_set(spark: SparkSession, base: str) -> DataFrame:
@@ -173,6 +180,15 @@ def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
     return adlog_source.ingest_rejects(read_table(spark, base, "adlog_lines"))
 
 
+def log_delivery_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """The raw lines taken into a log store as one delivery, twice; lines and rows per day."""
+    store = scratch_path(spark, "log-store")
+    lines = read_table(spark, base, "adlog_lines")
+    deliveries.take_in(lines, store)
+    deliveries.take_in(lines, store)  # it is there already
+    return deliveries.daily_totals(spark, store)
+
+
 # ---------------------------------------------------------------- taggers
 
 def _listing(spark: SparkSession, base: str, family: str) -> DataFrame:
@@ -246,6 +262,18 @@ def geo_cache_refresh(spark: SparkSession, base: str) -> DataFrame:
     return _refreshed_cache(spark, base)
 
 
+def geo_cache_refresh_twice(spark: SparkSession, base: str) -> DataFrame:
+    """The area cache after two refreshes with the same answers, and the pass that added each cell."""
+    first, second = (scratch_path(spark, "refreshed-cache") for _ in range(2))
+    known, answers = read_table(spark, base, "geo_cache"), table_path(base, "geo_responses")
+    once = geo_cache_refresh_job(spark, table_path(base, "geo_cache"), answers, first)
+    twice = geo_cache_refresh_job(spark, first, answers, second)
+    marked = twice.join(once.select("cell", F.lit(True).alias("_once")), "cell", "left")\
+        .join(known.select("cell", F.lit(True).alias("_known")), "cell", "left")
+    added = F.when(F.col("_known"), 0).when(F.col("_once"), 1).otherwise(2)
+    return marked.select("cell", "areas", added.alias("added_in_pass"))
+
+
 def geo_response_validation(spark: SparkSession, base: str) -> DataFrame:
     """Per stored geocoder answer: does it parse, its status, and is it usable."""
     return geo.geo_response_validation(read_table(spark, base, "geo_responses"))
@@ -318,8 +346,46 @@ def user_tiering(spark: SparkSession, base: str) -> DataFrame:
     return tiering.user_tiering(_log(spark, base), read_table(spark, base, "profile_days"))
 
 
+def lookalike_users(spark: SparkSession, base: str, seed_tag: str = SEED_TAG) -> DataFrame:
+    """Stored users scored by how closely their tags resemble those of the users with a given tag."""
+    return profile_store.lookalike_users(read_table(spark, base, "profile_days"), seed_tag)
+
+
+def retargeting_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: the advertisers whose ads they saw or clicked, a click weighing as much as five views."""
+    return taggers.user_tag_weights(_log(spark, base), [], primary_user_id(),
+                                    custom=[taggers.advertiser_tags(impression_points=1, click_points=5)])
+
+
+# ---------------------------------------------------------------- activity
+
+def user_visit_streaks(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: active days, and the longest run of days in a row."""
+    return activity.visit_streaks(_log(spark, base))
+
+
+def user_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of the users first seen on a day, how many came back how many days later."""
+    return activity.retention(_log(spark, base))
+
+
+def ad_order_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Per ad order: impressions, the different users who saw them, and how often on average."""
+    return activity.order_reach(_log(spark, base))
+
+
+def click_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Per click: the last impression that the user had from the same advertiser before it."""
+    return activity.click_attribution(_log(spark, base))
+
+
 # ---------------------------------------------------------------- identity
 
+def hashed_id_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Per hashed device ID: its log rows, and the plain ID behind it if the log has that."""
+    return identity.hashed_id_matches(_log(spark, base))
+
+
 def identity_edges(spark: SparkSession, base: str) -> DataFrame:
     """Identity graph links: each row's first device ID to each of its IDs."""
     return identity.identity_edges(_log(spark, base))
@@ -350,11 +416,13 @@ def device_id_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def identity_components_daily_update(spark: SparkSession, base: str,
                                      day: str = COMPONENT_UPDATE_DAY) -> DataFrame:
-    """Components as of the end of ``day``: the components of the earlier days,
-    updated with the rows dated ``day``."""
-    log = _log(spark, base)
-    previous = identity.identity_components(identity.rows_before_day(log, day))
-    return identity.update_identity_components(previous, identity.rows_on_day(log, day))
+    """Components as of the end of ``day``: those stored for the day before, updated with
+    the rows dated ``day``."""
+    store, log = scratch_path(spark, "component-store"), table_path(base, "adlog")
+    before = (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
+    component_store.update_day(spark, log, store, before)
+    component_store.update_day(spark, log, store, day)
+    return component_store.read_components(spark, store, day)
 
 
 def unified_daily_profiles(spark: SparkSession, base: str, day: str = PROFILE_DAY) -> DataFrame:

@@ -57,7 +57,11 @@ _made: set[str] = set()
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint root for one run's scratch data."""
-    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return own_path(f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+
+
+def own_path(path: str) -> str:
+    """Note that this process makes the new folder ``path``, and may delete it."""
     _made.add(path)
     return path
 
@@ -72,7 +76,7 @@ def stored(df: DataFrame, path: str) -> DataFrame:
 
 
 def discard(spark: SparkSession, path: str) -> None:
-    """Delete a folder that ``scratch_path`` named in this process."""
+    """Delete a folder that this process made; others stay."""
     if path in _made:
         _made.remove(path)
         target = spark._jvm.org.apache.hadoop.fs.Path(path)

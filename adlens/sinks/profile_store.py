@@ -5,18 +5,18 @@ The store holds ``(user_id, tags, day)`` rows as Parquet, partitioned by
 of the users that have a new profile; every other user and day survives.
 Only the written day is read and rewritten, as a new version in a folder of its
 own under ``_days``. Readers take each day's newest finished version, so a write
-that fails half-way changes nothing. Older versions stay until someone removes them.
+that fails half-way changes nothing. Upserts can limit how many versions of a day stay.
 """
 
 from __future__ import annotations
 
-from urllib.parse import quote, unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from adlens.sinks.versions import Versions, path_exists, write_part
+
 TAG_LIST = T.ArrayType(T.StructType([
     T.StructField("tag", T.StringType()), T.StructField("weight", T.LongType()),
 ]))
@@ -56,47 +56,35 @@ def merge_day(store: DataFrame, profiles: DataFrame, day: str, key: str = "user_
         .unionByName(day_rows.select("user_id", "day", "tags"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _versions(spark: SparkSession, path: str, pattern: str) -> list[tuple[str, int]]:
-    """Day and number of the versions whose folders hold files that match ``pattern``."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_days/*/{pattern}")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = [s.getPath().toString().rpartition("/_days/")[2].split("/") for s in fs.globStatus(hpath) or []]
-    return [(unquote(p[0].removeprefix("day_")), int(p[1])) for p in parts]
-
-
-def _version_path(path: str, day: str, version: int) -> str:
-    return f"{path}/_days/day_{quote(day, safe='')}/{version}"
+def day_versions(spark: SparkSession, path: str) -> Versions:
+    """The versions of each day of a store."""
+    return Versions(spark, path, folder="_days/day_")
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Read the store with its fixed schema, so ``day`` stays text."""
     reader = spark.read.schema(STORE_SCHEMA)
-    newest = dict(sorted(_versions(spark, path, "*/_SUCCESS")))
+    newest = day_versions(spark, path).newest()
     loaded = reader.parquet(path)
     if not newest:
         return loaded
     others = loaded.where(~F.coalesce(F.col("day").isin(list(newest)), F.lit(False)))
-    return others.unionByName(reader.parquet(*(_version_path(path, d, v) for d, v in newest.items())))
+    return others.unionByName(reader.parquet(*newest.values()))
 
 
 def upsert_daily_profiles(spark: SparkSession, profiles: DataFrame, day: str, path: str,
-                          key: str = "user_id") -> None:
+                          key: str = "user_id", keep: int | None = None) -> list[str]:
     """Create the store if absent, then replace each written ``(user, day)``.
 
     The merged day is a new version, which counts once Spark has marked it
-    finished. Until then readers see the previous one.
+    finished. Until then readers see the previous one. With ``keep``, older
+    versions than the newest ``keep`` of a day go if this process wrote them;
+    the folders of those from earlier runs are returned, for the store's owner to
+    remove. Keep two or more while others read.
     """
     rows = pack_profiles(profiles, day, key)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         rows = merge_day(read_store(spark, path).where(F.col("day") == day), profiles, day, key)
-    version = 1 + max((v for d, v in _versions(spark, path, "*") if d == day), default=0)
-    rows.select("user_id", "tags", "day").write\
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")\
-        .parquet(_version_path(path, day, version))
+    versions = day_versions(spark, path)
+    write_part(rows.select("user_id", "tags", "day"), versions.start(day))
+    return [] if keep is None else versions.prune(keep)

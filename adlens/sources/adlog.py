@@ -42,6 +42,44 @@ def parse_ad_log(lines: DataFrame) -> DataFrame:
     )
 
 
+def _invalid_numbers(f: Column) -> Column:
+    """Names of the numeric fields whose text is not valid for their type, in schema order."""
+    checks = []
+    for i, (name, kind) in enumerate(AD_LOG_FIELDS):
+        if kind == "int":
+            checks.append(F.when(~is_int_text(F.get(f, i)), F.lit(name)))
+        elif kind == "double":
+            checks.append(F.when(~is_double_text(F.get(f, i)), F.lit(name)))
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
+REJECT_COLUMNS = ("line_no", "reason", "n_fields", "bad_columns")
+
+
+def checked_lines(lines: DataFrame, *also: str) -> DataFrame:
+    """Each line parsed once: the typed log columns, null for dropped lines, and those that
+    :func:`ingest_rejects` lists, whose ``reason`` is null for good lines. Columns named in
+    ``also`` stay."""
+    f, n_fields = F.col("f"), F.size("f")
+    whole = n_fields >= AD_LOG_FIELD_COUNT
+    bad = F.when(whole, _invalid_numbers(f)).otherwise(F.array().cast("array<string>"))
+    parsed = lines.select("line_no", *also, _fields().alias("f")).select(
+        "line_no", *also, n_fields.alias("n_fields"), bad.alias("bad_columns"),
+        *[F.when(whole, _typed(F.get(f, i), kind)).alias(name) for i, (name, kind) in enumerate(AD_LOG_FIELDS)])
+    reason = F.when(F.col("n_fields") < AD_LOG_FIELD_COUNT, "too_few_fields").when(F.size("bad_columns") > 0, "bad_number")
+    return parsed.withColumn("reason", reason)
+
+
+def kept_rows(checked: DataFrame, *also: str) -> DataFrame:
+    """The typed log in the result of :func:`checked_lines`, with further columns if named."""
+    return checked.where(F.col("n_fields") >= AD_LOG_FIELD_COUNT).select(*(n for n, _ in AD_LOG_FIELDS), *also)
+
+
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The lines to quarantine in the result of :func:`checked_lines`."""
+    return checked.where("reason is not null").select(*REJECT_COLUMNS)
+
+
 def ingest_rejects(lines: DataFrame) -> DataFrame:
     """Lines that ingest drops or silently zeroes, one row per input line.
 
@@ -50,13 +88,7 @@ def ingest_rejects(lines: DataFrame) -> DataFrame:
     type; ``bad_columns`` names those fields in schema order.
     """
     f = F.col("f")
-    checks = []
-    for i, (name, kind) in enumerate(AD_LOG_FIELDS):
-        if kind == "int":
-            checks.append(F.when(~is_int_text(F.get(f, i)), F.lit(name)))
-        elif kind == "double":
-            checks.append(F.when(~is_double_text(F.get(f, i)), F.lit(name)))
-    bad = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    bad = _invalid_numbers(f)
     n_fields = F.size(f)
     short = n_fields < AD_LOG_FIELD_COUNT
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators import funnel
 from adlens.plans import jobs, queries
+from adlens.sinks.component_store import read_components, update_day
 from adlens.sinks.profile_store import read_store
 from adlens.sources.tables import table_path
 from tests.conftest import assert_same_rows, data_dir, spark_rows
@@ -97,7 +98,7 @@ def test_daily_component_update_matches_full_build(spark, tmp_dir):
     log = table_path(base, "adlog")
     jobs.daily_component_update_job(spark, log, store, "2026-03-04")
     jobs.daily_component_update_job(spark, log, store, "2026-03-05")
-    got = spark_rows(spark.read.parquet(os.path.join(store, "day=2026-03-05")))
+    got = spark_rows(read_components(spark, store, "2026-03-05"))
     expected = spark_rows(queries.identity_components_daily_update(spark, base, "2026-03-05"))
     assert_same_rows(got, expected)
 
@@ -137,12 +138,12 @@ def test_daily_components_include_late_rows_and_ignore_half_written_days(spark,
     log.where(late).write.mode("append").parquet(path)
     jobs.daily_component_update_job(spark, path, store, "2026-03-05")
     expected = spark_rows(queries.identity_components_daily_update(spark, data_dir(BASE), "2026-03-05"))
-    assert_same_rows(spark_rows(spark.read.parquet(f"{store}/day=2026-03-05")), expected)
+    assert_same_rows(spark_rows(read_components(spark, store, "2026-03-05")), expected)
     half = f"{tmp_dir}/half"
     spark.createDataFrame([("x", "y")], "id string, component string").write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{half}/day=2026-03-04")
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{half}/_versions/2026-03-04/1/components")
     jobs.daily_component_update_job(spark, path, half, "2026-03-05")
-    assert_same_rows(spark_rows(spark.read.parquet(f"{half}/day=2026-03-05")), expected)
+    assert_same_rows(spark_rows(read_components(spark, half, "2026-03-05")), expected)
 
 
 def test_all_reports_job_writes_seven_folders(spark, tmp_dir):
@@ -236,3 +237,36 @@ def test_a_failed_upsert_leaves_the_store_as_it_was(spark, tmp_path):
     assert sorted(read_store(spark, store).collect()) == before
     upsert_daily_profiles(spark, good.where("user_id = 'IMa'").withColumn("weight", F.lit(5)), day, store)
     assert {r.user_id: r.tags[0].weight for r in read_store(spark, store).collect()} == {"IMa": 5, "IMb": 2}
+
+
+def test_component_updates_read_each_file_once(spark, tmp_dir):
+    log = spark.read.parquet(table_path(data_dir(BASE), "adlog"))
+    path, store = f"{tmp_dir}/adlog.parquet", f"{tmp_dir}/store"
+    log.where("requestdate < '2026-03-04'").repartition(2).write.parquet(path)
+    assert update_day(spark, path, store, "2026-03-02") == 2  # holds rows of the next day, too
+    assert update_day(spark, path, store, "2026-03-03") == 0
+    log.where("requestdate >= '2026-03-04'").coalesce(1).write.mode("append").parquet(path)
+    assert update_day(spark, path, store, "2026-03-06") == 1
+    for day in "2026-03-02", "2026-03-03", "2026-03-06":
+        got = spark_rows(read_components(spark, store, day))
+        assert_same_rows(got, spark_rows(queries.identity_components_daily_update(spark, data_dir(BASE), day)))
+
+
+def test_old_versions_of_a_day_go_and_readers_keep_theirs(spark, tmp_dir):
+    from adlens.sinks.profile_store import day_versions, upsert_daily_profiles
+    store, day = f"{tmp_dir}/store", "2026-03-01"
+    rows = lambda n: spark.createDataFrame([("IMa", "LC01", n)], "user_id string, tag string, weight long")
+    upsert_daily_profiles(spark, rows(1), day, store)
+    reading = read_store(spark, store)
+    assert upsert_daily_profiles(spark, rows(2), day, store, keep=2) == []
+    assert reading.first().tags[0].weight == 1  # a reader that started before the upsert
+    upsert_daily_profiles(spark, rows(3), day, store, keep=2)
+    versions = os.path.join(store, "_days", f"day_{day}")
+    assert sorted(os.listdir(versions)) == ["2", "3"]
+    assert read_store(spark, store).first().tags[0].weight == 3
+    # What an earlier run wrote is named, not deleted.
+    import adlens.session
+    adlens.session._made.clear()
+    assert upsert_daily_profiles(spark, rows(4), day, store, keep=1) == [f"{versions}/2", f"{versions}/3"]
+    assert sorted(os.listdir(versions)) == ["2", "3", "4"]
+    assert day_versions(spark, store).newest() == {day: f"{versions}/4"}
