@@ -5,7 +5,7 @@ Bytes fall into 64 classes. Filters two, three and four bytes wide slide over wi
 languages. A text's windows cover it from end to end, and their mean probabilities decide.
 
 The network is trained with numpy on the driver, on a sample of labelled texts of bounded
-size (``SAMPLE_TEXTS`` a language, ``SAMPLE_BYTES`` of each). Prediction reads whole texts.
+size (``SAMPLE_TEXTS`` a language, ``SAMPLE_BYTES`` from anywhere in each). Prediction reads whole texts.
 A text that is null or holds no letter is ``und`` with score 0; so is every text if no
 label was given to learn from. Rows are predicted independently of each other.
 """
@@ -133,7 +133,10 @@ def fit(labelled: DataFrame) -> LanguageModel | None:
     # A text is in the sample if its hash lies in a share of all hashes fit for its language.
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, SAMPLE_TEXTS / n))])
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    sample = known.where(place < share[F.col("lang")]).select("lang", F.substring(F.col("text").cast("binary"), 1, SAMPLE_BYTES).alias("text"))
+    data = F.col("text").cast("binary")
+    # A stretch from anywhere in the text; the same on every run.
+    start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.octet_length("text") - SAMPLE_BYTES, F.lit(0)) + 1).cast("int")
+    sample = known.where(place < share[F.col("lang")]).select("lang", F.substring(data, start, F.lit(SAMPLE_BYTES)).alias("text"))
     rows = sorted((r["lang"], bytes(r["text"])) for r in sample.limit(2 * SAMPLE_TEXTS * len(counts)).collect() if r["text"])
     return train([t for _, t in rows], [k for k, _ in rows]) if rows else None
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.batches import pieces
-from adlens.llm.set_join import shingle_profiles, similar_pairs
+from adlens.llm.set_join import deal, shingle_profiles, similar_pairs
 from adlens.llm.shingles import mixed, run_hashes, shingles, words
 from adlens.operators.graph import connected_components
 from adlens.session import scratch_path, stored
@@ -110,7 +110,7 @@ def _variant_links(docs: DataFrame, colliding: DataFrame, similarity: float, fol
     percent = round(100 * similarity)
     profiles = stored(shingle_profiles(texts, percent, SHINGLE).select("doc_id", "set_key", F.col("n_shingles").alias("n")), f"{folder}/profiles")
     clustered = profiles.where("set_key is not null").join(variants.select(F.col("mark").alias("doc_id"), F.col("key").alias("cluster")), "doc_id")
-    links = similar_pairs(texts, stored(clustered, f"{folder}/clustered"), percent, SHINGLE)
+    links = similar_pairs(texts, deal(stored(clustered, f"{folder}/clustered"), None, percent), percent, SHINGLE)
     by = profiles.groupBy("set_key").agg(F.min("doc_id").alias("mark"))
     named = links.join(by.select(F.col("set_key").alias("src"), F.col("mark").alias("a")), "src").join(
         by.select(F.col("set_key").alias("dst"), F.col("mark").alias("b")), "dst")

@@ -10,6 +10,8 @@ the union. The join runs in three steps, none of which compares all texts:
 * A task compares the texts of a cluster by an R-tree over their group counts
   (``count_tree``) and verifies surviving pairs on the whole sets. A large cluster is
   dealt out by set size and then in blocks that meet pairwise, so no task grows with it.
+  Where texts are merely chained together, as by stock phrases, the texts that share one
+  shingle meet instead of the whole cluster: whichever way sends fewer texts is taken.
 * Tasks return just enough links to connect what is alike; components follow from them.
 
 Texts with equal sets count as one up to the end. A null text, or one without words,
@@ -36,7 +38,7 @@ from adlens.session import scratch_path, stored
 
 #: Hashes have 63 bits; their top five cut them into slices. The first slices share a rank,
 #: so rarity orders the shingles there, and the rest follow one by one.
-SLICE_BITS, FIRST_SLICES = 58, 7
+SLICE_BITS, FIRST_SLICES = 58, 10
 #: What a task compares at most: texts, and shingles in all.
 TASK_TEXTS, TASK_SHINGLES = 512, 1 << 20
 
@@ -79,8 +81,9 @@ def shingle_profiles(docs: DataFrame, percent: int, size: int) -> DataFrame:
         profile, "doc_id long, n_shingles long, set_key long, tokens array<long>")
 
 
-def candidate_clusters(profiles: DataFrame, percent: int) -> DataFrame:
-    """``set_key`` and ``cluster`` of the sets that share a necessary shingle with another."""
+def candidate_clusters(profiles: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``set_key`` and ``cluster`` of the sets that share a necessary shingle with another, and
+    these shingles: ``set_key`` and ``token``."""
     spark = profiles.sparkSession
     folder = scratch_path(spark, "shared-shingles")
     tokens = profiles.select("set_key", F.explode("tokens").alias("token"))
@@ -101,33 +104,42 @@ def candidate_clusters(profiles: DataFrame, percent: int) -> DataFrame:
                   .select("set_key", F.explode(F.expr("slice(held.token, 1, needed)")).alias("token")), f"{folder}/keys")
     firsts = stored(keys.groupBy("token").agg(F.min("set_key").alias("first")), f"{folder}/firsts")
     links = keys.join(firsts, "token").where("set_key > first").select("set_key", "first").distinct()
-    return connected_components(links, src="set_key", dst="first").select(
-        F.col("id").alias("set_key"), F.col("component").alias("cluster"))
+    clusters = connected_components(links, src="set_key", dst="first")
+    return clusters.select(F.col("id").alias("set_key"), F.col("component").alias("cluster")), keys
 
 
-def _tasks(texts: DataFrame, percent: int) -> DataFrame:
-    """Deal clustered texts (``set_key``, ``cluster``, ``n``) to tasks: an array ``tasks`` per text."""
+def deal(texts: DataFrame, keys: DataFrame | None, percent: int) -> DataFrame:
+    """Deal clustered texts (``doc_id``, ``set_key``, ``cluster``, ``n``), which may share ``keys``, to tasks:
+    a row of ``doc_id``, ``set_key`` and ``task`` for each that a text takes part in."""
     large = f"(texts > {TASK_TEXTS} or shingles > {TASK_SHINGLES})"
-    totals = lambda by: [F.count(F.lit(1)).alias("texts"), F.sum("n").alias("shingles")]
-    spark = texts.sparkSession
-    folder = scratch_path(spark, "similar-text-tasks")
-    whole = stored(texts.groupBy("cluster").agg(*totals("cluster")), f"{folder}/clusters")
+    folder = scratch_path(texts.sparkSession, "similar-text-tasks")
+    whole = stored(texts.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("n").alias("shingles")), f"{folder}/clusters")
     sized = texts.join(whole, "cluster")
-    small = sized.where(f"not {large}").select("doc_id", "set_key", F.array(F.xxhash64("cluster")).alias("tasks"))
+    small = sized.where(f"not {large}").select("doc_id", "set_key", F.xxhash64("cluster").alias("task"))
     # Partners differ in size by the factor percent / 100 at most, so they lie in one step or the next.
     step = F.floor(F.log(F.col("n").cast("double")) / -math.log(percent / 100 - 0.005))
-    stepped = sized.where(large).select("doc_id", "set_key", "cluster", "n", F.explode(F.array(step, step - 1)).alias("step"))
-    blocks = F.ceil(F.greatest(2 * F.count(F.lit(1)) / TASK_TEXTS, 2 * F.sum("n") / TASK_SHINGLES)).cast("int")
-    steps = stored(stepped.groupBy("cluster", "step").agg(blocks.alias("blocks")), f"{folder}/steps")
-    own = F.pmod(F.xxhash64("set_key"), "blocks").cast("int")
-    # A block meets each block of its step; a lone one meets itself.
-    split = stepped.join(steps, ["cluster", "step"]).withColumn("own", own).select(
-        "doc_id", "set_key", F.expr("transform(sequence(0, blocks - 1), k -> xxhash64(cluster, step, least(own, k), greatest(own, k)))").alias("tasks"))
-    return small.unionByName(split)
-
-
-def similar_pairs(docs: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
-    """Links ``src``, ``dst`` between set keys that connect all similar texts of each cluster."""
+    stepped = stored(sized.where(large).select("doc_id", "set_key", "cluster", "n", F.explode(F.array(step, step - 1)).alias("step")), f"{folder}/steps")
+    # Those who meet: all texts of a cluster, or those with a common key.
+    meeting = stepped.withColumn("meet", F.lit(None).cast("long"))
+    if keys is not None:
+        meeting = meeting.unionByName(stepped.join(keys.withColumnRenamed("token", "meet"), "set_key"))
+    own = ["cluster", "step", "meet"]
+    blocks = F.ceil(F.greatest(2 * F.count("*") / TASK_TEXTS, 2 * F.sum("n") / TASK_SHINGLES)).cast("int")
+    meetings = stored(meeting.groupBy(*own).agg(F.count("*").alias("texts"), blocks.alias("blocks")).where("texts > 1"), f"{folder}/meetings")
+    by_key = F.col("meet").isNotNull()
+    cost = lambda way: F.coalesce(F.sum(F.when(way, F.col("texts") * F.col("blocks"))), F.lit(0))
+    ways = stored(meetings.groupBy("cluster").agg((cost(by_key) < cost(~by_key)).alias("by_key")), f"{folder}/ways")
+    chosen = meetings.join(ways, "cluster").where(by_key == F.col("by_key")).select(*own, "blocks")
+    chosen = stored(chosen.withColumn("meet", F.coalesce("meet", F.lit(-1))), f"{folder}/chosen")
+    dealt = meeting.withColumn("meet", F.coalesce("meet", F.lit(-1))).join(chosen, own)
+    # A block meets each block of its meeting; a lone one meets itself.
+    block = F.pmod(F.xxhash64("set_key"), "blocks").cast("int")
+    tasks = F.expr("transform(sequence(0, blocks - 1), k -> xxhash64(cluster, step, meet, least(block, k), greatest(block, k)))")
+    return small.unionByName(dealt.withColumn("block", block).select("doc_id", "set_key", F.explode(tasks).alias("task")))
+
+
+def similar_pairs(docs: DataFrame, dealt: DataFrame, percent: int, size: int) -> DataFrame:
+    """Links ``src``, ``dst`` between set keys that connect all similar texts of each task."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links() -> pa.RecordBatch:
@@ -147,9 +159,7 @@ def similar_pairs(docs: DataFrame, texts: DataFrame, percent: int, size: int) ->
                         group[key] = members
         yield links()
 
-    dealt = _tasks(texts, percent)
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(dealt, "doc_id").select(
-        F.explode("tasks").alias("task"), "set_key", "text")
+    rows = docs.select(F.col("doc_id").cast("long"), "text").join(dealt, "doc_id").select("task", "set_key", "text")
     return rows.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "src long, dst long")
 
 
@@ -158,10 +168,12 @@ def similar_text_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> Da
     the smallest ``doc_id`` that links lead to, its own included."""
     folder = scratch_path(docs.sparkSession, "similar-texts")
     profiles = stored(shingle_profiles(docs, percent, size), f"{folder}/profiles")
-    clusters = stored(candidate_clusters(profiles, percent), f"{folder}/clusters")
+    clusters, keys = candidate_clusters(profiles, percent)
+    clusters = stored(clusters, f"{folder}/clusters")
     texts = stored(profiles.select("doc_id", "set_key", "n_shingles").join(clusters, "set_key").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("cluster").alias("cluster")), f"{folder}/texts")
-    parts = connected_components(stored(similar_pairs(docs, texts, percent, size), f"{folder}/links"))
+    links = similar_pairs(docs, deal(texts, keys, percent), percent, size)
+    parts = connected_components(stored(links, f"{folder}/links"))
     labels = stored(parts.select(F.col("id").alias("set_key"), F.col("component").alias("label")), f"{folder}/labels")
     labelled = profiles.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left").withColumn(
         "label", F.coalesce("label", "set_key"))
