@@ -113,28 +113,31 @@ def deal(texts: DataFrame, keys: DataFrame | None, percent: int) -> DataFrame:
     a row of ``doc_id``, ``set_key`` and ``task`` for each that a text takes part in."""
     large = f"(texts > {TASK_TEXTS} or shingles > {TASK_SHINGLES})"
     folder = scratch_path(texts.sparkSession, "similar-text-tasks")
-    whole = stored(texts.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("n").alias("shingles")), f"{folder}/clusters")
-    sized = texts.join(whole, "cluster")
+    whole = texts.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("n").alias("shingles"))
+    if keys is None:
+        whole = whole.withColumn("by_key", F.lit(False))
+    else:
+        # All texts with a key are in one cluster. n texts that meet are sent about n / TASK_TEXTS times each.
+        sent = lambda n: F.col(n) * F.ceil(2 * F.col(n) / TASK_TEXTS)
+        holders = keys.groupBy("token").agg(F.count("*").alias("holders"), F.min("set_key").alias("set_key")).where("holders > 1")
+        by_key = holders.join(texts, "set_key").groupBy("cluster").agg(F.sum(sent("holders")).alias("sent"))
+        whole = whole.join(by_key, "cluster", "left").withColumn("by_key", F.coalesce(F.col("sent") < sent("texts"), F.lit(False))).drop("sent")
+    sized = texts.join(stored(whole, f"{folder}/clusters"), "cluster")
     small = sized.where(f"not {large}").select("doc_id", "set_key", F.xxhash64("cluster").alias("task"))
-    # Partners differ in size by the factor percent / 100 at most, so they lie in one step or the next.
-    step = F.floor(F.log(F.col("n").cast("double")) / -math.log(percent / 100 - 0.005))
-    stepped = stored(sized.where(large).select("doc_id", "set_key", "cluster", "n", F.explode(F.array(step, step - 1)).alias("step")), f"{folder}/steps")
     # Those who meet: all texts of a cluster, or those with a common key.
-    meeting = stepped.withColumn("meet", F.lit(None).cast("long"))
+    meeting = sized.where(f"{large} and not by_key").withColumn("meet", F.lit(0).cast("long"))
     if keys is not None:
-        meeting = meeting.unionByName(stepped.join(keys.withColumnRenamed("token", "meet"), "set_key"))
-    own = ["cluster", "step", "meet"]
+        meeting = meeting.unionByName(sized.where(f"{large} and by_key").join(keys.withColumnRenamed("token", "meet"), "set_key"))
+    # Partners differ in size by the factor percent / 100 at most, so they lie in one step or the next.
+    step = F.floor(F.log(F.col("n").cast("double")) / -math.log(percent / 100 - 0.005))
+    meeting = stored(meeting.select("doc_id", "set_key", "cluster", "meet", "n", F.explode(F.array(step, step - 1)).alias("step")), f"{folder}/meeting")
+    own = ["cluster", "meet", "step"]
     blocks = F.ceil(F.greatest(2 * F.count("*") / TASK_TEXTS, 2 * F.sum("n") / TASK_SHINGLES)).cast("int")
     meetings = stored(meeting.groupBy(*own).agg(F.count("*").alias("texts"), blocks.alias("blocks")).where("texts > 1"), f"{folder}/meetings")
-    by_key = F.col("meet").isNotNull()
-    cost = lambda way: F.coalesce(F.sum(F.when(way, F.col("texts") * F.col("blocks"))), F.lit(0))
-    ways = stored(meetings.groupBy("cluster").agg((cost(by_key) < cost(~by_key)).alias("by_key")), f"{folder}/ways")
-    chosen = meetings.join(ways, "cluster").where(by_key == F.col("by_key")).select(*own, "blocks")
-    chosen = stored(chosen.withColumn("meet", F.coalesce("meet", F.lit(-1))), f"{folder}/chosen")
-    dealt = meeting.withColumn("meet", F.coalesce("meet", F.lit(-1))).join(chosen, own)
+    dealt = meeting.join(meetings, own)
     # A block meets each block of its meeting; a lone one meets itself.
     block = F.pmod(F.xxhash64("set_key"), "blocks").cast("int")
-    tasks = F.expr("transform(sequence(0, blocks - 1), k -> xxhash64(cluster, step, meet, least(block, k), greatest(block, k)))")
+    tasks = F.expr("transform(sequence(0, blocks - 1), k -> xxhash64(cluster, meet, step, least(block, k), greatest(block, k)))")
     return small.unionByName(dealt.withColumn("block", block).select("doc_id", "set_key", F.explode(tasks).alias("task")))
 
 
