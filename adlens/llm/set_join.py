@@ -173,8 +173,9 @@ def similar_text_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> Da
     profiles = stored(shingle_profiles(docs, percent, size), f"{folder}/profiles")
     clusters, keys = candidate_clusters(profiles, percent)
     clusters = stored(clusters, f"{folder}/clusters")
-    texts = stored(profiles.select("doc_id", "set_key", "n_shingles").join(clusters, "set_key").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("cluster").alias("cluster")), f"{folder}/texts")
+    # Copies are counted as one before the join, so a large group of them costs a row per task.
+    distinct = profiles.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    texts = stored(stored(distinct, f"{folder}/distinct").join(clusters, "set_key"), f"{folder}/texts")
     links = similar_pairs(docs, deal(texts, keys, percent), percent, size)
     parts = connected_components(stored(links, f"{folder}/links"))
     labels = stored(parts.select(F.col("id").alias("set_key"), F.col("component").alias("label")), f"{folder}/labels")
