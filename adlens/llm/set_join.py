@@ -110,7 +110,7 @@ def candidate_clusters(profiles: DataFrame, percent: int) -> tuple[DataFrame, Da
 
 def deal(texts: DataFrame, keys: DataFrame | None, percent: int) -> DataFrame:
     """Deal clustered texts (``doc_id``, ``set_key``, ``cluster``, ``n``), which may share ``keys``, to tasks:
-    a row of ``doc_id``, ``set_key`` and ``task`` for each that a text takes part in."""
+    rows of ``doc_id``, ``set_key`` and an array of ``tasks`` that the text takes part in."""
     large = f"(texts > {TASK_TEXTS} or shingles > {TASK_SHINGLES})"
     folder = scratch_path(texts.sparkSession, "similar-text-tasks")
     whole = texts.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("n").alias("shingles"))
@@ -123,7 +123,7 @@ def deal(texts: DataFrame, keys: DataFrame | None, percent: int) -> DataFrame:
         by_key = holders.join(texts, "set_key").groupBy("cluster").agg(F.sum(sent("holders")).alias("sent"))
         whole = whole.join(by_key, "cluster", "left").withColumn("by_key", F.coalesce(F.col("sent") < sent("texts"), F.lit(False))).drop("sent")
     sized = texts.join(stored(whole, f"{folder}/clusters"), "cluster")
-    small = sized.where(f"not {large}").select("doc_id", "set_key", F.xxhash64("cluster").alias("task"))
+    small = sized.where(f"not {large}").select("doc_id", "set_key", F.array(F.xxhash64("cluster")).alias("tasks"))
     # Those who meet: all texts of a cluster, or those with a common key.
     meeting = sized.where(f"{large} and not by_key").withColumn("meet", F.lit(0).cast("long"))
     if keys is not None:
@@ -138,7 +138,7 @@ def deal(texts: DataFrame, keys: DataFrame | None, percent: int) -> DataFrame:
     # A block meets each block of its meeting; a lone one meets itself.
     block = F.pmod(F.xxhash64("set_key"), "blocks").cast("int")
     tasks = F.expr("transform(sequence(0, blocks - 1), k -> xxhash64(cluster, meet, step, least(block, k), greatest(block, k)))")
-    return small.unionByName(dealt.withColumn("block", block).select("doc_id", "set_key", F.explode(tasks).alias("task")))
+    return small.unionByName(dealt.withColumn("block", block).select("doc_id", "set_key", tasks.alias("tasks")))
 
 
 def similar_pairs(docs: DataFrame, dealt: DataFrame, percent: int, size: int) -> DataFrame:
@@ -162,7 +162,8 @@ def similar_pairs(docs: DataFrame, dealt: DataFrame, percent: int, size: int) ->
                         group[key] = members
         yield links()
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(dealt, "doc_id").select("task", "set_key", "text")
+    rows = docs.select(F.col("doc_id").cast("long"), "text").join(dealt, "doc_id").select(
+        F.explode("tasks").alias("task"), "set_key", "text")
     return rows.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "src long, dst long")
 
 

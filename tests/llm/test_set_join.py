@@ -3,10 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from adlens.llm import set_join
 from adlens.llm.set_join import candidate_clusters, deal, shingle_profiles, similar_text_groups
-from pyspark.sql import functions as F
 from tests.llm.test_text_operators import jaccard_groups, made_up, table
 
 
@@ -23,7 +23,7 @@ def dealt_rows(spark, texts) -> int:
     clusters, keys = candidate_clusters(profiles, 80)
     sized = profiles.join(clusters, "set_key").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("cluster").alias("cluster"))
-    return deal(sized, keys, 80).count()
+    return deal(sized, keys, 80).select(F.explode("tasks")).count()
 
 
 @pytest.mark.parametrize("share", [0.6, 0.9])
