@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from adlens.operators.explore import top_k_per_group
+from adlens.operators.pairs import pairs_in_groups
 from adlens.session import scratch_path, stored
 
 
@@ -101,3 +102,19 @@ def lookalike_users(store: DataFrame, seed_tag: str) -> DataFrame:
         F.sum(F.when(other, F.col("weight") * F.coalesce("common", F.lit(0.0)))).alias("shared"), length.alias("length"), is_seed.alias("seed"))
     kept = scored.where("not seed and length > 0") if size is not None else scored.limit(0)
     return kept.select("user_id", (F.col("shared") / (F.col("length") * F.lit(size or 1.0))).alias("score"))
+
+
+def audience_overlap(store: DataFrame) -> DataFrame:
+    """Per two tags with users in common: ``shared_users``, and ``overlap``, their share of all users of either.
+
+    A tag's users are those who have it at a weight above 0 in any stored row. Null users, tags and
+    weights add nothing. Tags compare in binary order, the smaller being ``tag_a``.
+    """
+    spark = store.sparkSession
+    users = profile_elements(store).where("user_id is not null and tag is not null and weight > 0").select("user_id", "tag").distinct()
+    users = stored(users, scratch_path(spark, "tag-users"))
+    sizes = stored(users.groupBy("tag").agg(F.count("*").alias("users")), scratch_path(spark, "audiences"))
+    shared = pairs_in_groups(users, "user_id", "tag").groupBy(F.col("a").alias("tag_a"), F.col("b").alias("tag_b")).agg(F.count("*").alias("shared_users"))
+    first, second = (sizes.select(F.col("tag").alias(tag), F.col("users").alias(n)) for tag, n in (("tag_a", "n_a"), ("tag_b", "n_b")))
+    return shared.join(first, "tag_a").join(second, "tag_b").select(
+        "tag_a", "tag_b", "shared_users", (F.col("shared_users") / (F.col("n_a") + F.col("n_b") - F.col("shared_users"))).alias("overlap"))

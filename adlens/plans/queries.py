@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from adlens.functions.device_ids import primary_user_id
 from adlens.operators import (
-    activity, apps, explore, funnel, geo, identity, poi, profile_store, profiles, sketches, taggers, tiering,
+    activity, apps, explore, friends, funnel, geo, identity, poi, profile_store, profiles, sketches, taggers, tiering,
 )
 from adlens.operators.graph import component_members, connected_components
 from adlens.plans.jobs import geo_cache_refresh_job
@@ -351,6 +351,11 @@ def lookalike_users(spark: SparkSession, base: str, seed_tag: str = SEED_TAG) ->
     return profile_store.lookalike_users(read_table(spark, base, "profile_days"), seed_tag)
 
 
+def audience_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """How far the stored audiences of each two tags overlap."""
+    return profile_store.audience_overlap(read_table(spark, base, "profile_days"))
+
+
 def retargeting_tags(spark: SparkSession, base: str) -> DataFrame:
     """Per user: the advertisers whose ads they saw or clicked, a click weighing as much as five views."""
     return taggers.user_tag_weights(_log(spark, base), [], primary_user_id(),
@@ -444,6 +449,11 @@ def friend_groups(spark: SparkSession, base: str) -> DataFrame:
         .select("component", "n_members", "members")
 
 
+def friend_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Per person: the ten people with whom they share the most friends without being linked."""
+    return friends.friend_suggestions(read_table(spark, base, "persons"), read_table(spark, base, "friendships"), k=10)
+
+
 def friend_group_members(spark: SparkSession, base: str) -> DataFrame:
     """One row per person with its friend group: the long form of the group
     lists, which never gathers a large group into one row."""
