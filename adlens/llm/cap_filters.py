@@ -3,9 +3,9 @@
 After Becker et al., "New directions in nearest neighbor searching" (2016). A filter is a
 direction; vectors close to it pass. The directions form a product code: a vector is
 turned at random and halved, each half has a book of random unit vectors, and any pair of
-entries is a direction, scored by the sum of its halves. So a vector finds its best
-``CAPS`` among millions of directions by ranking two short lists. Vectors with a filter
-in common are compared; those at the wanted cosine share nearly all of theirs.
+entries is a direction, scored by the sum of its halves. A vector passes every filter that
+scores within a margin of its best one. It finds them among millions by combining the
+entries of either half that come that close. Vectors with a filter in common are compared.
 
 Only vectors with equal, non-null labels compare. Vectors that are null, zero or hold null
 or non-finite components link with nothing, nor do those of different length. Equal vectors
@@ -29,44 +29,51 @@ from adlens.llm.shingles import mixed
 from adlens.operators.graph import connected_components
 from adlens.session import scratch_path, stored
 
-#: Filters a vector passes. A pair at a cosine of 0.98 that shares none of them is missed: at most one of
-#: 100,000 random pairs with books of up to 1,024 entries, but two or three in 10,000 with 8,192.
-CAPS = 24
-#: Entries of a half's book: enough for ten times as many directions as vectors pass, up to a limit.
+#: Standard deviations by which the scores of a filter may differ between vectors at the threshold.
+SPREAD = 2.4
+#: Vectors of the largest label for each direction, so that dozens pass a filter and are compared at
+#: once, and most entries of a half's book.
+DIRECTION_VECTORS = 4
 MOST_ENTRIES = 1 << 13
 TASK_VECTORS = 512
-ROWS_AT_ONCE = 512
+ROWS_AT_ONCE = 128
 
 
 @functools.lru_cache(maxsize=8)
-def _code(size: int, entries: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A random turn, the two books, and the ranks in both that can be among the best pairs."""
+def _code(size: int, entries: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A random turn and the books of both halves. Few dimensions need few entries."""
     rng = np.random.default_rng(size)
     turn = np.linalg.qr(rng.normal(size=(size, size)))[0]
-    books = [rng.normal(size=(n, entries)) for n in (-(-size // 2), size // 2)]
-    books = [b / np.maximum(np.linalg.norm(b, axis=0), 1e-9) for b in books]
-    first, second = np.nonzero(np.arange(1, CAPS + 1)[:, None] * np.arange(1, CAPS + 1) <= CAPS)
-    return turn, *books, first, second
+    books = [rng.normal(size=(n, min(entries, 1 << min(n, 30)))) for n in (-(-size // 2), size // 2)]
+    return turn, *(b / np.maximum(np.linalg.norm(b, axis=0), 1e-9) for b in books)
 
 
-def caps(unit: np.ndarray, labels: np.ndarray, entries: int) -> np.ndarray:
-    """The ``CAPS`` best filters of each unit vector, as numbers that differ between labels."""
-    turn, left, right, first, second = _code(unit.shape[1], entries)
-    turned = unit @ turn
-    best = []
+def margin(size: int, threshold: float) -> float:
+    """How far below a vector's best filter others may score and still be passed.
+
+    Vectors at a cosine of ``threshold`` differ by at most ``furthest`` in any score, and mostly by less
+    the more dimensions there are. With up to seven, they are sure to have a filter in common.
+    """
+    furthest = 2 * np.sqrt(max(0.0, 1 - threshold))
+    return float(furthest * min(1.0, SPREAD / np.sqrt(size))) + 1e-9
+
+
+def caps(unit: np.ndarray, labels: np.ndarray, entries: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """All filters that unit vectors pass: row numbers, and filters as numbers that differ between labels."""
+    turn, left, right = _code(unit.shape[1], entries)
+    turned, within = unit @ turn, margin(unit.shape[1], threshold)
+    near = []
     for half, book in ((turned[:, :len(left)], left), (turned[:, len(left):], right)):
         scores = half @ book
-        top = np.argpartition(-scores, min(CAPS, entries - 1), axis=1)[:, :CAPS]
-        value = np.take_along_axis(scores, top, 1)
-        order = np.argsort(-value, axis=1, kind="stable")
-        best.append((np.take_along_axis(top, order, 1), np.take_along_axis(value, order, 1)))
-    (a, sa), (b, sb) = best
-    total = sa[:, first] + sb[:, second]
-    top = np.argpartition(-total, CAPS - 1, axis=1)[:, :CAPS]
-    pairs = a[:, first] * entries + b[:, second]
-    number = np.take_along_axis(pairs, top, 1).astype(np.uint64)
+        short = scores.max(1, keepdims=True) - scores
+        most = int((short <= within).sum(1).max())
+        top = np.argpartition(short, most - 1, axis=1)[:, :most]
+        near.append((top, np.take_along_axis(short, top, 1)))
+    (a, short_a), (b, short_b) = near
+    rows, i, j = np.nonzero(short_a[:, :, None] + short_b[:, None, :] <= within)
+    number = (a[rows, i] * right.shape[1] + b[rows, j]).astype(np.uint64)
     kind = mixed(labels.astype(np.int64).view(np.uint64) * np.uint64(4096) + np.uint64(unit.shape[1]))
-    return mixed(number ^ kind[:, None]).view(np.int64)
+    return rows, mixed(number ^ kind[rows]).view(np.int64)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -100,15 +107,14 @@ def _keyed(vectors: DataFrame) -> DataFrame:
         "vec_key", key("label", "embedding"))
 
 
-def _tasks(classes: DataFrame, entries: int, folder: str) -> DataFrame:
+def _tasks(classes: DataFrame, threshold: float, entries: int, folder: str) -> DataFrame:
     """``vec_key`` and ``cap`` for filters that several vectors pass, with the ``task`` to compare them in."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _by_length(batch, "embedding"):
-                found = caps(_matrix(part.column("embedding")), part.column("label").to_numpy(), entries)
-                keys = np.repeat(part.column("vec_key").to_numpy(), CAPS)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(found.ravel())], ["vec_key", "cap"])
+                rows, found = caps(_matrix(part.column("embedding")), part.column("label").to_numpy(), entries, threshold)
+                yield pa.RecordBatch.from_arrays([pa.array(part.column("vec_key").to_numpy()[rows]), pa.array(found)], ["vec_key", "cap"])
 
     passed = stored(classes.select("vec_key", "label", "embedding").mapInArrow(decode, "vec_key long, cap long"), f"{folder}/passed")
     crowds = stored(passed.groupBy("cap").agg(F.count(F.lit(1)).alias("vectors")).where("vectors > 1"), f"{folder}/crowds")
@@ -119,6 +125,24 @@ def _tasks(classes: DataFrame, entries: int, folder: str) -> DataFrame:
         "vec_key", "cap", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
 
+def _met_before(unit: np.ndarray, labels: np.ndarray, entries: int, threshold: float, cap: int) -> np.ndarray:
+    """Which of the vectors have a filter in common whose number is below ``cap``."""
+    met = np.zeros((len(unit), len(unit)), np.float32)
+    parts = [caps(unit[k:k + ROWS_AT_ONCE], labels[k:k + ROWS_AT_ONCE], entries, threshold) for k in range(0, len(unit), ROWS_AT_ONCE)]
+    rows = np.concatenate([r + k * ROWS_AT_ONCE for k, (r, _) in enumerate(parts)])
+    found = np.concatenate([f for _, f in parts])
+    rows, found = rows[found < cap], found[found < cap]
+    _, number, times = np.unique(found, return_inverse=True, return_counts=True)
+    rows, number = rows[times[number] > 1], number[times[number] > 1]
+    _, number = np.unique(number, return_inverse=True)
+    for low in range(0, int(number.max(initial=-1)) + 1, 4096):
+        own = (number >= low) & (number < low + 4096)
+        passes = np.zeros((len(unit), 4096), np.float32)
+        passes[rows[own], number[own] - low] = 1
+        met += passes @ passes.T
+    return met > 0
+
+
 def _links(classes: DataFrame, threshold: float, entries: int, folder: str) -> DataFrame:
     """Per vector and task: ``links`` found, and a ``peer`` that stands for all linked there."""
 
@@ -128,18 +152,10 @@ def _links(classes: DataFrame, threshold: float, entries: int, folder: str) -> D
         np.fill_diagonal(near, False)
         if apart:  # two blocks meet; each is compared with itself elsewhere
             near &= own[:, None] != own
+        some = np.flatnonzero(near.any(1))
+        if len(some):  # a pair with several filters in common counts at the first of them
+            near[np.ix_(some, some)] &= ~_met_before(unit[some], group["label"][some], entries, threshold, cap)
         rows, cols = np.nonzero(np.triu(near))
-        # A pair with several filters in common counts at the first of them.
-        some = np.unique(np.concatenate([rows, cols]))
-        lists = np.zeros((len(keys), CAPS), np.int64)
-        if len(some):
-            lists[some] = np.sort(caps(unit[some], group["label"][some], entries), axis=1)
-        counted = np.zeros(len(rows), bool)
-        for k in range(0, len(rows), 4096):
-            a, b = lists[rows[k:k + 4096]], lists[cols[k:k + 4096]]
-            common = (a[:, :, None] == b[:, None, :]).any(2)
-            counted[k:k + 4096] = a[np.arange(len(a)), common.argmax(1)] == cap
-        rows, cols = rows[counted], cols[counted]
         links = np.bincount(rows, group["copies"][cols], len(keys)) + np.bincount(cols, group["copies"][rows], len(keys))
         root = np.arange(len(keys))
         while True:
@@ -173,7 +189,7 @@ def _links(classes: DataFrame, threshold: float, entries: int, folder: str) -> D
                 parts.append(batch.slice(a, b - a))
         yield from finished()
 
-    tasks = _tasks(classes, entries, folder)
+    tasks = _tasks(classes, threshold, entries, folder)
     rows = tasks.join(classes, "vec_key").repartition("cap", "low", "high").sortWithinPartitions("cap", "low", "high")
     return rows.mapInArrow(run, "vec_key long, links long, peer long")
 
@@ -186,7 +202,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     classes = stored(keyed.where("vec_key is not null").groupBy("vec_key").agg(
         F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding")), f"{folder}/classes")
     largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    entries = min(MOST_ENTRIES, max(64, 1 << int(np.ceil(np.log2(10 * CAPS * largest) / 2))))
+    entries = min(MOST_ENTRIES, max(64, 1 << int(np.ceil(np.log2(max(1, largest / DIRECTION_VECTORS)) / 2))))
     found = stored(_links(classes, threshold, entries, folder), f"{folder}/links")
     parts = connected_components(found.where("vec_key != peer"), src="vec_key", dst="peer").select(
         F.col("id").alias("vec_key"), F.col("component").alias("part"))

@@ -9,7 +9,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from adlens.llm.cap_filters import near_duplicate_vectors
+from adlens.llm.cap_filters import caps, near_duplicate_vectors
 from adlens.llm.chat import PART, chat_digests, format_chats, loss_text, read_turns
 from adlens.llm.warc import read_archives, write_archives
 from adlens.session import scratch_path
@@ -84,3 +84,31 @@ def test_vectors_link_as_by_brute_force(spark):
     assert links.sum() > 300
     assert got == dict(enumerate(zip(links.sum(1).tolist(), root.tolist()))) | {k: (0, k) for k in range(270, 276)}
     assert near_duplicate_vectors(table.where(F.lit(False))).count() == 0
+
+
+def test_near_vectors_pass_a_filter_in_common():
+    rng = np.random.default_rng(8)
+    for size, entries in ((1, 64), (2, 64), (5, 512), (12, 64), (32, 64), (64, 256), (64, 1024), (64, 8192)):
+        unit = rng.normal(size=(1280, size))
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        aside = rng.normal(size=unit.shape)
+        aside -= (aside * unit).sum(1, keepdims=True) * unit
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+        other = 0.98 * unit + np.sqrt(1 - 0.98 ** 2) * aside if size > 1 else unit
+        for k in range(0, 1280, 128):
+            first, second = ({*zip(*(x.tolist() for x in caps(v[k:k + 128], np.zeros(128, int), entries, 0.98)))} for v in (unit, other))
+            assert len({row for row, _ in first & second}) == 128, (size, entries)
+
+
+def test_one_large_label_loses_no_link(spark):
+    # Made-up vectors of one label: 20,000 in all, most of them in pairs close to the threshold.
+    rng = np.random.default_rng(9)
+    first = rng.normal(size=(10_000, 32))
+    vectors = np.concatenate([first, first + rng.normal(size=first.shape) * 0.2])
+    table = spark.createDataFrame([(k, v) for k, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    got = np.zeros(len(vectors), int)
+    for row in near_duplicate_vectors(table.withColumn("label", F.lit(1)), 0.98).collect():
+        got[row.vec_id] = row.n_links
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = np.concatenate([(unit[k:k + 2000] @ unit.T >= 0.98).sum(1) - 1 for k in range(0, len(unit), 2000)])
+    assert links.sum() > 5000 and (got == links).all()
