@@ -135,9 +135,10 @@ def _met_before(unit: np.ndarray, labels: np.ndarray, entries: int, threshold: f
     _, number, times = np.unique(found, return_inverse=True, return_counts=True)
     rows, number = rows[times[number] > 1], number[times[number] > 1]
     _, number = np.unique(number, return_inverse=True)
-    for low in range(0, int(number.max(initial=-1)) + 1, 4096):
+    filters = int(number.max(initial=-1)) + 1
+    for low in range(0, filters, 4096):
         own = (number >= low) & (number < low + 4096)
-        passes = np.zeros((len(unit), 4096), np.float32)
+        passes = np.zeros((len(unit), min(4096, filters - low)), np.float32)
         passes[rows[own], number[own] - low] = 1
         met += passes @ passes.T
     return met > 0
