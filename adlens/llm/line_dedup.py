@@ -38,16 +38,16 @@ from adlens.session import scratch_path, stored
 
 MIN_CODE_POINTS = 10
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-#: Repeated keys per filter when an index is built.
+#: Repeated keys per filter when an index is built; with twice as many, filters are added.
 SHARD_KEYS = 250_000
 
 
-def line_key(line: bytes) -> int | None:
-    """The 64-bit key of a line, or None if it is too short to count."""
+def line_key(line: bytes) -> bytes | None:
+    """The 128-bit key of a line, so that different lines don't meet by chance, or None if it is too short to count."""
     line = line.strip(WHITE_SPACE).lower()
     if len(line) < MIN_CODE_POINTS or not line.isascii() and len(line.decode()) < MIN_CODE_POINTS:
         return None
-    return xxhash.xxh3_64_intdigest(line) - (1 << 63)
+    return xxhash.xxh3_128_digest(line)
 
 
 def _held(docs: DataFrame) -> DataFrame:
@@ -61,10 +61,10 @@ def _held(docs: DataFrame) -> DataFrame:
                 found = {line_key(x) for x in data.to_pybytes().split(b"\n")} - {None} if data is not None else ()
                 keys += found
                 owners += [doc] * len(found)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(owners, pa.int64())], ["key", "doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(owners, pa.int64())], ["key", "doc_id"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    return rows.mapInArrow(lines, "key long, doc_id long").distinct()
+    return rows.mapInArrow(lines, "key binary, doc_id long").distinct()
 
 
 def _counted(held: DataFrame) -> DataFrame:
@@ -97,14 +97,16 @@ class LineIndex:
 
     @property
     def holders(self) -> DataFrame:
-        return self.spark.read.schema("key long, doc_id long").parquet(f"{self.folder}/holders")
+        return self.spark.read.schema("key binary, doc_id long").parquet(f"{self.folder}/holders")
 
     @property
     def counts(self) -> DataFrame:
-        return self.spark.read.schema("key long, documents long, first long").parquet(f"{self.folder}/counts")
+        return self.spark.read.schema("key binary, documents long, first long").parquet(f"{self.folder}/counts")
 
-    def _shard(self) -> F.Column:
-        return F.pmod(F.col("key"), F.lit(self.shards)).alias("shard")
+    def _place(self) -> list[F.Column]:
+        """``mark``, by which the filters know a key, and the ``shard`` that it belongs to."""
+        mark = F.xxhash64("key")
+        return [mark.alias("mark"), F.pmod(mark, F.lit(self.shards)).alias("shard")]
 
     def _write_filters(self, changes: DataFrame, before: str | None) -> None:
         """Write each shard's filter: that of the folder ``before``, if any, with the keys
@@ -113,7 +115,7 @@ class LineIndex:
 
         def write(rows: pd.DataFrame) -> pd.DataFrame:
             shard = int(rows["shard"].iloc[0])
-            keys, change = rows["key"].to_numpy(), rows["change"].to_numpy()
+            keys, change = rows["mark"].to_numpy(), rows["change"].to_numpy()
             if before:
                 table = CuckooFilter(0, _filter(f"{before}/filters/{shard}").table.copy())
                 table.delete(keys[change < 0])
@@ -129,11 +131,11 @@ class LineIndex:
 
         # Every shard gets a row of its own, so shards without changes are written too.
         every = self.spark.range(self.shards).select(
-            F.lit(0).cast("long").alias("key"), F.lit(0).alias("change"), F.col("id").alias("shard"))
-        rows = changes.select("key", "change", self._shard()).unionByName(every)
+            F.lit(0).alias("change"), F.lit(0).cast("long").alias("mark"), F.col("id").alias("shard"))
+        rows = changes.select("change", *self._place()).unionByName(every)
         full = [r["shard"] for r in rows.groupBy("shard").applyInPandas(write, "shard long").collect()]
         if full:  # these are laid out anew, with room for all their keys
-            everything = self.counts.where("documents > 1").select("key", F.lit(1).alias("change"), self._shard())
+            everything = self.counts.where("documents > 1").select(F.lit(1).alias("change"), *self._place())
             before = None
             everything.where(F.col("shard").isin(full)).groupBy("shard").applyInPandas(write, "shard long").count()
 
@@ -143,6 +145,11 @@ class LineIndex:
         held = stored(held, f"{new.folder}/holders")
         recounted = stored(_counted(held.join(touched, "key", "left_semi")), f"{new.folder}/recounted")
         stored(self.counts.join(touched, "key", "left_anti").unionByName(recounted), f"{new.folder}/counts")
+        repeated = new.counts.where("documents > 1").select("key")
+        if (n := repeated.count()) > 2 * SHARD_KEYS * self.shards:  # lay out more filters, not larger ones
+            new.shards = -(-n // SHARD_KEYS)
+            new._write_filters(repeated.withColumn("change", F.lit(1)), None)
+            return new
         was = self.counts.join(touched, "key", "left_semi").where("documents > 1").select("key", F.lit(1).alias("was"))
         now = recounted.where("documents > 1").select("key", F.lit(1).alias("now"))
         changes = was.join(now, "key", "full").where("was is null or now is null").select(
@@ -168,18 +175,18 @@ class LineIndex:
 
         def maybe_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                shard, keys = (batch.column(c).to_numpy() for c in ("shard", "key"))
-                found = np.zeros(len(keys), bool)
+                shard, marks = (batch.column(c).to_numpy() for c in ("shard", "mark"))
+                found = np.zeros(len(marks), bool)
                 for s in np.unique(shard).tolist():
                     own = np.flatnonzero(shard == s)
-                    found[own] = _filter(f"{folder}/filters/{s}").contains(keys[own])
+                    found[own] = _filter(f"{folder}/filters/{s}").contains(marks[own])
                 yield batch.filter(pa.array(found)).select(["key", "doc_id"])
 
         # Ranges of shard and key keep a task to one or two filters, and split no more than a key's rows.
-        held = self.holders.select("key", "doc_id", self._shard())
+        held = self.holders.select("key", "doc_id", *self._place())
         if self.shards > 1:
             held = held.repartitionByRange("shard", "key", "doc_id")
-        repeated = held.mapInArrow(maybe_repeated, "key long, doc_id long")
+        repeated = held.mapInArrow(maybe_repeated, "key binary, doc_id long")
         return repeated.join(self.counts, "key").where("documents > 1 and doc_id > first").groupBy("doc_id").agg(
             F.collect_list("key").alias("keys"))
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from adlens.llm import simple8b
+from adlens.llm import line_dedup, simple8b
 from adlens.llm.count_tree import linking_pairs
 from adlens.llm.cuckoo import CuckooFilter
 from adlens.llm.decontaminate import benchmark_overlap, without_passages
@@ -134,6 +134,29 @@ def test_lines_come_back_when_their_first_holder_goes(spark, empty):
     assert LineIndex.build(empty).clean(empty).count() == 0
 
 
+def test_lines_match_plain_python_while_the_index_grows(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 8)
+    rng = random.Random(6)
+    # Made-up lines: some that many documents hold, in other case or spacing, some short, some of long letters.
+    pool = [f"{rng.choice(['', ' ', chr(9)])}{'Line' if k % 2 else 'line'} number {k // 2 % 60}" for k in range(200)] + ["short", "", "äöüäöüäöü", "äöüäöüäöüß"]
+    texts = ["\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 12))) for _ in range(80)] + [None, "", "\n\n"]
+    docs = table(spark, texts)
+    key = lambda line: "".join(c.lower() if c.isascii() else c for c in line.strip(" \t\n\v\f\r"))
+    first = {}
+    for k, text in enumerate(texts):
+        for line in (text or "").split("\n"):
+            first.setdefault(key(line), k)
+    expected = {}
+    for k, text in enumerate(texts):
+        kept = [x for x in (text or "").split("\n") if len(key(x)) < 10 or first[key(x)] == k]
+        expected[k] = None if text is None else "\n".join(kept)
+    small = line_dedup.LineIndex.build(docs.where("doc_id < 4"))
+    grown = small.add(docs.where("doc_id >= 4"))
+    assert grown.shards > small.shards
+    for index in (grown, line_dedup.LineIndex.build(docs)):
+        assert {r.doc_id: r.text for r in index.clean(docs).collect()} == expected
+
+
 def test_cuckoo_filter_keeps_what_is_not_deleted():
     keys = np.random.default_rng(1).integers(-(1 << 63), 1 << 63, 20_000)
     held = CuckooFilter.of(keys)
