@@ -22,9 +22,11 @@ def pairs_in_groups(rows: DataFrame, group: str, value: str, block: int = BLOCK)
     dealt = rows.join(large, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64(value), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    met = dealt.groupBy(group, low, high).agg(
-        F.collect_list(F.when(F.col("own") == F.least("own", "other"), F.col(value))).alias("first"),
-        F.collect_list(F.when(F.col("own") == F.greatest("own", "other"), F.col(value))).alias("second"))
+    dealt = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    # With a fixed number, adaptive execution won't merge partitions that are small until they turn into pairs.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = dealt.repartition(parts, group, "low", "high").groupBy(group, "low", "high").agg(
+        F.collect_list(F.when(F.col("own") == F.col("low"), F.col(value))).alias("first"),
+        F.collect_list(F.when(F.col("own") == F.col("high"), F.col(value))).alias("second"))
     pairs = met.select("low", "high", F.explode("first").alias("x"), "second").select("low", "high", "x", F.explode("second").alias("y"))
     return pairs.where("low < high or x < y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
