@@ -1,12 +1,14 @@
 """Large clusters: real copies meet in blocks, texts chained by stock phrases by what they share."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from adlens.llm import set_join
 from adlens.llm.set_join import candidate_clusters, deal, shingle_profiles, similar_text_groups
+from adlens.session import checkpoint_root
 from tests.llm.test_text_operators import jaccard_groups, made_up, table
 
 
@@ -44,3 +46,27 @@ def test_both_ways_of_meeting_find_all_links(spark, monkeypatch):
             texts.append(" ".join(words))
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_text_groups(table(spark, texts), 80, 5).collect()}
     assert got == dict(enumerate(jaccard_groups(texts, 80, 5)))
+
+
+def test_frequent_shingles_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "OFTEN", 2)
+    texts = stock_texts(200, 0.8)
+    texts += [text + " x" for text in texts[::3]] + texts[::7]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_text_groups(table(spark, texts), 80, 5).collect()}
+    assert got == dict(enumerate(jaccard_groups(texts, 80, 5)))
+
+
+def unlike_texts(spark, folder: str):
+    table(spark, [made_up(k, 400, 10**6) for k in range(1000)]).repartition(4).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def test_scratch_data_is_small_beside_the_texts(spark, tmp_dir):
+    docs = unlike_texts(spark, f"{tmp_dir}/docs")
+
+    def scratch() -> int:
+        return sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    before = scratch()
+    assert similar_text_groups(docs, 80, 5).count() == 1000
+    assert scratch() - before < 200 * 1000
