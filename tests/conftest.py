@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -52,6 +53,22 @@ def tmp_dir():
     return tempfile.mkdtemp(prefix="adlens-test-")
 
 
+def shuffled_bytes(spark, work) -> int:
+    """The size of the shuffle files that calling ``work`` leaves if no table is small enough to go to all tasks unasked."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> dict[Path, int]:
+        return {f: f.stat().st_size for folder in folders for f in Path(folder).rglob("shuffle_*.data")}
+
+    before = files()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        work()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return sum(size for file, size in files().items() if file not in before)
+
+
 def normalize(value):
     """Turn Spark and DuckDB values into comparable plain Python values."""
     if isinstance(value, Row):

@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adlens.llm import set_join
 from adlens.llm.set_join import candidate_clusters, deal, shingle_profiles, similar_text_groups
 from adlens.session import checkpoint_root
+from tests.conftest import shuffled_bytes
 from tests.llm.test_text_operators import jaccard_groups, made_up, table
 
 
@@ -70,3 +72,10 @@ def test_scratch_data_is_small_beside_the_texts(spark, tmp_dir):
     before = scratch()
     assert similar_text_groups(docs, 80, 5).count() == 1000
     assert scratch() - before < 200 * 1000
+
+
+def test_documents_of_no_group_are_not_shuffled(spark, tmp_dir):
+    docs = unlike_texts(spark, f"{tmp_dir}/docs")
+    moved = shuffled_bytes(spark, lambda: corpus_pipeline.one_of_each_group(spark, docs, tmp_dir).write.parquet(f"{tmp_dir}/kept"))
+    assert moved < 1000 * 1000
+    assert spark.read.parquet(f"{tmp_dir}/kept").count() == 1000
