@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.device_ids import all_user_ids
+from adlens.operators.absence import without
 from adlens.session import scratch_path, stored
 from adlens.sinks.versions import Versions, write_part
 
@@ -57,9 +58,8 @@ def erase_devices(log: DataFrame, profiles: DataFrame, requests: DataFrame, stor
     for table, rows, ids in (("log", log, all_user_ids()), ("profile", profiles, F.array_compact(F.array("user_id")))):
         marked = rows.withColumn("_ids", ids)
         found = stored(_belonging(marked, forms), f"{scratch}/{table}-found")
-        # Stored first, so that the rows without any ID can be split in the join.
         gone = stored(found.select("_ids").distinct(), f"{scratch}/{table}-gone")
-        write_part(marked.join(gone, "_ids", "left_anti").select(rows.columns), Versions(spark, store).start(table))
+        write_part(without(marked, gone, "_ids").select(rows.columns), Versions(spark, store).start(table))
         removed = found.groupBy("user_id").agg(F.sum("n").alias(f"{table}_rows"))
         report = report.join(removed, "user_id", "left")
     return report.select("user_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("log_rows", "profile_rows")))

@@ -6,7 +6,7 @@ import hashlib
 
 from adlens.sinks.erasure import erase_devices, outdated, read_kept
 from adlens.sinks.profile_store import STORE_SCHEMA
-from tests.conftest import spark_rows
+from tests.conftest import shuffled_bytes, spark_rows
 from tests.test_activity import log_of
 
 
@@ -33,3 +33,13 @@ def test_no_requests_and_no_rows(spark, tmp_dir):
     requests = spark.createDataFrame([], "user_id string")
     assert erase_devices(log, profiles, requests, tmp_dir).count() == 0
     assert read_kept(spark, tmp_dir, "log").count() == 0
+
+
+def test_rows_that_stay_are_not_shuffled(spark, tmp_dir):
+    # Made-up device IDs, one per row.
+    log = log_of(spark, [{"sessionid": hashlib.sha512(b"%d" % k).hexdigest() * 4, "imei": f"a{k}"} for k in range(4000)])
+    log.repartition(4).write.parquet(f"{tmp_dir}/log")
+    log, profiles = spark.read.parquet(f"{tmp_dir}/log"), spark.createDataFrame([], STORE_SCHEMA)
+    requests = spark.createDataFrame([("IMa1",)], "user_id string")
+    assert shuffled_bytes(spark, lambda: erase_devices(log, profiles, requests, f"{tmp_dir}/store")) < 4000 * 80
+    assert read_kept(spark, f"{tmp_dir}/store", "log").count() == 3999
