@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from adlens.llm import set_join
 from adlens.llm.set_join import candidate_clusters, deal, shingle_profiles, similar_text_groups
-from adlens.session import checkpoint_root
+from adlens.session import checkpoint_root, stored
 from tests.conftest import shuffled_bytes
 from tests.llm.test_text_operators import jaccard_groups, made_up, table
 
@@ -79,3 +79,15 @@ def test_documents_of_no_group_are_not_shuffled(spark, tmp_dir):
     moved = shuffled_bytes(spark, lambda: corpus_pipeline.one_of_each_group(spark, docs, tmp_dir).write.parquet(f"{tmp_dir}/kept"))
     assert moved < 1000 * 1000
     assert spark.read.parquet(f"{tmp_dir}/kept").count() == 1000
+
+
+def test_a_task_needs_one_python_worker(spark, monkeypatch):
+    plans = []
+
+    def noted(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, path)
+
+    monkeypatch.setattr(set_join, "stored", noted)
+    assert similar_text_groups(table(spark, [made_up(1, 40)] * 3), 80, 5).count() == 3
+    assert max(plan.count(" MapInArrow ") for plan in plans) == 1
